@@ -16,60 +16,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
+def _make_p_value_udf():
+    """Build the p-value UDF with all helpers nested, so workers need only numpy and pandas."""
+
+    def betacf(a: float, b: float, x: float) -> float:
+        # continued fraction of the incomplete beta function (modified Lentz)
+        tiny = 1e-300
+        qab, qap, qam = a + b, a + 1.0, a - 1.0
+        c, d = 1.0, 1.0 - qab * x / qap
         d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def reg_inc_beta(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(ln_front) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(ln_front) * _betacf(b, a, 1.0 - x) / b
-
-
-def pearson_p_value(r: float, n: float) -> float:
-    """Two-sided p-value of the t statistic r*sqrt((n-2)/(1-r^2)) with n-2 degrees of freedom."""
-    if r is None or n is None or (isinstance(r, float) and math.isnan(r)) or n < 3:
-        return float("nan")
-    if abs(r) >= 1.0:
-        return 0.0
-    df = n - 2.0
-    t2 = r * r * df / (1.0 - r * r)
-    return reg_inc_beta(df / 2.0, 0.5, df / (df + t2))
-
-
-@pandas_udf("double")
-def _p_value_udf(r: pd.Series, n: pd.Series) -> pd.Series:
-    out = np.array([pearson_p_value(a, b) for a, b in zip(r.astype("float64"), n.astype("float64"))])
-    return pd.Series(out)
+        h = d
+        for m in range(1, 10000):
+            m2 = 2 * m
+            aa = m * (b - m) * x / ((qam + m2) * (a + m2))
+            d = 1.0 + aa * d
+            d = 1.0 / (d if abs(d) > tiny else tiny)
+            c = 1.0 + aa / c
+            c = c if abs(c) > tiny else tiny
+            h *= d * c
+            aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
+            d = 1.0 + aa * d
+            d = 1.0 / (d if abs(d) > tiny else tiny)
+            c = 1.0 + aa / c
+            c = c if abs(c) > tiny else tiny
+            delta = d * c
+            h *= delta
+            if abs(delta - 1.0) < 1e-15:
+                break
+        return h
+
+    def reg_inc_beta(a: float, b: float, x: float) -> float:
+        if x <= 0.0:
+            return 0.0
+        if x >= 1.0:
+            return 1.0
+        ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
+        if x < (a + 1.0) / (a + b + 2.0):
+            return math.exp(ln_front) * betacf(a, b, x) / a
+        return 1.0 - math.exp(ln_front) * betacf(b, a, 1.0 - x) / b
+
+    def p_of(r: float, n: float) -> float:
+        if math.isnan(r) or math.isnan(n) or n < 3:
+            return float("nan")
+        if abs(r) >= 1.0:
+            return 0.0
+        df = n - 2.0
+        t2 = r * r * df / (1.0 - r * r)
+        return reg_inc_beta(df / 2.0, 0.5, df / (df + t2))
+
+    def p_values(r: pd.Series, n: pd.Series) -> pd.Series:
+        rr = r.astype("float64").to_numpy()
+        nn = n.astype("float64").to_numpy()
+        return pd.Series(np.array([p_of(a, b) for a, b in zip(rr, nn)], dtype="float64"))
+
+    return pandas_udf(p_values, "double"), p_of
+
+
+_p_value_udf, pearson_p_value = _make_p_value_udf()
 
 
 def p_value(r: Column | str, n: Column | str) -> Column:
