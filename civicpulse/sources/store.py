@@ -88,3 +88,41 @@ def write_and_read(df: DataFrame, table_dir: str, partition_by: list[str] | None
     """Store ``df`` as a new version and return the stored table (lineage cut at the write)."""
     path = write_version(df, table_dir, partition_by)
     return df.sparkSession.read.parquet(path)
+
+
+SNAPSHOT_PREFIX = "snapshot-"
+
+
+def _snapshots(spark: SparkSession, table_dir: str, parts: list[str]) -> tuple[list[int], list[int]]:
+    fs, p = _fs(spark, table_dir)
+    if not fs.exists(p):
+        return [], []
+    every, done = [], []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(SNAPSHOT_PREFIX):
+            n = int(name[len(SNAPSHOT_PREFIX):])
+            every.append(n)
+            if all(fs.exists(st.getPath().suffix(f"/{part}/_SUCCESS")) for part in parts):
+                done.append(n)
+    return sorted(every), sorted(done)
+
+
+def write_snapshot(parts: dict[str, DataFrame], table_dir: str) -> str:
+    """Write several tables as one snapshot; it counts only once every part is committed.
+
+    Used where two tables must move together (a state table and the aggregate derived from it):
+    a stop between the two writes leaves an uncommitted snapshot that readers skip.
+    """
+    spark = next(iter(parts.values())).sparkSession
+    every, _ = _snapshots(spark, table_dir, list(parts))
+    nxt = (every[-1] + 1) if every else 1
+    path = f"{table_dir}/{SNAPSHOT_PREFIX}{nxt:05d}"
+    for name, df in parts.items():
+        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    return path
+
+
+def current_snapshot(spark: SparkSession, table_dir: str, parts: list[str]) -> str | None:
+    _, done = _snapshots(spark, table_dir, parts)
+    return f"{table_dir}/{SNAPSHOT_PREFIX}{done[-1]:05d}" if done else None
