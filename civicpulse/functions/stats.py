@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 
 def _make_p_value_udf():
@@ -69,7 +70,7 @@ def _make_p_value_udf():
         nn = n.astype("float64").to_numpy()
         return pd.Series(np.array([p_of(a, b) for a, b in zip(rr, nn)], dtype="float64"))
 
-    return pandas_udf(p_values, "double"), p_of
+    return pandas_udf(p_values, DoubleType()), p_of
 
 
 _p_value_udf, pearson_p_value = _make_p_value_udf()

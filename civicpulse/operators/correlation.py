@@ -8,15 +8,22 @@ from pyspark.sql import functions as F
 from civicpulse.functions.stats import p_value
 
 
+def _paired(x: Column, y: Column) -> tuple[Column, Column]:
+    both = x.isNotNull() & y.isNotNull()
+    return F.when(both, x.cast("double")), F.when(both, y.cast("double"))
+
+
 def gated_corr(x: Column, y: Column, min_n: int) -> tuple[Column, Column]:
-    """(n, r) aggregates: n = pairs with both values, r null when n < min_n or a side is constant.
+    """(n, r) aggregates over pairs where both values are present (pairwise-complete).
 
-    Spark's ``corr`` already skips pairs with a null side; a constant side yields NaN, mapped to null.
+    r = cov / (sd_x * sd_y) with a guarded division: a constant side gives null instead of the
+    division-by-zero error that ``corr`` raises under ANSI mode; r is also null when n < min_n.
     """
-    both = x.isNotNull() & y.isNotNull()
-    n = F.count(F.when(both, 1))
-    r = F.corr(x.cast("double"), y.cast("double"))
-    return n, F.when(n >= min_n, F.nanvl(r, F.lit(None)))
+    xm, ym = _paired(x, y)
+    n = F.count(xm)
+    r = F.try_divide(F.covar_pop(xm, ym), F.stddev_pop(xm) * F.stddev_pop(ym))
+    r = F.when(r > 1.0, 1.0).when(r < -1.0, -1.0).otherwise(r)
+    return n, F.when(n >= min_n, r)
 
 
 def pair_stats(df: DataFrame, pairs: list[tuple[str, str, Column, Column]], min_n: int) -> DataFrame:
@@ -44,9 +51,11 @@ def regression_stats(df: DataFrame, pairs: list[tuple[str, str, Column, Column]]
     for i, (_, _, xc, yc) in enumerate(pairs):
         x, y = xc.cast("double"), yc.cast("double")
         n, r = gated_corr(x, y, min_n)
+        xm, ym = _paired(x, y)
+        slope = F.try_divide(F.covar_pop(xm, ym), F.var_pop(xm))
         aggs += [
             n.alias(f"n{i}"), r.alias(f"r{i}"),
-            F.regr_slope(y, x).alias(f"s{i}"), F.regr_intercept(y, x).alias(f"b{i}"),
+            slope.alias(f"s{i}"), (F.avg(ym) - slope * F.avg(xm)).alias(f"b{i}"),
         ]
     wide = df.agg(*aggs)
     rows = F.array(*[

@@ -48,12 +48,11 @@ def clean_events(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Cleaned event table (one row per event id) from raw event records.
 
     Invalid rows are dropped before the newest version is chosen, so a bad revision never hides
-    a good older one.  Only the columns needed downstream are carried through the shuffle.
+    a good older one.  Versions equal in (timestamp, fatalities, notes) are ordered by the whole
+    record in column order, so the choice never depends on input order or on which columns a
+    report happens to need.
     """
-    keep = ["event_id_cnty", "event_date", "year", "disorder_type", "event_type", "sub_event_type", "actor1",
-            "inter1", "admin1", "location", "latitude", "longitude", "fatalities", "notes", "tags",
-            "timestamp"] + [c for c in (extra or []) if c not in ("admin1",)]
-    newest = newest_events(valid_events(raw).select(*dict.fromkeys(keep)))
+    newest = newest_events(valid_events(raw))
     d = iso_date("event_date")
     fat = F.coalesce(F.col("fatalities"), F.lit(0)).cast("long")
     out = newest.select(

@@ -12,7 +12,15 @@ WITH valid AS (
     AND regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY event_id_cnty
-      ORDER BY timestamp DESC NULLS LAST, fatalities DESC NULLS LAST, notes DESC NULLS LAST) AS rn
+      ORDER BY timestamp DESC NULLS LAST, fatalities DESC NULLS LAST, notes DESC NULLS LAST,
+               event_date DESC NULLS LAST, year DESC NULLS LAST, time_precision DESC NULLS LAST,
+               disorder_type DESC NULLS LAST, event_type DESC NULLS LAST, sub_event_type DESC NULLS LAST,
+               actor1 DESC NULLS LAST, assoc_actor_1 DESC NULLS LAST, inter1 DESC NULLS LAST, actor2 DESC NULLS LAST,
+               assoc_actor_2 DESC NULLS LAST, inter2 DESC NULLS LAST, interaction DESC NULLS LAST,
+               civilian_targeting DESC NULLS LAST, iso DESC NULLS LAST, region DESC NULLS LAST, country DESC NULLS LAST,
+               admin1 DESC NULLS LAST, admin2 DESC NULLS LAST, admin3 DESC NULLS LAST, location DESC NULLS LAST,
+               latitude DESC NULLS LAST, longitude DESC NULLS LAST, geo_precision DESC NULLS LAST,
+               source DESC NULLS LAST, source_scale DESC NULLS LAST, tags DESC NULLS LAST) AS rn
   FROM valid
 )
 SELECT event_id_cnty, CAST(event_date AS DATE) AS event_date, year, disorder_type, event_type, sub_event_type,

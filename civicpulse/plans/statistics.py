@@ -1,6 +1,6 @@
 """How the series move together: correlation matrix, lead/lag, lagged regression, test batteries.
 
-All statistics run as Spark aggregates (``corr``, ``regr_slope``, ``regr_intercept``) over the
+All statistics run as Spark aggregates (population covariance and standard deviations) over the
 weekly, monthly or quarterly tables; many pairs share one pass and are unpivoted to rows.  Only
 the p-value of each result row uses a small vectorised Python helper.
 """

@@ -17,7 +17,6 @@ from civicpulse.sources import store
 from civicpulse.sources.tables import table_path
 from civicpulse.streaming.latest_store import LatestStore, file_stream, run_stream
 
-STATE_COLUMNS = ["event_id_cnty", "timestamp", "fatalities", "notes", "event_date", "admin1"]
 KEYS = ["week_start_date", "governorate_name"]
 
 
@@ -50,7 +49,7 @@ def stream_weekly_event_counts(spark: SparkSession, source_path: str, root: str,
     src = file_stream(spark, source_path, schema, max_files_per_trigger)
     target = weekly_counts_store(spark, root)
     run_stream(spark, src, target, f"{root}/_checkpoints/weekly_event_counts",
-               prepare=lambda df: valid_events(df).select(*STATE_COLUMNS))
+               prepare=valid_events)
     cur = target.current()
     return cur["counts"].select(*KEYS, "n_events", "total_fatalities")
 
