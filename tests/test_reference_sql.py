@@ -20,12 +20,21 @@ JOBS = {
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     return v
 
 
 def _rows(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in rows),
+                  key=lambda t: repr(tuple(round(x, 4) if isinstance(x, float) else x for x in t)))
+
+
+def _same(got, exp):
+    assert len(got) == len(exp)
+    for a, b in zip(got, exp):
+        assert len(a) == len(b)
+        for x, y in zip(a, b):
+            assert x == y or (isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -37,4 +46,4 @@ def test_matches_reference_sql(spark, data_dir, folder, name):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
     expected = con.execute(reference_sql.QUERIES[name]).fetchall()
     got = JOBS[name](spark, base)
-    assert _rows(got.collect()) == _rows(expected)
+    _same(_rows(got.collect()), _rows(expected))
