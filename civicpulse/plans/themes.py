@@ -1,4 +1,5 @@
-"""Monthly theme feature tables (labor, economic conditions, political stability) and their combination.
+"""Monthly theme feature tables (labor, economic conditions, political stability, regional identity)
+and their combination.
 
 A theme is configuration: which broad causes select its events, which fine causes it counts,
 which search terms it averages and which economic targets it carries.  One function builds
@@ -116,6 +117,28 @@ POLITICAL = Theme(
 )
 
 
+# Regional identity: solidarity with neighbouring populations and clan/tribal disputes, against
+# search interest in refugees and border crossings.
+REGIONAL = Theme(
+    name="regional_identity",
+    prefix="regional",
+    causes=["palestinian_solidarity", "tribal_violence"],
+    cause_counts={"gaza_solidarity_events": ["gaza_solidarity"], "clan_dispute_events": ["clan_dispute"]},
+    broad_counts={"solidarity_events": "palestinian_solidarity", "tribal_events": "tribal_violence"},
+    peaceful_col="peaceful_regional_protests",
+    crowd_col="avg_regional_crowd_size",
+    searches={"avg_refugees_search": "refugees", "avg_border_search": "border crossing"},
+    lag_source={"regional_events": "total_regional_events", "refugees_search": "avg_refugees_search"},
+    avg_source={"regional_events_3mo_avg": "total_regional_events", "refugees_search_3mo_avg": "avg_refugees_search"},
+    columns=[
+        "event_month", "theme", "total_regional_events", "solidarity_events", "tribal_events", "gaza_solidarity_events",
+        "clan_dispute_events", "violent_regional_events", "peaceful_regional_protests", "total_regional_fatalities",
+        "avg_regional_crowd_size", "avg_refugees_search", "avg_border_search", "regional_events_lag1",
+        "regional_events_lag2", "regional_events_lag3", "refugees_search_lag1", "refugees_search_lag2",
+        "refugees_search_lag3", "regional_events_3mo_avg", "refugees_search_3mo_avg",
+    ],
+)
+
 def theme_monthly(theme: Theme, events: DataFrame, causes: DataFrame, trends: DataFrame, econ: DataFrame | None) -> DataFrame:
     """Theme feature table on the month spine of all cleaned events.
 
@@ -225,6 +248,10 @@ def political_stability_monthly_job(spark: SparkSession, base_dir: str) -> DataF
     return theme_from_raw(POLITICAL, Tables(spark, base_dir))
 
 
+def regional_identity_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return theme_from_raw(REGIONAL, Tables(spark, base_dir))
+
+
 def combined_themes_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = combined_from_raw(Tables(spark, base_dir))
     return store.write_and_read(out, f"{store.fresh_root(spark, 'themes')}/ml_combined_economic_themes")
