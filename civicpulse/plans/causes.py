@@ -90,12 +90,18 @@ def _lower(col: str) -> Column:
     return F.lower(F.col(col))
 
 
-def cause_keyword_flags(ev: DataFrame) -> DataFrame:
-    """Nine cause flags from English and Arabic keywords in the notes; education yields to service delivery."""
+CAUSE_FLAGS = [f"cause_{c}" for c in CAUSE_KEYWORDS_EN]
+
+
+def cause_keyword_flags(ev: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Nine cause flags from English and Arabic keywords in the notes; education yields to service delivery.
+
+    ``keep`` names further event columns to carry beside the flags (for reports by period or place).
+    """
     notes = _lower("notes")
     flags = {c: contains_any(notes, CAUSE_KEYWORDS_EN[c] + CAUSE_KEYWORDS_AR[c]) for c in CAUSE_KEYWORDS_EN}
     flags["education_issues"] = flags["education_issues"] & ~flags["service_delivery"]
-    out = ev.select("event_id_cnty", *[v.alias(f"cause_{k}") for k, v in flags.items()])
+    out = ev.select("event_id_cnty", *(keep or []), *[v.alias(f"cause_{k}") for k, v in flags.items()])
     n = sum(F.col(f"cause_{k}").cast("int") for k in flags)
     return out.withColumn("n_causes", n.cast("int"))
 
@@ -107,14 +113,56 @@ def place_type_flags(ev: DataFrame) -> DataFrame:
     ])
 
 
-def place_flag_combinations(flags: DataFrame, k: int = 10) -> DataFrame:
-    cols = [f"near_{p}" for p in PLACE_KEYWORDS]
+def flag_combinations(flags: DataFrame, cols: list[str], n_col: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent combinations of boolean ``cols``, with ``n_col`` = flags set.
+
+    The group-by has at most 2^len(cols) keys and combines map-side, so a combination held by
+    most events is reduced inside each input task.  Ties: fewer flags set, then the flag pattern.
+    """
     g = flags.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_events"))
-    n_types = sum(F.col(c).cast("int") for c in cols).cast("int")
+    n_set = sum(F.col(c).cast("int") for c in cols).cast("int")
     bits = F.concat(*[F.col(c).cast("int").cast("string") for c in cols])
-    g = g.withColumn("n_types", n_types).withColumn("_bits", bits)
-    top = rank_top(g, [F.desc("n_events"), F.asc("n_types"), F.asc("_bits")], k)
-    return top.select("rank", *cols, "n_types", "n_events")
+    g = g.withColumn(n_col, n_set).withColumn("_bits", bits)
+    top = rank_top(g, [F.desc("n_events"), F.asc(n_col), F.asc("_bits")], k)
+    return top.select("rank", *cols, n_col, "n_events")
+
+
+def place_flag_combinations(flags: DataFrame, k: int = 10) -> DataFrame:
+    return flag_combinations(flags, [f"near_{p}" for p in PLACE_KEYWORDS], "n_types", k)
+
+
+def cause_flag_combinations(flags: DataFrame, k: int = 10) -> DataFrame:
+    """Most common combinations of the nine cause flags (all-false = no keyword cause)."""
+    return flag_combinations(flags, CAUSE_FLAGS, "n_causes", k)
+
+
+def cause_flag_trends(ev: DataFrame, grain: str = "quarter") -> DataFrame:
+    """Events and fatalities per period (``grain`` 'month' or 'quarter') and keyword cause.
+
+    An event with several causes counts once under each; events with none count under
+    'no_keyword_cause'.  One grouped pass counts every cause per period (partial aggregation
+    before the shuffle); only that small per-period table is unpivoted to a row per cause.
+    """
+    if grain not in ("month", "quarter"):
+        raise ValueError(f"grain must be 'month' or 'quarter', not {grain!r}")
+    flags = cause_keyword_flags(ev, keep=["event_date", "fatalities"])
+    names = list(CAUSE_KEYWORDS_EN) + ["no_keyword_cause"]
+    hit = {c: F.col(f"cause_{c}") for c in CAUSE_KEYWORDS_EN}
+    hit["no_keyword_cause"] = F.col("n_causes") == 0
+    per = flags.groupBy(F.trunc("event_date", grain).alias("period_start")).agg(
+        F.count(F.lit(1)).alias("period_events"),
+        *[F.count(F.when(hit[c], 1)).alias(f"n__{c}") for c in names],
+        *[F.coalesce(F.sum(F.when(hit[c], F.col("fatalities"))), F.lit(0)).alias(f"f__{c}") for c in names],
+    )
+    rows = F.array(*[F.struct(F.lit(c).alias("cause"), F.col(f"n__{c}").alias("n_events"),
+                              F.col(f"f__{c}").cast("long").alias("total_fatalities")) for c in names])
+    long = per.select("period_start", "period_events", F.inline(rows))
+    return long.select(
+        "period_start", F.year("period_start").alias("year"),
+        (F.quarter if grain == "quarter" else F.month)("period_start").alias(grain),
+        "cause", "n_events", "total_fatalities", "period_events",
+        (100.0 * F.col("n_events") / F.col("period_events")).alias("pct_of_period_events"),
+    )
 
 
 def _first_cause(text: Column) -> Column:
@@ -308,6 +356,18 @@ def place_flag_combinations_job(spark: SparkSession, base_dir: str) -> DataFrame
     return place_flag_combinations(place_type_flags(clean_events(Tables(spark, base_dir).conflict_events)))
 
 
+def cause_flag_combinations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cause_flag_combinations(cause_keyword_flags(clean_events(Tables(spark, base_dir).conflict_events)))
+
+
+def cause_flag_trends_quarterly_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cause_flag_trends(clean_events(Tables(spark, base_dir).conflict_events), "quarter")
+
+
+def cause_flag_trends_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cause_flag_trends(clean_events(Tables(spark, base_dir).conflict_events), "month")
+
+
 def contextual_cause_phrases_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return contextual_cause_phrases(clean_events(Tables(spark, base_dir).conflict_events))
 

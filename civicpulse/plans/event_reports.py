@@ -178,6 +178,31 @@ def governorate_event_clusters(ev: DataFrame, min_events: int = 3, days: int = 7
     )
 
 
+def governorate_hotspots_monthly(ev: DataFrame, top: int = 3) -> DataFrame:
+    """Monthly events per governorate, ranked within the month, with the previous month's count.
+
+    Counts are aggregated per (month, governorate) first; the ranking window then partitions by
+    month over those few rows, and the previous month comes from a join of the aggregate with
+    itself shifted one month (a month without events in a governorate counts as 0).  Ties share
+    a rank (dense ranking); ``is_hotspot`` marks ranks up to ``top``.
+    """
+    g = ev.where(F.col("governorate_name").isNotNull()).groupBy(
+        month_start("event_date").alias("month"), "governorate_name"
+    ).agg(F.count(F.lit(1)).alias("n_events"), F.sum("fatalities").alias("total_fatalities"))
+    prev = g.select(F.add_months("month", 1).alias("month"), "governorate_name",
+                    F.col("n_events").alias("prev_month_events"))
+    w = Window.partitionBy("month")
+    rank = F.dense_rank().over(w.orderBy(F.desc("n_events"))).cast("int")
+    out = g.join(prev, ["month", "governorate_name"], "left").select(
+        "month", "governorate_name", "n_events", F.col("total_fatalities").cast("long"),
+        (100.0 * F.col("n_events") / F.sum("n_events").over(w)).alias("pct_of_month_events"),
+        rank.alias("rank_in_month"),
+        F.coalesce("prev_month_events", F.lit(0)).alias("prev_month_events"),
+    )
+    return out.withColumn("change_vs_prev_month", F.col("n_events") - F.col("prev_month_events")).withColumn(
+        "is_hotspot", F.col("rank_in_month") <= top)
+
+
 def approx_distinct_actors(ev: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ distinct counts (relative standard deviation ``rsd``) per governorate and year."""
     return ev.groupBy("governorate_name", F.year("event_date").cast("int").alias("year")).agg(
@@ -240,6 +265,7 @@ event_flags_summary_job = _job(event_flags_summary)
 daily_event_summary_job = _job(daily_event_summary)
 date_dimension_job = _job(date_dimension)
 governorate_event_clusters_job = _job(governorate_event_clusters)
+governorate_hotspots_monthly_job = _job(governorate_hotspots_monthly)
 approx_distinct_actors_job = _job(approx_distinct_actors)
 approx_fatality_quantiles_job = _job(approx_fatality_quantiles)
 fatality_outliers_job = _job(fatality_outliers)

@@ -79,6 +79,24 @@ SELECT 'event_id_cnty' AS column_name, count(*) AS total_rows, count(*) - count(
 FROM conflict_events
 """
 
+GOVERNORATE_HOTSPOTS_MONTHLY = f"""
+WITH ev AS ({CLEAN_EVENTS_BASE}),
+g AS (
+  SELECT CAST(date_trunc('month', event_date) AS DATE) AS month, governorate_name, count(*) AS n_events,
+         sum(fatalities) AS total_fatalities
+  FROM ev WHERE governorate_name IS NOT NULL GROUP BY 1, 2
+), r AS (
+  SELECT g.*, 100.0 * n_events / sum(n_events) OVER (PARTITION BY month) AS pct_of_month_events,
+         dense_rank() OVER (PARTITION BY month ORDER BY n_events DESC) AS rank_in_month,
+         coalesce((SELECT p.n_events FROM g p WHERE p.governorate_name = g.governorate_name
+                   AND p.month = g.month - INTERVAL 1 MONTH), 0) AS prev_month_events
+  FROM g
+)
+SELECT month, governorate_name, n_events, total_fatalities, pct_of_month_events, CAST(rank_in_month AS INTEGER),
+       prev_month_events, n_events - prev_month_events AS change_vs_prev_month, rank_in_month <= 3 AS is_hotspot
+FROM r
+"""
+
 QUERIES = {
     "governorate_share": GOVERNORATE_SHARE,
     "monthly_event_counts": MONTHLY_EVENT_COUNTS,
@@ -86,4 +104,5 @@ QUERIES = {
     "interaction_counts": INTERACTION_COUNTS,
     "event_cause_labels": EVENT_CAUSE_LABELS,
     "indicator_describe": INDICATOR_DESCRIBE,
+    "governorate_hotspots_monthly": GOVERNORATE_HOTSPOTS_MONTHLY,
 }

@@ -34,6 +34,10 @@ REGRESSION_PAIRS = [
 DIRECTION_PAIRS = [("total_events", "unemployment_rate"), ("total_events", "inflation_rate"),
                    ("avg_trend_score", "unemployment_rate"), ("protests_count", "gdp_growth_rate")]
 
+# Weekly series compared pairwise: events, searches, media volume and tone.
+WEEKLY_VARIABLES = ["total_events", "total_fatalities", "avg_trend_score", "economic_search_intensity",
+                    "total_articles", "avg_media_tone"]
+
 WEEKLY_DRIVERS = ["avg_trend_score", "economic_search_intensity", "avg_media_tone", "total_articles"]
 WEEKLY_LAGS = [1, 2, 4, 8, 12]
 
@@ -212,6 +216,10 @@ def correlation_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return correlation_matrix(quarterly_from_raw(Tables(spark, base_dir)))
 
 
+def weekly_correlation_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return correlation_matrix(weekly_from_raw(Tables(spark, base_dir)), WEEKLY_VARIABLES, min_n=10)
+
+
 def lag_cross_correlation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return lag_cross_correlation(weekly_from_raw(Tables(spark, base_dir)))
 

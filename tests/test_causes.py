@@ -40,3 +40,42 @@ def test_classifiers_held_out_accuracy(spark, data_dir):
     pred = causes.predict_causes(model, ev, "primary_cause", "conf")
     assert pred.count() == ev.count()
     assert pred.where(F.col("primary_cause").isNull() | ~F.col("conf").between(0, 1)).count() == 0
+
+
+def _flagged_rows(spark, folder):
+    ev = clean.clean_events(Tables(spark, folder).conflict_events)
+    return ev, causes.cause_keyword_flags(ev, keep=["event_date", "fatalities"]).collect()
+
+
+def test_cause_flag_combinations_against_counting(spark, data_dir):
+    from collections import Counter
+
+    for folder in ("sf0.01", "odd"):
+        ev, rows = _flagged_rows(spark, f"{data_dir}/{folder}")
+        counts = Counter(tuple(r[c] for c in causes.CAUSE_FLAGS) for r in rows)
+        order = sorted(counts.items(), key=lambda kv: (-kv[1], sum(kv[0]), "".join(str(int(b)) for b in kv[0])))
+        got = causes.cause_flag_combinations(causes.cause_keyword_flags(ev)).orderBy("rank").collect()
+        assert [(tuple(r[c] for c in causes.CAUSE_FLAGS), r.n_events, r.n_causes) for r in got] == [
+            (k, n, sum(k)) for k, n in order[:10]]
+
+
+def test_cause_flag_trends_against_counting(spark, data_dir):
+    import datetime as dt
+    from collections import defaultdict
+
+    ev, rows = _flagged_rows(spark, f"{data_dir}/odd")
+    exp = defaultdict(lambda: [0, 0])
+    totals = defaultdict(int)
+    for r in rows:
+        q = dt.date(r.event_date.year, 3 * ((r.event_date.month - 1) // 3) + 1, 1)
+        totals[q] += 1
+        hit = [c[len("cause_"):] for c in causes.CAUSE_FLAGS if r[c]] or ["no_keyword_cause"]
+        for c in hit:
+            exp[(q, c)][0] += 1
+            exp[(q, c)][1] += r.fatalities or 0
+    got = causes.cause_flag_trends(ev, "quarter").collect()
+    assert len(got) == 10 * len(totals)
+    for g in got:
+        assert [g.n_events, g.total_fatalities] == exp.get((g.period_start, g.cause), [0, 0])
+        assert g.period_events == totals[g.period_start]
+    assert sum(g.n_events for g in got if g.cause == "no_keyword_cause") == sum(r.n_causes == 0 for r in rows)

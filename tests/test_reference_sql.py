@@ -15,6 +15,7 @@ JOBS = {
     "interaction_counts": event_reports.interaction_counts_job,
     "event_cause_labels": clean.event_cause_labels_job,
     "indicator_describe": indicators.indicator_describe_job,
+    "governorate_hotspots_monthly": event_reports.governorate_hotspots_monthly_job,
 }
 
 

@@ -29,3 +29,23 @@ def test_pair_stats_gates(spark):
     assert out[("a", "d")].n == 9 and out[("a", "d")].r is None  # fewer than 10 pairs
     reg = regression_stats(df, [("a", "b", F.col("a"), F.col("b"))], 3).first()
     assert reg.slope == pytest.approx(2.0) and reg.intercept == pytest.approx(1.0) and reg.r2 == pytest.approx(1.0)
+
+
+def test_weekly_correlation_matrix_against_numpy(spark, data_dir):
+    import numpy as np
+
+    from civicpulse.plans import statistics, weekly
+    from civicpulse.sources.tables import Tables
+
+    wk = weekly.weekly_from_raw(Tables(spark, f"{data_dir}/sf0.01"))
+    rows = wk.select(*statistics.WEEKLY_VARIABLES).collect()
+    got = statistics.correlation_matrix(wk, statistics.WEEKLY_VARIABLES, min_n=10).collect()
+    assert len(got) == 15
+    for g in got:
+        pairs = [(r[g.x], r[g.y]) for r in rows if r[g.x] is not None and r[g.y] is not None]
+        assert g.n == len(pairs)
+        x, y = (np.array(v, dtype=float) for v in zip(*pairs))
+        if g.r is None:
+            assert len(pairs) < 10 or x.std() == 0 or y.std() == 0
+        else:
+            assert math.isclose(g.r, float(np.corrcoef(x, y)[0, 1]), rel_tol=1e-9, abs_tol=1e-12)
