@@ -339,46 +339,57 @@ def cluster_event_notes(ev: DataFrame, k: int = 12, seed: int = 7) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs (spark, base_dir)
 
-def _inputs(spark: SparkSession, base_dir: str):
+FLAG_TREND_COLUMNS = ["event_id_cnty", "event_date", "fatalities", "notes"]
+
+
+def _events(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
+    return clean_events(Tables(spark, base_dir).conflict_events, columns=columns)
+
+
+# Cleaned event columns the classifiers and their reports read.
+MODEL_EVENT_COLUMNS = ["event_id_cnty", "event_date", "fatalities", "notes", "event_type", "sub_event_type", "actor1"]
+
+
+def _inputs(spark: SparkSession, base_dir: str, columns: list[str] | None = MODEL_EVENT_COLUMNS):
     t = Tables(spark, base_dir)
-    return clean_events(t.conflict_events), event_cause_labels(t.event_labels)
+    return clean_events(t.conflict_events, columns=columns), event_cause_labels(t.event_labels)
 
 
 def cause_keyword_flags_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cause_keyword_flags(clean_events(Tables(spark, base_dir).conflict_events))
+    return cause_keyword_flags(_events(spark, base_dir, ["event_id_cnty", "notes"]))
 
 
 def place_type_flags_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return place_type_flags(clean_events(Tables(spark, base_dir).conflict_events))
+    return place_type_flags(_events(spark, base_dir, ["event_id_cnty", "notes", "location"]))
 
 
 def place_flag_combinations_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return place_flag_combinations(place_type_flags(clean_events(Tables(spark, base_dir).conflict_events)))
+    return place_flag_combinations(place_type_flags(_events(spark, base_dir, ["event_id_cnty", "notes", "location"])))
 
 
 def cause_flag_combinations_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cause_flag_combinations(cause_keyword_flags(clean_events(Tables(spark, base_dir).conflict_events)))
+    return cause_flag_combinations(cause_keyword_flags(_events(spark, base_dir, ["event_id_cnty", "notes"])))
 
 
 def cause_flag_trends_quarterly_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cause_flag_trends(clean_events(Tables(spark, base_dir).conflict_events), "quarter")
+    return cause_flag_trends(_events(spark, base_dir, FLAG_TREND_COLUMNS), "quarter")
 
 
 def cause_flag_trends_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cause_flag_trends(clean_events(Tables(spark, base_dir).conflict_events), "month")
+    return cause_flag_trends(_events(spark, base_dir, FLAG_TREND_COLUMNS), "month")
 
 
 def contextual_cause_phrases_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return contextual_cause_phrases(clean_events(Tables(spark, base_dir).conflict_events))
+    return contextual_cause_phrases(_events(spark, base_dir, ["event_id_cnty", "notes"]))
 
 
 def extract_event_fields_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return extract_event_fields(clean_events(Tables(spark, base_dir).conflict_events))
+    return extract_event_fields(_events(spark, base_dir, ["event_id_cnty", "notes"]))
 
 
 def classify_primary_cause_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label every cleaned event, store a held-out accuracy report and the labelled event table."""
-    ev, labels = _inputs(spark, base_dir)
+    ev, labels = _inputs(spark, base_dir, columns=None)
     root = store.fresh_root(spark, "causes")
     pred = classify_primary_cause(ev, labels, f"{root}/primary_cause_accuracy")
     stored = store.write_and_read(pred, f"{root}/primary_cause")
@@ -419,4 +430,4 @@ def cause_relabel_override_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cluster_event_notes_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cluster_event_notes(clean_events(Tables(spark, base_dir).conflict_events))
+    return cluster_event_notes(_events(spark, base_dir, ["event_id_cnty", "notes"]))

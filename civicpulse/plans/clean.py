@@ -39,42 +39,68 @@ def valid_events(raw: DataFrame) -> DataFrame:
     )
 
 
+# Raw columns each cleaned column is computed from (the rest are copied under their own name).
+CLEAN_SOURCES = {
+    "event_date": ["event_date"], "event_month": ["event_date"], "event_quarter": ["event_date"],
+    "governorate_name": ["admin1"], "crowd_size_int": ["tags"], "has_fatalities": ["fatalities"],
+    "is_violent": ["event_type"], "is_peaceful_protest": ["event_type", "fatalities"], "actor_category": ["inter1"],
+}
+
+
 def newest_events(raw: DataFrame) -> DataFrame:
     """One raw record per event id: greatest timestamp, then fatalities, then notes."""
     return latest_per_key(raw, ["event_id_cnty"], EVENT_VERSION_ORDER)
 
 
-def clean_events(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def raw_columns_for(columns: list[str], extra: list[str] | None = None) -> list[str]:
+    """Raw event columns needed to build the cleaned ``columns`` (plus raw ``extra`` columns)."""
+    need = {"event_id_cnty", *EVENT_VERSION_ORDER, *(extra or [])}
+    for c in columns:
+        need.update(CLEAN_SOURCES.get(c, [c]))
+    return sorted(need)
+
+
+def clean_events(raw: DataFrame, extra: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
     """Cleaned event table (one row per event id) from raw event records.
 
     Invalid rows are dropped before the newest version is chosen, so a bad revision never hides
-    a good older one.  Versions equal in (timestamp, fatalities, notes) are ordered by the whole
-    record in column order, so the choice never depends on input order or on which columns a
-    report happens to need.
+    a good older one.  Versions equal in (timestamp, fatalities, notes) are ordered by the rest
+    of the kept record in column order, so the choice never depends on input order.
+
+    ``columns`` names the cleaned columns a report needs (default: all).  Only their raw sources
+    are read and carried through the per-event shuffle, so the Parquet scan is pruned to them;
+    versions tied on the version order are then told apart by those columns alone.
     """
+    if columns is not None:
+        keep = set(raw_columns_for(columns, extra))
+        raw = raw.select(*[c for c in raw.columns if c in keep or c in ("event_date", "disorder_type")])
     newest = newest_events(valid_events(raw))
     d = iso_date("event_date")
     fat = F.coalesce(F.col("fatalities"), F.lit(0)).cast("long")
-    out = newest.select(
-        "event_id_cnty",
-        d.alias("event_date"),
-        "year", "disorder_type", "event_type", "sub_event_type", "actor1", "inter1",
-        F.col("admin1").alias("governorate_name"),
-        "location",
-        plain_double("latitude").alias("latitude"),
-        plain_double("longitude").alias("longitude"),
-        fat.alias("fatalities"),
-        "notes", "tags", "timestamp",
-        F.month(d).alias("event_month"),
-        F.quarter(d).alias("event_quarter"),
-        crowd_size("tags").alias("crowd_size_int"),
-        (fat > 0).alias("has_fatalities"),
-        F.col("event_type").isin(VIOLENT_TYPES).alias("is_violent"),
-        ((F.col("event_type") == "Protests") & (fat == 0)).alias("is_peaceful_protest"),
-        actor_category("inter1").alias("actor_category"),
-        *[c for c in (extra or []) if c not in CLEAN_EVENT_COLUMNS and c != "admin1"],
+    exprs = {
+        "event_id_cnty": F.col("event_id_cnty"),
+        "event_date": d,
+        "year": F.col("year"), "disorder_type": F.col("disorder_type"), "event_type": F.col("event_type"),
+        "sub_event_type": F.col("sub_event_type"), "actor1": F.col("actor1"), "inter1": F.col("inter1"),
+        "governorate_name": F.col("admin1"),
+        "location": F.col("location"),
+        "latitude": plain_double("latitude"),
+        "longitude": plain_double("longitude"),
+        "fatalities": fat,
+        "notes": F.col("notes"), "tags": F.col("tags"), "timestamp": F.col("timestamp"),
+        "event_month": F.month(d),
+        "event_quarter": F.quarter(d),
+        "crowd_size_int": crowd_size("tags"),
+        "has_fatalities": fat > 0,
+        "is_violent": F.col("event_type").isin(VIOLENT_TYPES),
+        "is_peaceful_protest": (F.col("event_type") == "Protests") & (fat == 0),
+        "actor_category": actor_category("inter1"),
+    }
+    wanted = CLEAN_EVENT_COLUMNS if columns is None else columns
+    return newest.select(
+        *[exprs[c].alias(c) for c in wanted],
+        *[c for c in (extra or []) if c not in exprs and c not in wanted and c != "admin1"],
     )
-    return out
 
 
 def crowd_size_table(raw: DataFrame) -> DataFrame:

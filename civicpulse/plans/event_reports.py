@@ -15,8 +15,8 @@ from civicpulse.sources.tables import Tables
 FATALITY_BUCKETS = [("0", 0, 0), ("1", 1, 1), ("2-5", 2, 5), ("6-10", 6, 10), ("11+", 11, None)]
 
 
-def _events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_events(Tables(spark, base_dir).conflict_events)
+def _events(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return clean_events(Tables(spark, base_dir).conflict_events, columns=columns)
 
 
 def yearly_event_summary(ev: DataFrame) -> DataFrame:
@@ -244,33 +244,39 @@ def coordinate_box_violations(ev: DataFrame, box=COUNTRY_BOX) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs (spark, base_dir)
 
-def _job(fn):
+def _job(fn, columns: list[str]):
+    """Job reading only the cleaned ``columns`` that ``fn`` uses (the scan is pruned to their sources)."""
     def run(spark: SparkSession, base_dir: str) -> DataFrame:
-        return fn(_events(spark, base_dir))
+        return fn(_events(spark, base_dir, columns))
 
     run.__name__ = f"{fn.__name__}_job"
     run.__doc__ = fn.__doc__
     return run
 
 
-yearly_event_summary_job = _job(yearly_event_summary)
-governorate_share_job = _job(governorate_share)
-event_type_distribution_job = _job(event_type_distribution)
-top_locations_job = _job(top_locations)
-top_actors_job = _job(top_actors)
-fatality_buckets_job = _job(fatality_buckets)
-event_grid_density_job = _job(event_grid_density)
-monthly_event_counts_job = _job(monthly_event_counts)
-event_flags_summary_job = _job(event_flags_summary)
-daily_event_summary_job = _job(daily_event_summary)
-date_dimension_job = _job(date_dimension)
-governorate_event_clusters_job = _job(governorate_event_clusters)
-governorate_hotspots_monthly_job = _job(governorate_hotspots_monthly)
-approx_distinct_actors_job = _job(approx_distinct_actors)
-approx_fatality_quantiles_job = _job(approx_fatality_quantiles)
-fatality_outliers_job = _job(fatality_outliers)
-coordinate_box_violations_job = _job(coordinate_box_violations)
+yearly_event_summary_job = _job(yearly_event_summary, ["event_date", "fatalities", "event_type", "crowd_size_int"])
+governorate_share_job = _job(governorate_share, ["governorate_name", "fatalities", "location"])
+event_type_distribution_job = _job(event_type_distribution, ["event_type", "sub_event_type", "fatalities"])
+top_locations_job = _job(top_locations, ["location", "fatalities", "governorate_name", "event_type"])
+top_actors_job = _job(top_actors, ["actor1", "fatalities", "actor_category"])
+fatality_buckets_job = _job(fatality_buckets, ["fatalities"])
+event_grid_density_job = _job(event_grid_density, ["latitude", "longitude", "fatalities"])
+monthly_event_counts_job = _job(monthly_event_counts,
+    ["event_date", "disorder_type", "fatalities", "governorate_name"])
+event_flags_summary_job = _job(event_flags_summary,
+    ["event_date", "is_violent", "is_peaceful_protest", "has_fatalities", "fatalities"])
+daily_event_summary_job = _job(daily_event_summary, ["event_date", "fatalities", "event_type", "governorate_name"])
+date_dimension_job = _job(date_dimension, ["event_date"])
+governorate_event_clusters_job = _job(governorate_event_clusters, ["governorate_name", "event_date"])
+governorate_hotspots_monthly_job = _job(governorate_hotspots_monthly,
+    ["governorate_name", "event_date", "fatalities"])
+approx_distinct_actors_job = _job(approx_distinct_actors, ["governorate_name", "event_date", "actor1", "location"])
+approx_fatality_quantiles_job = _job(approx_fatality_quantiles, ["event_type", "fatalities", "crowd_size_int"])
+fatality_outliers_job = _job(fatality_outliers,
+    ["event_id_cnty", "event_date", "event_type", "governorate_name", "fatalities"])
+coordinate_box_violations_job = _job(coordinate_box_violations, ["latitude", "longitude"])
 
 
 def interaction_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return interaction_counts(clean_events(Tables(spark, base_dir).conflict_events, extra=["interaction"]))
+    ev = clean_events(Tables(spark, base_dir).conflict_events, extra=["interaction"], columns=["fatalities"])
+    return interaction_counts(ev)

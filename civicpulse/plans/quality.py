@@ -101,11 +101,11 @@ def _count_dups(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def end_to_end_status(t: Tables) -> DataFrame:
     """Cross-layer checks; one row per failing check with the number of violating rows or groups."""
-    from civicpulse.plans.themes import ECONOMIC, LABOR, _theme_inputs, combined_themes, theme_monthly
-    from civicpulse.plans.weekly import weekly_indicators
+    from civicpulse.plans.themes import ECONOMIC, LABOR, THEME_EVENT_COLUMNS, _theme_inputs, combined_themes, theme_monthly
+    from civicpulse.plans.weekly import WEEKLY_EVENT_COLUMNS, weekly_indicators
 
     raw = t.conflict_events
-    inputs = _theme_inputs(t)
+    inputs = _theme_inputs(t, sorted(set(THEME_EVENT_COLUMNS + WEEKLY_EVENT_COLUMNS)))
     ev, _, nat, econ = inputs
     trends = clean_search_trends(t.search_trends)
     weekly = weekly_indicators(ev, clean_media_topics(t.media_topics), nat)
@@ -308,12 +308,12 @@ def field_completeness_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def table_row_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    from civicpulse.plans.themes import ECONOMIC, LABOR, _theme_inputs, combined_themes, theme_monthly
-    from civicpulse.plans.weekly import weekly_indicators
+    from civicpulse.plans.themes import ECONOMIC, LABOR, THEME_EVENT_COLUMNS, _theme_inputs, combined_themes, theme_monthly
+    from civicpulse.plans.weekly import WEEKLY_EVENT_COLUMNS, weekly_indicators
 
     t = Tables(spark, base_dir)
     tables = {name: getattr(t, name) for name in RAW_TABLES}
-    inputs = _theme_inputs(t)
+    inputs = _theme_inputs(t, sorted(set(THEME_EVENT_COLUMNS + WEEKLY_EVENT_COLUMNS)))
     ev, _, nat, econ = inputs
     media = clean_media_topics(t.media_topics)
     labor, eco = theme_monthly(LABOR, *inputs), theme_monthly(ECONOMIC, *inputs)
@@ -328,12 +328,12 @@ def table_row_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def event_date_sanity_job(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
     raw = Tables(spark, base_dir).conflict_events
-    return event_date_sanity(raw, clean_events(raw), as_of or _today())
+    return event_date_sanity(raw, clean_events(raw, columns=["event_id_cnty", "event_date"]), as_of or _today())
 
 
 def data_staleness_job(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
-    return data_staleness(clean_events(t.conflict_events), clean_search_trends(t.search_trends),
+    return data_staleness(clean_events(t.conflict_events, columns=["event_date"]), clean_search_trends(t.search_trends),
                           clean_media_topics(t.media_topics), as_of or _today())
 
 
@@ -347,7 +347,7 @@ def accepted_values_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def layer_count_consistency_job(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = Tables(spark, base_dir).conflict_events
-    return layer_count_consistency(raw, clean_events(raw))
+    return layer_count_consistency(raw, clean_events(raw, columns=["event_id_cnty"]))
 
 
 def source_freshness_tiers_job(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:

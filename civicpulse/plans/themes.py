@@ -184,8 +184,14 @@ def theme_monthly(theme: Theme, events: DataFrame, causes: DataFrame, trends: Da
                         else F.col(c) for c in theme.columns])
 
 
-def _theme_inputs(t: Tables):
-    return (clean_events(t.conflict_events), event_cause_labels(t.event_labels),
+# Cleaned event columns the theme tables read.
+THEME_EVENT_COLUMNS = ["event_id_cnty", "event_date", "event_month", "event_type", "fatalities", "crowd_size_int",
+                       "is_violent", "is_peaceful_protest"]
+
+
+def _theme_inputs(t: Tables, columns: list[str] = THEME_EVENT_COLUMNS):
+    ev = clean_events(t.conflict_events, columns=columns)
+    return (ev, event_cause_labels(t.event_labels),
             national_trends(clean_search_trends(t.search_trends)), econ_monthly(t.econ_quarterly))
 
 

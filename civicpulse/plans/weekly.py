@@ -14,6 +14,9 @@ from civicpulse.sources.tables import Tables
 
 WEEKLY_START = "2020-01-01"
 
+# Cleaned event columns the weekly table reads.
+WEEKLY_EVENT_COLUMNS = ["event_date", "fatalities", "disorder_type", "event_type", "governorate_name"]
+
 # Search terms whose interest makes up the economic search intensity of a week.
 ECONOMIC_TERMS = ["unemployment", "inflation", "economy", "prices"]
 
@@ -77,7 +80,7 @@ def weekly_indicators(events: DataFrame, media: DataFrame, trends: DataFrame, st
 
 def weekly_from_raw(t: Tables) -> DataFrame:
     return weekly_indicators(
-        clean_events(t.conflict_events), clean_media_topics(t.media_topics),
+        clean_events(t.conflict_events, columns=WEEKLY_EVENT_COLUMNS), clean_media_topics(t.media_topics),
         national_trends(clean_search_trends(t.search_trends)),
     )
 
