@@ -1,4 +1,4 @@
-"""Aggregation helpers: shares, sorted distinct lists, ranked top-k."""
+"""Aggregation helpers: shares, sorted distinct lists, ranked top-k and bottom-k, numeric summaries."""
 
 from __future__ import annotations
 
@@ -37,3 +37,40 @@ def rank_top(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank")
     top = df.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias(rank_col), *df.columns)
+
+
+def top_bottom(df: DataFrame, by: str, n: int, tiebreak: list[str]) -> DataFrame:
+    """The ``n`` greatest and ``n`` smallest rows by ``by`` (nulls left out), tagged side/rank.
+
+    Each side is a bounded top-k (TakeOrderedAndProject), so only 2n rows leave the map tasks.
+    Ties on ``by`` are ordered by ``tiebreak`` ascending; a row may be on both sides when the
+    table has fewer than 2n rows.
+    """
+    d = df.where(F.col(by).isNotNull())
+    ties = [F.asc(c) for c in tiebreak]
+    top = rank_top(d, [F.desc(by), *ties], n).withColumn("side", F.lit("top"))
+    bottom = rank_top(d, [F.asc(by), *ties], n).withColumn("side", F.lit("bottom"))
+    return top.unionByName(bottom).select("side", "rank", *df.columns)
+
+
+SUMMARY_STATS = ["count", "mean", "stddev", "min", "p25", "p50", "p75", "max"]
+
+
+def numeric_summary(df: DataFrame, cols: list[str], accuracy: int = 10000) -> DataFrame:
+    """count, mean, sample stddev, min, approximate quartiles and max of each column, one row per column.
+
+    All columns are summarised in one aggregation pass (quartiles from Greenwald-Khanna sketches,
+    rank error about 1/accuracy), which combines map-side; the one-row result is unpivoted.
+    """
+    aggs = []
+    for c in cols:
+        x = F.col(c).cast("double")
+        q = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
+        aggs += [F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__stddev"),
+                 F.min(x).alias(f"{c}__min"), q.alias(f"{c}__q"), F.max(x).alias(f"{c}__max")]
+    rows = F.array(*[F.struct(
+        F.lit(c).alias("column_name"), F.col(f"{c}__count").alias("count"), F.col(f"{c}__mean").alias("mean"),
+        F.col(f"{c}__stddev").alias("stddev"), F.col(f"{c}__min").alias("min"),
+        F.col(f"{c}__q")[0].alias("p25"), F.col(f"{c}__q")[1].alias("p50"), F.col(f"{c}__q")[2].alias("p75"),
+        F.col(f"{c}__max").alias("max")) for c in cols])
+    return df.agg(*aggs).select(F.inline(rows))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicpulse.functions.dates import month_start
-from civicpulse.operators.aggregates import rank_top, sorted_joined, with_share
+from civicpulse.operators.aggregates import numeric_summary, rank_top, sorted_joined, with_share
 from civicpulse.operators.spine import day_spine
 from civicpulse.plans.clean import clean_events
 from civicpulse.sources.tables import Tables
@@ -203,6 +203,15 @@ def governorate_hotspots_monthly(ev: DataFrame, top: int = 3) -> DataFrame:
         "is_hotspot", F.col("rank_in_month") <= top)
 
 
+# Numeric columns of the cleaned event table that the summary describes.
+SUMMARY_COLUMNS = ["fatalities", "crowd_size_int", "latitude", "longitude"]
+
+
+def event_numeric_summary(ev: DataFrame) -> DataFrame:
+    """count, mean, stddev, min, approximate quartiles and max of the numeric event columns."""
+    return numeric_summary(ev, SUMMARY_COLUMNS)
+
+
 def approx_distinct_actors(ev: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ distinct counts (relative standard deviation ``rsd``) per governorate and year."""
     return ev.groupBy("governorate_name", F.year("event_date").cast("int").alias("year")).agg(
@@ -275,6 +284,7 @@ approx_fatality_quantiles_job = _job(approx_fatality_quantiles, ["event_type", "
 fatality_outliers_job = _job(fatality_outliers,
     ["event_id_cnty", "event_date", "event_type", "governorate_name", "fatalities"])
 coordinate_box_violations_job = _job(coordinate_box_violations, ["latitude", "longitude"])
+event_numeric_summary_job = _job(event_numeric_summary, SUMMARY_COLUMNS)
 
 
 def interaction_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:

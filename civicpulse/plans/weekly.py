@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.functions.dates import month_start, week_start_sunday
+from civicpulse.operators.aggregates import top_bottom
 from civicpulse.plans.clean import clean_events, clean_media_topics, clean_search_trends, econ_monthly, national_trends
 from civicpulse.sources import store
 from civicpulse.sources.tables import Tables
@@ -194,6 +195,14 @@ def quarterly_events_economics(weekly: DataFrame, econ: DataFrame) -> DataFrame:
     )
 
 
+def quarter_event_extremes(q: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` quarters with the most and the fewest events, among quarters with a youth
+    unemployment rate, beside that rate (ties: earlier quarter first)."""
+    cols = q.where(F.col("youth_unemployment_rate").isNotNull()).select(
+        "year", "quarter", "quarter_label", "total_events", "youth_unemployment_rate", "unemployment_rate")
+    return top_bottom(cols, "total_events", n, ["year", "quarter"])
+
+
 def quarterly_from_raw(t: Tables) -> DataFrame:
     return quarterly_events_economics(weekly_from_raw(t), econ_monthly(t.econ_quarterly))
 
@@ -296,6 +305,10 @@ def quarterly_events_economics_job(spark: SparkSession, base_dir: str) -> DataFr
     return quarterly_from_raw(Tables(spark, base_dir))
 
 
+def quarter_event_extremes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quarter_event_extremes(quarterly_from_raw(Tables(spark, base_dir)))
+
+
 def search_theme_weekly_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return search_theme_weekly(clean_search_trends(Tables(spark, base_dir).search_trends))
 
