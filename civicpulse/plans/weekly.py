@@ -328,6 +328,6 @@ DEFAULT_INTERVENTIONS = ["2018-06-01", "2020-03-01", "2022-11-01"]
 def pre_post_intervention_job(spark: SparkSession, base_dir: str, months: list[str] | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
     return pre_post_intervention(
-        clean_events(t.conflict_events), clean_media_topics(t.media_topics),
+        clean_events(t.conflict_events, columns=["event_date"]), clean_media_topics(t.media_topics),
         national_trends(clean_search_trends(t.search_trends)), months or DEFAULT_INTERVENTIONS,
     )
