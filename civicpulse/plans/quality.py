@@ -304,7 +304,8 @@ def null_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def field_completeness_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return field_completeness(clean_events(Tables(spark, base_dir).conflict_events, extra=["actor2"]))
+    cols = [f for f in COMPLETENESS_FIELDS if f != "actor2"]
+    return field_completeness(clean_events(Tables(spark, base_dir).conflict_events, extra=["actor2"], columns=cols))
 
 
 def table_row_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
