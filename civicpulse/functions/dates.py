@@ -30,6 +30,6 @@ def quarter_start(year: Column, quarter: Column) -> Column:
 
 
 def epoch_to_date(col: Column | str) -> Column:
-    """UTC calendar date of epoch seconds."""
+    """UTC calendar date of epoch seconds, whatever the session time zone."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.to_date(F.timestamp_seconds(c))
+    return F.date_from_unix_date(F.floor(c / 86400).cast("int"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicpulse.functions.dates import iso_date
+from civicpulse.functions.dates import epoch_to_date, iso_date
 from civicpulse.operators.aggregates import attach_scalar
 from civicpulse.plans.clean import clean_events, clean_media_topics, clean_search_trends, econ_monthly
 from civicpulse.sources import store
@@ -271,7 +271,7 @@ class SchemaDriftError(RuntimeError):
 def late_arrivals_report(raw: DataFrame) -> DataFrame:
     v = raw.where(F.col("event_id_cnty").isNotNull() & iso_date("event_date").isNotNull())
     first = v.groupBy("event_id_cnty").agg(F.min(F.struct("timestamp", iso_date("event_date").alias("d"))).alias("f"))
-    delay = F.datediff(F.to_date(F.timestamp_seconds("f.timestamp")), F.col("f.d"))
+    delay = F.datediff(epoch_to_date("f.timestamp"), F.col("f.d"))
     per = first.select(F.year("f.d").alias("year"), delay.alias("delay"))
     g = per.groupBy("year").agg(
         F.count(F.lit(1)).alias("n_events"), F.count(F.when(F.col("delay") > 30, 1)).alias("late_30"),

@@ -82,3 +82,18 @@ def test_clean_search_trends_key_and_order(spark):
                                       "trend_value_display string, geography string")
     out = clean.clean_search_trends(raw).collect()
     assert len(out) == 1 and out[0].trend_score == 30 and out[0].search_term == "prices"
+
+
+def test_epoch_to_date_ignores_session_zone(spark):
+    from civicpulse.functions.dates import epoch_to_date
+
+    # 2024-03-03 00:30 UTC is still 2 March in Los Angeles; -1 is 1969-12-31 23:59:59 UTC
+    df = spark.createDataFrame([(1709425800,), (0,), (-1,), (None,)], "s long")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/Los_Angeles", "Asia/Amman", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert [r[0] for r in df.select(epoch_to_date("s")).collect()] == [
+                dt.date(2024, 3, 3), dt.date(1970, 1, 1), dt.date(1969, 12, 31), None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
