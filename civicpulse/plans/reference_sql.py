@@ -97,6 +97,24 @@ SELECT month, governorate_name, n_events, total_fatalities, pct_of_month_events,
 FROM r
 """
 
+TOP_LOCATIONS = f"""
+WITH ev AS ({CLEAN_EVENTS_BASE}),
+g AS (
+  SELECT location, count(*) AS n_events, sum(fatalities) AS total_fatalities,
+         string_agg(DISTINCT governorate_name, ', ' ORDER BY governorate_name) AS governorates,
+         string_agg(DISTINCT event_type, ', ' ORDER BY event_type) AS event_types
+  FROM ev WHERE location IS NOT NULL GROUP BY location
+)
+SELECT CAST(row_number() OVER (ORDER BY n_events DESC, location) AS INTEGER) AS rank, location, n_events,
+       total_fatalities, coalesce(governorates, '') AS governorates, coalesce(event_types, '') AS event_types
+FROM g ORDER BY n_events DESC, location LIMIT 20
+"""
+
+FATALITY_OUTLIERS = f"""
+WITH ev AS ({CLEAN_EVENTS_BASE})
+SELECT event_id_cnty, event_date, event_type, governorate_name, fatalities FROM ev WHERE fatalities > 1000
+"""
+
 QUERIES = {
     "governorate_share": GOVERNORATE_SHARE,
     "monthly_event_counts": MONTHLY_EVENT_COUNTS,
@@ -105,4 +123,6 @@ QUERIES = {
     "event_cause_labels": EVENT_CAUSE_LABELS,
     "indicator_describe": INDICATOR_DESCRIBE,
     "governorate_hotspots_monthly": GOVERNORATE_HOTSPOTS_MONTHLY,
+    "top_locations": TOP_LOCATIONS,
+    "fatality_outliers": FATALITY_OUTLIERS,
 }
