@@ -115,6 +115,22 @@ WITH ev AS ({CLEAN_EVENTS_BASE})
 SELECT event_id_cnty, event_date, event_type, governorate_name, fatalities FROM ev WHERE fatalities > 1000
 """
 
+DAILY_EVENT_SUMMARY = f"""
+WITH ev AS ({CLEAN_EVENTS_BASE}),
+days AS (
+  SELECT CAST(d AS DATE) AS event_date
+  FROM (SELECT min(event_date) AS lo, max(event_date) AS hi FROM ev) b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS t(d)
+), daily AS (
+  SELECT event_date, count(*) AS n_events, sum(fatalities) AS total_fatalities,
+         list_sort(list_distinct(list(event_type) FILTER (WHERE event_type IS NOT NULL))) AS event_types,
+         list_sort(list_distinct(list(governorate_name) FILTER (WHERE governorate_name IS NOT NULL))) AS governorates
+  FROM ev GROUP BY event_date
+)
+SELECT days.event_date, coalesce(n_events, 0) AS n_events, coalesce(total_fatalities, 0) AS total_fatalities,
+       coalesce(event_types, []) AS event_types, coalesce(governorates, []) AS governorates
+FROM days LEFT JOIN daily USING (event_date)
+"""
+
 QUERIES = {
     "governorate_share": GOVERNORATE_SHARE,
     "monthly_event_counts": MONTHLY_EVENT_COUNTS,
@@ -125,4 +141,5 @@ QUERIES = {
     "governorate_hotspots_monthly": GOVERNORATE_HOTSPOTS_MONTHLY,
     "top_locations": TOP_LOCATIONS,
     "fatality_outliers": FATALITY_OUTLIERS,
+    "daily_event_summary": DAILY_EVENT_SUMMARY,
 }
