@@ -131,6 +131,20 @@ SELECT days.event_date, coalesce(n_events, 0) AS n_events, coalesce(total_fatali
 FROM days LEFT JOIN daily USING (event_date)
 """
 
+DATE_DIMENSION = f"""
+WITH ev AS ({CLEAN_EVENTS_BASE}),
+days AS (
+  SELECT CAST(d AS DATE) AS date
+  FROM (SELECT min(event_date) AS lo, max(event_date) AS hi FROM ev) b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS t(d)
+)
+SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(quarter(date) AS INTEGER) AS quarter,
+       CAST(month(date) AS INTEGER) AS month, CAST(dayofweek(date) + 1 AS INTEGER) AS day_of_week,
+       CAST(date - CAST(dayofweek(date) AS INTEGER) AS DATE) AS week_start_date,
+       CAST(date_trunc('month', date) AS DATE) AS month_start, CAST(weekofyear(date) AS INTEGER) AS iso_week,
+       dayofweek(date) IN (5, 6) AS is_weekend
+FROM days
+"""
+
 QUERIES = {
     "governorate_share": GOVERNORATE_SHARE,
     "monthly_event_counts": MONTHLY_EVENT_COUNTS,
@@ -142,4 +156,5 @@ QUERIES = {
     "top_locations": TOP_LOCATIONS,
     "fatality_outliers": FATALITY_OUTLIERS,
     "daily_event_summary": DAILY_EVENT_SUMMARY,
+    "date_dimension": DATE_DIMENSION,
 }
