@@ -145,6 +145,16 @@ SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(quarter(date) AS INTEGER)
 FROM days
 """
 
+EVENT_FLAGS_SUMMARY = f"""
+WITH ev AS ({CLEAN_EVENTS_BASE})
+SELECT CAST(year(event_date) AS INTEGER) AS year, count(*) AS total_events,
+       count(*) FILTER (WHERE event_type IN ('Riots', 'Violence against civilians', 'Battles', 'Explosions/Remote violence'))
+         AS violent_events,
+       count(*) FILTER (WHERE event_type = 'Protests' AND fatalities = 0) AS peaceful_protests,
+       count(*) FILTER (WHERE fatalities > 0) AS fatal_events, sum(fatalities) AS total_fatalities
+FROM ev GROUP BY 1
+"""
+
 QUERIES = {
     "governorate_share": GOVERNORATE_SHARE,
     "monthly_event_counts": MONTHLY_EVENT_COUNTS,
@@ -157,4 +167,5 @@ QUERIES = {
     "fatality_outliers": FATALITY_OUTLIERS,
     "daily_event_summary": DAILY_EVENT_SUMMARY,
     "date_dimension": DATE_DIMENSION,
+    "event_flags_summary": EVENT_FLAGS_SUMMARY,
 }
