@@ -155,6 +155,20 @@ SELECT CAST(year(event_date) AS INTEGER) AS year, count(*) AS total_events,
 FROM ev GROUP BY 1
 """
 
+GOVERNORATE_EVENT_CLUSTERS = f"""
+WITH ev AS ({CLEAN_EVENTS_BASE}),
+daily AS (
+  SELECT governorate_name, event_date, count(*) AS day_events FROM ev
+  WHERE governorate_name IS NOT NULL GROUP BY 1, 2
+), w AS (
+  SELECT governorate_name, event_date, day_events,
+         sum(day_events) OVER (PARTITION BY governorate_name ORDER BY event_date
+                               RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS window_events
+  FROM daily
+)
+SELECT governorate_name, event_date, CAST(window_events AS BIGINT), day_events FROM w WHERE window_events >= 3
+"""
+
 QUERIES = {
     "governorate_share": GOVERNORATE_SHARE,
     "monthly_event_counts": MONTHLY_EVENT_COUNTS,
@@ -168,4 +182,5 @@ QUERIES = {
     "daily_event_summary": DAILY_EVENT_SUMMARY,
     "date_dimension": DATE_DIMENSION,
     "event_flags_summary": EVENT_FLAGS_SUMMARY,
+    "governorate_event_clusters": GOVERNORATE_EVENT_CLUSTERS,
 }
