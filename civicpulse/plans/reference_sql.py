@@ -169,6 +169,18 @@ daily AS (
 SELECT governorate_name, event_date, CAST(window_events AS BIGINT), day_events FROM w WHERE window_events >= 3
 """
 
+FATALITY_BUCKETS = f"""
+WITH ev AS ({CLEAN_EVENTS_BASE}),
+b AS (
+  SELECT CASE WHEN fatalities = 0 THEN '0' WHEN fatalities = 1 THEN '1' WHEN fatalities BETWEEN 2 AND 5 THEN '2-5'
+              WHEN fatalities BETWEEN 6 AND 10 THEN '6-10' WHEN fatalities >= 11 THEN '11+' END AS bucket
+  FROM ev
+)
+SELECT bucket, count(*) AS n_events,
+       100.0 * count(*) / (SELECT count(*) FROM b WHERE bucket IS NOT NULL) AS pct_of_events
+FROM b WHERE bucket IS NOT NULL GROUP BY bucket
+"""
+
 QUERIES = {
     "governorate_share": GOVERNORATE_SHARE,
     "monthly_event_counts": MONTHLY_EVENT_COUNTS,
@@ -183,4 +195,5 @@ QUERIES = {
     "date_dimension": DATE_DIMENSION,
     "event_flags_summary": EVENT_FLAGS_SUMMARY,
     "governorate_event_clusters": GOVERNORATE_EVENT_CLUSTERS,
+    "fatality_buckets": FATALITY_BUCKETS,
 }
