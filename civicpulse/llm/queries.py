@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpulse.llm import decontamination, language_id, token_counts, token_files
+from civicpulse.llm import decontamination, jaccard_join, language_id, main_text, personal_data, piece_lattice, quality_rules, token_counts, token_files
 from civicpulse.llm.common import read
 from civicpulse.sources import store
 
@@ -24,12 +24,27 @@ def tokenizer_file(name: str) -> bytes:
     return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
+def personal_data_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what plain rules find, and all spans."""
+    found = personal_data.find_personal_data(read(spark, base_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.withColumn("plain", F.filter("spans", lambda s: s["base"])).select("doc_id", *counts, F.sha2(listed("plain"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
 def token_counts_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is over the length limit."""
     counts = token_counts.count_tokens(read(spark, base_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def piece_ids_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding them gives the text back."""
+    pieces = piece_lattice.read_pieces(tokenizer_file("piece_bpe_32k.model"))
+    decoded = piece_lattice.decode(piece_lattice.encode(read(spark, base_dir, "documents"), pieces), pieces)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", (F.xxhash64("decoded") == F.col("text_hash")).alias("restored"))
+
+
 def token_files_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the corpus as token-id files; from these, each document's place, length and checksum."""
     path = f"{store.fresh_root(spark, 'token-files')}/ids.orc"
@@ -56,3 +71,19 @@ def language_query(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read(spark, base_dir, "documents")
     model = language_id.train(docs.where(~held_out()))
     return language_id.predict(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def main_text_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    return main_text.extract_main_text(read(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it is kept, by plain rules and a learned quality score."""
+    docs = read(spark, base_dir, "documents")
+    return quality_rules.apply_rules(docs, quality_rules.train(docs, read(spark, base_dir, "labels")))
+
+
+def near_duplicates_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return jaccard_join.near_duplicates(read(spark, base_dir, "documents"))
