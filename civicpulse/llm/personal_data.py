@@ -29,10 +29,12 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Further forms: addresses written out, numbers in groups beside other digits, phone numbers without a plus.
-LOOSE = (
+#: Further forms: addresses written out; numbers in groups beside other digits, phone numbers without a plus.
+WRITTEN = (
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]{1,63}(?:\x20?[\[(]dot[\])]\x20?[A-Za-z0-9-]{1,63}|\.[A-Za-z0-9-]{1,63}){1,4}"
-    r"|(?<![0-9-])[0-9]{4}([\x20-])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9-])"
+)
+LOOSE = (
+    r"(?<![0-9-])[0-9]{4}([\x20-])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9-])"
     r"|(?<![0-9+])(?:\+[0-9]{1,3}[\x20.-]?)?\([0-9]{3}\)[\x20.-]?[0-9]{3}[\x20.-][0-9]{4}(?![0-9])"
     r"|(?<![0-9+.-])[0-9]{3}([-.])[0-9]{3}\2[0-9]{4}(?![0-9])"
 )
@@ -129,11 +131,14 @@ def find_candidates(docs: DataFrame, text: str = "text", keep: tuple[str, ...] =
     A span has its kind, start, end, whether plain rules accept it (``base``), votes and features.
     """
     scan = docs.select(F.struct(*keep).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    patterns = PATTERNS | {"loose": LOOSE}
-    matches = [F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(f"{k}_found") for k, p in patterns.items()]
+    patterns = PATTERNS | {"written": WRITTEN, "loose": LOOSE}
+    # Cheap tests spare most texts most of the patterns.
+    has = lambda *parts: F.greatest(*(F.contains("text", F.lit(p)) for p in (*parts, parts[0])))
+    needs = {"email": has("@"), "phone": has("+"), "written": has("at)", "at]")}
+    matches = [F.when(needs.get(k, F.col("digits")), F.regexp_extract_all("text", F.lit(p), F.lit(0))).alias(f"{k}_found") for k, p in patterns.items()]
     rest = [F.when(F.size(f"{k}_found") > 0, F.split("text", p, -1)).alias(f"{k}_between") for k, p in patterns.items()]
     found = (
-        scan.select("row", "text", *matches).select("row", *(f"{k}_found" for k in patterns), *rest)
+        scan.withColumn("digits", F.regexp_like("text", F.lit("[0-9]"))).select("row", "text", *matches).select("row", *(f"{k}_found" for k in patterns), *rest)
         .select("row", *(_placed(f"{k}_found", f"{k}_between").alias(k) for k in patterns))
     )
 
@@ -145,7 +150,7 @@ def find_candidates(docs: DataFrame, text: str = "text", keep: tuple[str, ...] =
         return F.transform(kind, lambda m: row(F.lit(kind), m, _valid(kind, m["x"]), _valid(kind, m["x"])))
 
     passes = lambda m: F.when(_kind(m["x"]) == "card", _luhn(_digits(m["x"]))).otherwise(True)
-    loose = F.transform("loose", lambda m: row(_kind(m["x"]), m, F.lit(False), passes(m)))
+    loose = F.transform(F.concat("written", "loose"), lambda m: row(_kind(m["x"]), m, F.lit(False), passes(m)))
     return stored(found.select("row", F.concat(*map(plain, KINDS), loose).alias("spans")), "candidates")
 
 
