@@ -45,8 +45,8 @@ def encode_texts(tokenizer: str, rows: list[str]) -> Iterator[bytes]:
     for start in range(0, len(split), 500):
         part = split[start : start + 500]
         if len(cache) > CACHED_WORDS:
-            cache.clear()
-            cache[""] = b""
+            for w in list(cache)[CACHED_WORDS // 2 :]:  # common words came first
+                del cache[w]
         new = list({w for words in part for w in words if w not in cache})
         for at in range(0, len(new), 20_000):
             some = new[at : at + 20_000]
