@@ -52,15 +52,16 @@ def _signature(tokens: np.ndarray) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame, text: str, key: str, size: int) -> DataFrame:
-    """Store a row with ``key``, ``set`` and ``n`` for each document, and the counts of all shingles by cell."""
-    schema = T.StructType([T.StructField("key", docs.schema[key].dataType), T.StructField("set", T.LongType()), T.StructField("n", T.IntegerType()), T.StructField("cells", T.IntegerType()), T.StructField("counts", T.BinaryType())])
+    """Store ``key``, ``set``, ``n`` and ``signature`` of each document, and in further rows the counts of all shingles by cell."""
+    schema = T.StructType([T.StructField("key", docs.schema[key].dataType), T.StructField("set", T.LongType()), T.StructField("n", T.IntegerType()), T.StructField("signature", T.BinaryType()), T.StructField("cells", T.IntegerType()), T.StructField("counts", T.BinaryType())])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            ids, sizes, held, total = [], [], [], 0
+            ids, sizes, signatures, held, total = [], [], [], [], 0
             for x in shingle_sets(batch.column(1), size):
                 ids.append(_set_id(x))
+                signatures.append(_signature(x).tobytes())
                 sizes.append(len(x))
                 held.append((x >> np.uint64(44)).astype(np.int32))
                 total += len(x)
@@ -70,10 +71,10 @@ def describe_sets(docs: DataFrame, text: str, key: str, size: int) -> DataFrame:
             if held:
                 counts += np.bincount(np.concatenate(held), minlength=COUNTERS)
             n = len(ids)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=schema.names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), pa.array(signatures, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=schema.names)
         if counts.any():
             parts = [x.astype("<i4").tobytes() for x in np.split(counts, COUNTER_ROWS)]
-            empty = [pa.nulls(COUNTER_ROWS, t) for t in (pa.null(), pa.int64(), pa.int32())]
+            empty = [pa.nulls(COUNTER_ROWS, t) for t in (pa.null(), pa.int64(), pa.int32(), pa.binary())]
             empty[0] = empty[0].cast(batch.column(0).type)
             yield pa.RecordBatch.from_arrays([*empty, pa.array(range(COUNTER_ROWS), pa.int32()), pa.array(parts, pa.binary())], names=schema.names)
 
@@ -156,7 +157,7 @@ def candidate_groups(docs: DataFrame, levels: np.ndarray, buckets: int, text: st
 
 
 def shingles_of(docs: DataFrame, wanted: DataFrame, text: str, size: int) -> DataFrame:
-    """Store ``set``, ``n``, ``signature`` and ``tokens`` of the wanted sets (and of a few others).
+    """Store ``set`` and ``tokens`` of the wanted sets (and of a few others).
 
     The wanted ids go to the tasks as a bitmap of ``COUNTERS`` cells, whatever their number.
     """
@@ -166,26 +167,22 @@ def shingles_of(docs: DataFrame, wanted: DataFrame, text: str, size: int) -> Dat
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked, seen = np.unpackbits(shared.value), set()
-
-        def block(rows: list[tuple]) -> pa.RecordBatch:
-            ids, sizes, signatures, tokens = zip(*rows, strict=True)
-            return pa.record_batch([pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), pa.array(signatures, pa.binary()), pa.array(tokens, pa.binary())], names=["set", "n", "signature", "tokens"])
-
-        rows, total = [], 0
+        ids, tokens, total = [], [], 0
+        block = lambda: pa.record_batch([pa.array(ids, pa.int64()), pa.array(tokens, pa.binary())], names=["set", "tokens"])
         for batch in batches:
             for x in shingle_sets(batch.column(0), size):
                 me = _set_id(x)
                 if marked[me % COUNTERS] and me not in seen and len(x):
                     seen.add(me)
-                    rows.append((me, len(x), _signature(x).tobytes(), x.tobytes()))
+                    ids.append(me)
+                    tokens.append(x.tobytes())
                     total += len(x)
                     if total > FLUSH_TOKENS:
-                        yield block(rows)
-                        rows, total = [], 0
-        if rows:
-            yield block(rows)
+                        yield block()
+                        ids, tokens, total = [], [], 0
+        yield block()
 
-    return stored(docs.select(F.col(text).alias("text")).mapInArrow(collect, "set bigint, n int, signature binary, tokens binary").dropDuplicates(["set"]), "shingles")
+    return stored(docs.select(F.col(text).alias("text")).mapInArrow(collect, "set bigint, tokens binary").dropDuplicates(["set"]), "shingles")
 
 
 def _bits(signatures: np.ndarray) -> np.ndarray:
@@ -254,8 +251,26 @@ def tree_pairs(groups: DataFrame, percent: int) -> DataFrame:
     return split.groupBy("grp", "i", "j").applyInArrow(search, "a bigint, b bigint").distinct()
 
 
-def verified(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """The pairs that are similar, by a comparison of their signatures and then of all their shingles."""
+def possible_pairs(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """Store the pairs (``a``, ``b``) whose sizes and signatures allow a link."""
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, m = (batch.column(i).to_numpy().astype(np.int64) for i in (2, 3))
+            s, t = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64).reshape(-1, SIGNATURE_WORDS) for i in (4, 5))
+            overlap = _bits(s & t) + np.minimum(n - _bits(s), m - _bits(t))
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(overlap * (100 + percent) >= percent * (n + m)))
+
+    side = lambda of: signatures.select(F.col("set").alias(of), F.col("n").alias(f"n_{of}"), F.col("signature").alias(f"signature_{of}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "n_a", "n_b", "signature_a", "signature_b")
+    return stored(both.mapInArrow(possible, "a bigint, b bigint"), "pairs")
+
+
+def similar(pairs: DataFrame, docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
+    """Store the pairs that are similar, by a comparison of all their shingles."""
+    if pairs.isEmpty():
+        return pairs
+    shingles = shingles_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("set")), text, size)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -266,16 +281,8 @@ def verified(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
                 keep.append(both * (100 + percent) >= percent * (len(x) + len(y)))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n, m = (batch.column(i).to_numpy().astype(np.int64) for i in (2, 3))
-            s, t = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64).reshape(-1, SIGNATURE_WORDS) for i in (4, 5))
-            overlap = _bits(s & t) + np.minimum(n - _bits(s), m - _bits(t))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(overlap * (100 + percent) >= percent * (n + m)))
-
-    side = lambda of, *columns: shingles.select(F.col("set").alias(of), *(F.col(c).alias(f"{c}_{of}") for c in columns))
-    likely = pairs.join(side("a", "n", "signature"), "a").join(side("b", "n", "signature"), "b").select("a", "b", "n_a", "n_b", "signature_a", "signature_b").mapInArrow(possible, "a bigint, b bigint")
-    return likely.join(side("a", "tokens"), "a").join(side("b", "tokens"), "b").select("a", "b", "tokens_a", "tokens_b").mapInArrow(compare, "a bigint, b bigint")
+    side = lambda of: shingles.select(F.col("set").alias(of), F.col("tokens").alias(f"tokens_{of}"))
+    return stored(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "tokens_a", "tokens_b").mapInArrow(compare, "a bigint, b bigint"), "links")
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -291,20 +298,20 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
     total = rows.agg(F.sum("n")).first()[0] or 0
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total * (100 - percent) // 100 // BUCKET_TOKENS)
     groups = candidate_groups(docs, commonness(described), buckets, text, size, percent)
-    shingles = shingles_of(docs, groups, text, size)
+    signatures = stored(rows.where("n > 0").select("set", "n", "signature").dropDuplicates(["set"]), "signatures")
 
     # The most typical set of a group is the one with the largest share of its shingles in groups.
     typical = groups.groupBy("set").agg((F.count("*") / F.first("n")).alias("share"))
     centres = groups.join(typical, "set").groupBy("grp").agg(F.max(F.struct("share", "set"))["set"].alias("centre"))
     stars = groups.join(centres, "grp").where("set != centre").select(F.least("set", "centre").alias("a"), F.greatest("set", "centre").alias("b")).distinct()
-    links = stored(verified(stars, shingles, percent), "links")
+    links = similar(possible_pairs(stars, signatures, percent), docs, text, size, percent)
     joined = components(links)
 
     known = groups.join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     mixed = known.groupBy("grp").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("sets")).where("low != high and sets > 2").select("grp")
-    open_groups = known.join(mixed, "grp").join(shingles.select("set", "signature"), "set")
-    more = verified(tree_pairs(open_groups, percent).join(stars, ["a", "b"], "left_anti"), shingles, percent)
-    joined = components(links.unionByName(stored(more, "links")))
+    open_groups = known.join(mixed, "grp").join(signatures.select("set", "signature"), "set")
+    more = stored(tree_pairs(open_groups, percent).join(stars, ["a", "b"], "left_anti"), "pairs")
+    joined = components(links.unionByName(similar(more, docs, text, size, percent)))
 
     # Copies share their set's component; a set without words is a component for each document.
     in_component = rows.join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
