@@ -31,6 +31,7 @@ from civicpulse.llm.token_counts import pre_token_pattern
 COMMON_PRE_TOKENS = 1 << 18
 COMMON_LENGTH = 64
 FLUSH_AT = 400_000
+NO_PIECE = (1 << 17) - 1
 
 
 @dataclass
@@ -60,7 +61,8 @@ def read_pieces(model: bytes) -> Pieces:
     text = [sp.id_to_piece(i).replace("▁", " ") for i in ids]
     if any("\n" in p for p in text):
         raise ValueError("the vocabulary has pieces with a line feed")
-    return Pieces(text, ids, [round(-sp.get_score(i)) for i in ids], byte_ids, pre_token_pattern(text))
+    place = {s: i for i, s in enumerate(sorted({sp.get_score(i) for i in ids}, reverse=True))}
+    return Pieces(text, ids, [place[sp.get_score(i)] for i in ids], byte_ids, pre_token_pattern(text))
 
 
 def pre_tokens(docs: DataFrame, pattern: str, text: str = "text") -> DataFrame:
@@ -81,32 +83,45 @@ def pre_tokens(docs: DataFrame, pattern: str, text: str = "text") -> DataFrame:
 
 
 def encode_pre_tokens(tokens: DataFrame, pieces: Pieces) -> DataFrame:
-    """Add ``ids``, the model's ids for each distinct ``token``."""
+    """Add ``ids``, the model's ids for each distinct ``token``.
+
+    An edge is one number, so that the many edges take little room: from the highest bits on its
+    place in the order of merges (0 for a single character), start, length and piece id.
+    """
     spark = tokens.sparkSession
+    if max(*pieces.ids, *pieces.order) >= NO_PIECE - 1:
+        raise ValueError("the vocabulary is too large for the packed edges")
     vocabulary = spark.createDataFrame(list(zip(pieces.text, pieces.ids, pieces.order, strict=True)), "piece string, id int, merge int")
     longest = max(map(len, pieces.text))
-    words = tokens.withColumn("hash", F.xxhash64("token")).repartition("hash")
-    starts = words.select("hash", "token", "uses", F.explode(F.sequence(F.lit(0), F.length("token") - 1)).alias("start"))
+    words = stored(tokens.withColumn("hash", F.xxhash64("token")), "pre-tokens").repartition("hash")
+    starts = words.select("hash", "token", F.explode(F.sequence(F.lit(0), F.length("token") - 1)).alias("start"))
     parts = starts.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("token") - F.col("start")))).alias("size"))
-    edges = parts.withColumn("piece", F.expr("substring(token, start + 1, size)")).join(F.broadcast(vocabulary), "piece", "left").where("id is not null or size = 1")
+    edges = parts.select("hash", "start", "size", F.expr("substring(token, start + 1, size)").alias("piece")).join(F.broadcast(vocabulary), "piece", "left").where("id is not null or size = 1")
+    packed = F.expr(f"shiftleft(if(size > 1, merge + 1L, 0L), 46) + shiftleft(cast(start as bigint), 22) + shiftleft(cast(size as bigint), 17) + coalesce(id, {NO_PIECE})")
+    lattice = edges.select("hash", packed.alias("edge")).groupBy("hash").agg(F.array_sort(F.collect_list("edge")).alias("edges")).join(words, "hash")
 
-    # A character that is no piece is written as its bytes.
-    codes = F.array(*map(F.lit, pieces.byte_ids))
-    byte = lambda i: F.conv(F.substring(F.hex("piece"), 2 * i + 1, F.lit(2)), 16, 10).cast("int")
-    ids = F.when(F.col("id").isNotNull(), F.array("id")).otherwise(F.transform(F.sequence(F.lit(0), F.octet_length("piece") - 1), lambda i: F.get(codes, byte(i))))
-    edge = F.struct(F.when(F.col("size") > 1, F.col("merge")).otherwise(-1).alias("merge"), "start", (F.col("start") + F.col("size")).alias("end"), ids.alias("ids"))
-    lattice = edges.groupBy("hash", "token").agg(F.first("uses").alias("uses"), F.array_sort(F.collect_list(edge)).alias("edges"))
+    start = lambda e: F.shiftright(e, 22).bitwiseAND(F.lit((1 << 24) - 1)).cast("int")
+    end = lambda e: start(e) + F.shiftright(e, 17).bitwiseAND(F.lit(31)).cast("int")
 
     def apply(cuts: Column, e: Column) -> Column:
-        at = F.array_position(cuts, e["start"]).cast("int")
-        joins = (e["merge"] >= 0) & (at > 0) & (F.get(cuts, at + 1) == e["end"])
+        at = F.array_position(cuts, start(e)).cast("int")
+        joins = (e >= 1 << 46) & (at > 0) & (F.get(cuts, at + 1) == end(e))
         return F.when(F.coalesce(joins, F.lit(False)), F.array_remove(cuts, F.get(cuts, at))).otherwise(cuts)
 
     cut = lattice.withColumn("cuts", F.aggregate("edges", F.sequence(F.lit(0), F.length("token")), apply))
-    at = lambda e: F.array_position("cuts", e["start"]).cast("int")
-    path = F.filter("edges", lambda e: (at(e) > 0) & F.coalesce(F.get("cuts", at(e)) == e["end"], F.lit(False)))
-    in_order = F.array_sort(F.transform(path, lambda e: F.struct(e["start"].alias("start"), e["ids"].alias("ids"))))
-    return cut.select("token", "uses", F.flatten(F.transform(in_order, lambda e: e["ids"])).alias("ids"))
+    at = lambda e: F.array_position("cuts", start(e)).cast("int")
+    path = F.filter("edges", lambda e: (at(e) > 0) & F.coalesce(F.get("cuts", at(e)) == end(e), F.lit(False)))
+    in_order = F.array_sort(F.transform(path, lambda e: F.struct(start(e).alias("start"), e.bitwiseAND(F.lit(NO_PIECE)).cast("int").alias("id"))))
+
+    # A character that is no piece is written as its bytes.
+    codes = F.array(*map(F.lit, pieces.byte_ids))
+
+    def ids(e: Column) -> Column:
+        raw = F.hex(F.substring(F.col("token"), e["start"] + 1, F.lit(1)))
+        byte = lambda i: F.get(codes, F.conv(F.substring(raw, 2 * i + 1, F.lit(2)), 16, 10).cast("int"))
+        return F.when(e["id"] != NO_PIECE, F.array(e["id"])).otherwise(F.transform(F.sequence(F.lit(0), (F.length(raw) / 2).cast("int") - 1), byte))
+
+    return cut.withColumn("path", in_order).select("token", "uses", F.flatten(F.transform("path", ids)).alias("ids"))
 
 
 def encode(docs: DataFrame, pieces: Pieces, text: str = "text", key: str = "doc_id") -> DataFrame:
