@@ -2,8 +2,9 @@
 
 The forecast is the last known inflation rate (persistence) plus a learned correction: a
 ridge regression (Spark ML) of next month's change on lagged event, search and economic
-features.  The ridge penalty shrinks the correction towards zero, so with weak features the
-model falls back to persistence instead of fitting noise.
+features.  Rates are published by quarter, so only the last month of a quarter is corrected, and
+only these months are learned from.  How much of the correction is applied, from none to all, is
+chosen on the latest training months, which the regression for this choice hasn't seen.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ FEATURES = ["total_labor_events", "total_economic_events", "total_distress_event
             "target_unemployment_rate", "target_gdp_growth"]
 
 
+STRENGTHS = (0.0, 0.25, 0.5, 1.0)
+
+
 def forecast_frame(combined: DataFrame) -> DataFrame:
     """Per month: persistence base (last known inflation), change features and next month's target."""
     w = Window.orderBy("event_month")
@@ -53,13 +57,17 @@ def forecast_inflation(combined: DataFrame, cut_month: str | None = None, reg: f
         cut = F.date_from_unix_date(F.lit(cut_month))
     else:
         cut = F.lit(cut_month).cast("date")
-    fcols = [c for c in frame.columns if c.startswith("f_")]
-    asm = VectorAssembler(inputCols=fcols, outputCol="features")
-    train = asm.transform(labelled.where(F.col("event_month") < cut)).withColumn(
-        "label", F.col("next_inflation") - F.col("base"))
-    model = LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
-                             standardization=True, maxIter=50).fit(train)
-    scored = model.transform(asm.transform(frame)).withColumn("predicted_inflation", F.col("base") + F.col("prediction"))
+    features = VectorAssembler(inputCols=[c for c in frame.columns if c.startswith("f_") and c != "f_quarter_end"], outputCol="features")
+    train = labelled.where((F.col("event_month") < cut) & (F.col("f_quarter_end") == 1)).withColumn("label", F.col("next_inflation") - F.col("base"))
+    regression = LinearRegression(regParam=reg, elasticNetParam=0.0, standardization=True, maxIter=50)
+    fit = lambda rows: regression.fit(features.transform(rows))
+
+    inner = F.date_from_unix_date(F.lit(train.agg(F.percentile_approx(F.unix_date("event_month"), 0.6)).first()[0]))
+    latest = fit(train.where(F.col("event_month") < inner)).transform(features.transform(train.where(F.col("event_month") >= inner)))
+    errors = latest.agg(*(F.avg(F.abs(F.col("label") - s * F.col("prediction"))) for s in STRENGTHS)).first()
+    strength = min(zip(errors, STRENGTHS, strict=True))[1]
+    correction = F.when(F.col("f_quarter_end") == 1, strength * F.col("prediction")).otherwise(0.0)
+    scored = fit(train).transform(features.transform(frame)).withColumn("predicted_inflation", F.col("base") + correction)
     if report_dir is not None:
         held = scored.where((F.col("event_month") >= cut) & F.col("next_inflation").isNotNull())
         rep = held.agg(

@@ -372,12 +372,6 @@ def ingest_quality_report_job(spark: SparkSession, base_dir: str, as_of: str | N
     return ingest_quality_report(Tables(spark, base_dir).conflict_events, as_of or _today())
 
 
-def check_schema_drift_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Compare the delivered batch with the stored event table (first load: nothing stored, no rows)."""
-    raw = Tables(spark, base_dir).conflict_events
-    return check_schema_drift(spark, raw.schema, None)
-
-
 def late_arrivals_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return late_arrivals_report(Tables(spark, base_dir).conflict_events)
 

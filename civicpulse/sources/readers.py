@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicpulse.functions.json import parse_json
+
 # One record of the annual indicator API (second element of each landed page).
 INDICATOR_RECORD = (
     "array<struct<date:string,countryiso3code:string,country:struct<id:string,value:string>,"
@@ -27,7 +29,7 @@ def landed_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _as_variant(body: Column) -> Column:
-    return F.try_parse_json(body)
+    return parse_json(body)
 
 
 def read_records_json(spark: SparkSession, path: str, record_schema: T.StructType,

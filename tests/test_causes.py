@@ -79,3 +79,14 @@ def test_cause_flag_trends_against_counting(spark, data_dir):
         assert [g.n_events, g.total_fatalities] == exp.get((g.period_start, g.cause), [0, 0])
         assert g.period_events == totals[g.period_start]
     assert sum(g.n_events for g in got if g.cause == "no_keyword_cause") == sum(r.n_causes == 0 for r in rows)
+
+
+def test_keyword_flags_agree_with_hand_labels(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/sf0.1")
+    flags = causes.cause_keyword_flags(clean.clean_events(t.conflict_events)).join(clean.event_cause_labels(t.event_labels), "event_id_cnty")
+    names = {"tribal_violence": "tribal_clan_violence", "violence_other": "violence_assault"}
+    for label in set(causes.PRIMARY_CAUSES) - {"environmental", "other"}:
+        flag = f"cause_{names.get(label, label)}"
+        hit = flags.where(f"primary_cause = '{label}'").selectExpr(f"avg(int({flag}))").first()[0]
+        right = flags.where(flag).selectExpr(f"avg(int(primary_cause = '{label}'))").first()[0]
+        assert hit > 0.75 and right > 0.8, (label, hit, right)
