@@ -37,6 +37,7 @@ FANOUT = 16
 GROUP_LIMIT = 4096
 BUCKET_TOKENS = 1 << 21
 FLUSH_TOKENS = 1 << 20
+FIRST = np.uint64(3 << 60)  # three sixteenths of all hashes lie below
 ENTRY = np.dtype([("token", "<u8"), ("set", "<i8"), ("n", "<i4")])
 
 
@@ -157,7 +158,7 @@ def candidate_groups(docs: DataFrame, levels: np.ndarray, buckets: int, text: st
 
 
 def shingles_of(docs: DataFrame, wanted: DataFrame, text: str, size: int) -> DataFrame:
-    """Store ``set`` and ``tokens`` of the wanted sets (and of a few others).
+    """Store ``set``, ``n``, ``first`` (hashes below ``FIRST``) and ``tokens`` (all hashes) of the wanted sets and of a few others.
 
     The wanted ids go to the tasks as a bitmap of ``COUNTERS`` cells, whatever their number.
     """
@@ -167,22 +168,24 @@ def shingles_of(docs: DataFrame, wanted: DataFrame, text: str, size: int) -> Dat
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked, seen = np.unpackbits(shared.value), set()
-        ids, tokens, total = [], [], 0
-        block = lambda: pa.record_batch([pa.array(ids, pa.int64()), pa.array(tokens, pa.binary())], names=["set", "tokens"])
+        ids, sizes, first, tokens, total = [], [], [], [], 0
+        block = lambda: pa.record_batch([pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), pa.array(first, pa.binary()), pa.array(tokens, pa.binary())], names=["set", "n", "first", "tokens"])
         for batch in batches:
             for x in shingle_sets(batch.column(0), size):
                 me = _set_id(x)
                 if marked[me % COUNTERS] and me not in seen and len(x):
                     seen.add(me)
                     ids.append(me)
+                    sizes.append(len(x))
+                    first.append(x[: np.searchsorted(x, FIRST)].tobytes())
                     tokens.append(x.tobytes())
                     total += len(x)
                     if total > FLUSH_TOKENS:
                         yield block()
-                        ids, tokens, total = [], [], 0
+                        ids, sizes, first, tokens, total = [], [], [], [], 0
         yield block()
 
-    return stored(docs.select(F.col(text).alias("text")).mapInArrow(collect, "set bigint, tokens binary").dropDuplicates(["set"]), "shingles")
+    return stored(docs.select(F.col(text).alias("text")).mapInArrow(collect, "set bigint, n int, first binary, tokens binary").dropDuplicates(["set"]), "shingles")
 
 
 def _bits(signatures: np.ndarray) -> np.ndarray:
@@ -267,7 +270,11 @@ def possible_pairs(pairs: DataFrame, signatures: DataFrame, percent: int) -> Dat
 
 
 def similar(pairs: DataFrame, docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
-    """Store the pairs that are similar, by a comparison of all their shingles."""
+    """Store the pairs that are similar, by a comparison of all their shingles.
+
+    The shingles with the lowest hashes are compared first: pairs that differ too much in these
+    can't be similar whatever the rest, so only likely pairs move whole sets.
+    """
     if pairs.isEmpty():
         return pairs
     shingles = shingles_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("set")), text, size)
@@ -275,14 +282,18 @@ def similar(pairs: DataFrame, docs: DataFrame, text: str, size: int, percent: in
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+            for n, m, x, y in zip(*(batch.column(i).to_pylist() for i in range(2, 6)), strict=True):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = len(x) + len(y) - len(np.union1d(x, y))
-                keep.append(both * (100 + percent) >= percent * (len(x) + len(y)))
+                most = len(x) + len(y) - len(np.union1d(x, y)) + min(n - len(x), m - len(y))
+                keep.append(most * (100 + percent) >= percent * (n + m))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    side = lambda of: shingles.select(F.col("set").alias(of), F.col("tokens").alias(f"tokens_{of}"))
-    return stored(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "tokens_a", "tokens_b").mapInArrow(compare, "a bigint, b bigint"), "links")
+    left = pairs
+    for part in ("first", "tokens"):
+        side = lambda of, part=part: shingles.select(F.col("set").alias(of), F.col("n").alias(f"n_{of}"), F.col(part).alias(f"part_{of}"))
+        both = left.join(side("a"), "a").join(side("b"), "b").select("a", "b", "n_a", "n_b", "part_a", "part_b")
+        left = stored(both.mapInArrow(compare, "a bigint, b bigint"), "links")
+    return left
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
