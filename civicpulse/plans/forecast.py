@@ -80,6 +80,6 @@ def forecast_inflation(combined: DataFrame, cut_month: str | None = None, reg: f
 
 
 def forecast_inflation_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    combined = combined_from_raw(Tables(spark, base_dir))
     root = store.fresh_root(spark, "forecast")
+    combined = store.write_and_read(combined_from_raw(Tables(spark, base_dir)), f"{root}/combined")
     return forecast_inflation(combined, report_dir=f"{root}/forecast_error")
