@@ -1,22 +1,24 @@
 """SentencePiece encoding and decoding with a relational lattice.
 
-Each distinct pre-token of the corpus is encoded once, in DataFrame operations: its substrings up to
-the length of the longest piece are exploded and joined to the table of pieces; the pieces found,
-the edges of its lattice, are grouped by pre-token and folded into one path with ``aggregate``.
+Pre-tokens are encoded in DataFrame operations: their substrings up to the length of the longest
+piece are exploded and joined to the table of pieces; the pieces found, the edges of a lattice, are
+grouped by pre-token and folded into one path with ``aggregate``.
 
 The path is the one that a byte-pair model takes: edges in the order of the merges, each applied if
 it joins two neighbouring parts.  A Viterbi fold over the same edges gives the best sum of scores
 instead, which is another path for many words.
 
-Documents are then encoded by looking up their pre-tokens: the most frequent ones, a fixed number,
-inside the tasks, the others by a join.
+The most frequent pre-tokens, a fixed number, are encoded once and looked up inside the tasks that
+read the texts.  The others are encoded for each document and joined to it.  Which pre-tokens count
+as frequent changes the work, never the ids.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,12 +27,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicpulse.llm.common import row_numbers, stored, texts
-from civicpulse.llm.token_counts import pre_token_pattern
+from civicpulse.llm.common import stored, texts
+from civicpulse.llm.token_counts import COARSE, pre_token_pattern
 
 COMMON_PRE_TOKENS = 1 << 18
 COMMON_LENGTH = 64
-FLUSH_AT = 400_000
+FLUSH_AT = 1 << 20
+TASK_PRE_TOKENS = 1 << 15
 NO_PIECE = (1 << 17) - 1
 
 
@@ -65,15 +68,31 @@ def read_pieces(model: bytes) -> Pieces:
     return Pieces(text, ids, [place[sp.get_score(i)] for i in ids], byte_ids, pre_token_pattern(text))
 
 
-def pre_tokens(docs: DataFrame, pattern: str, text: str = "text") -> DataFrame:
-    """``token`` and ``uses`` for each distinct pre-token of all whole texts."""
+def words(text: str) -> list[str]:
+    """What lies between the single spaces of a text; of several spaces all but one stay with the next part."""
+    text = text.replace("▁", " ")
+    if "  " in text or text[:1] == " " or text[-1:] == " ":
+        return [w[1:] for w in re.findall(COARSE, " " + text)]
+    return text.split(" ") if text else []
+
+
+def frequent_pre_tokens(docs: DataFrame, pattern: str, text: str = "text") -> DataFrame:
+    """``token`` and ``uses`` of the pre-tokens that occur more than once in a task; under an empty ``token`` the number of all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find, seen = re.compile(pattern).findall, Counter()
-        rows = lambda: pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], names=["token", "uses"])
+
+        def rows() -> pa.RecordBatch:
+            uses = Counter()
+            for w, n in seen.items():
+                for t in find(" " + w):
+                    uses[t] += n
+            often = {t: n for t, n in uses.items() if n > 1 and len(t) <= COMMON_LENGTH} | {"": len(uses)}
+            return pa.record_batch([pa.array(often.keys(), pa.string()), pa.array(often.values(), pa.int64())], names=["token", "uses"])
+
         for batch in batches:
             for x in texts(batch.column(0)):
-                seen.update(find(" " + x.replace("▁", " ")) if x else ())
+                seen.update(words(x))
                 if len(seen) > FLUSH_AT:
                     yield rows()
                     seen.clear()
@@ -82,23 +101,23 @@ def pre_tokens(docs: DataFrame, pattern: str, text: str = "text") -> DataFrame:
     return docs.select(F.col(text).alias("text")).mapInArrow(count, "token string, uses bigint").groupBy("token").agg(F.sum("uses").alias("uses"))
 
 
-def encode_pre_tokens(tokens: DataFrame, pieces: Pieces) -> DataFrame:
-    """Add ``ids``, the model's ids for each distinct ``token``.
+def encode_pre_tokens(tokens: DataFrame, pieces: Pieces, partitions: int) -> DataFrame:
+    """``row``, ``nth``, ``token`` and ``ids``, the model's ids, of each different (``row``, ``nth``) with its ``token``.
 
-    An edge is one number, so that the many edges take little room: from the highest bits on its
-    place in the order of merges (0 for a single character), start, length and piece id.
+    The result is partitioned by ``row``.  An edge is one number, so that the many edges take little
+    room: from the highest bits on its place in the order of merges (0 for a single character),
+    start, length and piece id.
     """
-    spark = tokens.sparkSession
     if max(*pieces.ids, *pieces.order) >= NO_PIECE - 1:
         raise ValueError("the vocabulary is too large for the packed edges")
-    vocabulary = spark.createDataFrame(list(zip(pieces.text, pieces.ids, pieces.order, strict=True)), "piece string, id int, merge int")
+    vocabulary = tokens.sparkSession.createDataFrame(list(zip(pieces.text, pieces.ids, pieces.order, strict=True)), "piece string, id int, merge int")
     longest = max(map(len, pieces.text))
-    words = stored(tokens.withColumn("hash", F.xxhash64("token")), "pre-tokens").repartition("hash")
-    starts = words.select("hash", "token", F.explode(F.sequence(F.lit(0), F.length("token") - 1)).alias("start"))
+    starts = tokens.repartition(partitions, "row").select("row", "nth", "token", F.explode(F.sequence(F.lit(0), F.length("token") - 1)).alias("start"))
     parts = starts.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("token") - F.col("start")))).alias("size"))
-    edges = parts.select("hash", "start", "size", F.expr("substring(token, start + 1, size)").alias("piece")).join(F.broadcast(vocabulary), "piece", "left").where("id is not null or size = 1")
+    edges = parts.withColumn("piece", F.expr("substring(token, start + 1, size)")).join(F.broadcast(vocabulary), "piece", "left").where("id is not null or size = 1")
     packed = F.expr(f"shiftleft(if(size > 1, merge + 1L, 0L), 46) + shiftleft(cast(start as bigint), 22) + shiftleft(cast(size as bigint), 17) + coalesce(id, {NO_PIECE})")
-    lattice = edges.select("hash", packed.alias("edge")).groupBy("hash").agg(F.array_sort(F.collect_list("edge")).alias("edges")).join(words, "hash")
+    once = F.when((F.col("start") == 0) & (F.col("size") == 1), F.col("token"))
+    lattice = edges.select("row", "nth", once.alias("token"), packed.alias("edge")).groupBy("row", "nth").agg(F.max("token").alias("token"), F.sort_array(F.collect_set("edge")).alias("edges"))
 
     start = lambda e: F.shiftright(e, 22).bitwiseAND(F.lit((1 << 24) - 1)).cast("int")
     end = lambda e: start(e) + F.shiftright(e, 17).bitwiseAND(F.lit(31)).cast("int")
@@ -109,19 +128,22 @@ def encode_pre_tokens(tokens: DataFrame, pieces: Pieces) -> DataFrame:
         return F.when(F.coalesce(joins, F.lit(False)), F.array_remove(cuts, F.get(cuts, at))).otherwise(cuts)
 
     cut = lattice.withColumn("cuts", F.aggregate("edges", F.sequence(F.lit(0), F.length("token")), apply))
-    at = lambda e: F.array_position("cuts", start(e)).cast("int")
-    path = F.filter("edges", lambda e: (at(e) > 0) & F.coalesce(F.get("cuts", at(e)) == end(e), F.lit(False)))
-    in_order = F.array_sort(F.transform(path, lambda e: F.struct(start(e).alias("start"), e.bitwiseAND(F.lit(NO_PIECE)).cast("int").alias("id"))))
+    between = F.size("cuts") - 1
+    spans = F.zip_with(F.slice("cuts", 1, between), F.slice("cuts", 2, between), lambda a, b: F.shiftleft(a.cast("bigint"), 5) + b - a)
+    on_path = lambda own: F.filter("edges", lambda e: F.array_contains(own, F.shiftright(e, 17).bitwiseAND(F.lit((1 << 29) - 1))))
+    path = F.get(F.transform(F.array(spans), on_path), F.lit(0))  # the spans are worked out once, not for each edge
+    in_order = F.sort_array(F.transform(path, lambda e: e.bitwiseAND(F.lit((1 << 46) - 1))))
 
     # A character that is no piece is written as its bytes.
     codes = F.array(*map(F.lit, pieces.byte_ids))
 
     def ids(e: Column) -> Column:
-        raw = F.hex(F.substring(F.col("token"), e["start"] + 1, F.lit(1)))
+        raw = F.hex(F.substring(F.col("token"), start(e) + 1, F.lit(1)))
         byte = lambda i: F.get(codes, F.conv(F.substring(raw, 2 * i + 1, F.lit(2)), 16, 10).cast("int"))
-        return F.when(e["id"] != NO_PIECE, F.array(e["id"])).otherwise(F.transform(F.sequence(F.lit(0), (F.length(raw) / 2).cast("int") - 1), byte))
+        own = e.bitwiseAND(F.lit(NO_PIECE)).cast("int")
+        return F.when(own != NO_PIECE, F.array(own)).otherwise(F.transform(F.sequence(F.lit(0), (F.length(raw) / 2).cast("int") - 1), byte))
 
-    return cut.withColumn("path", in_order).select("token", "uses", F.flatten(F.transform("path", ids)).alias("ids"))
+    return cut.select("row", "nth", "token", F.flatten(F.transform(in_order, ids)).alias("ids"))
 
 
 def encode(docs: DataFrame, pieces: Pieces, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -130,51 +152,81 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", key: str = "doc_
     A null text counts as empty and has no ids.  Rows that repeat a key are each encoded.
     """
     spark, pattern = docs.sparkSession, pieces.pattern
-    table = stored(encode_pre_tokens(pre_tokens(docs, pattern, text), pieces), "pre-token-ids")
-    frequent = table.where(F.length("token") <= COMMON_LENGTH).orderBy(F.desc("uses"), "token").limit(COMMON_PRE_TOKENS).select("token", "ids").toArrow()
-    common = spark.sparkContext.broadcast((frequent["token"].to_pylist(), [np.array(x, "<i4").tobytes() for x in frequent["ids"].to_pylist()]))
-    schema = T.StructType([
-        T.StructField("row", T.LongType()), T.StructField("key", docs.schema[key].dataType), T.StructField("text_hash", T.LongType()), T.StructField("known", T.BinaryType()),
-        T.StructField("token", T.StringType()), T.StructField("places", T.ArrayType(T.StructType([T.StructField("nth", T.IntegerType()), T.StructField("at", T.IntegerType())]))),
-    ])
-    place = pa.struct([("nth", pa.int32()), ("at", pa.int32())])
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counted = stored(frequent_pre_tokens(docs, pattern, text), "frequent-pre-tokens")
+    total = counted.where("token = ''").agg(F.sum("uses")).first()[0] or 0
+    top = counted.where("token != ''").orderBy(F.desc("uses"), "token").limit(COMMON_PRE_TOKENS)
+    frequent = encode_pre_tokens(top.select(F.xxhash64("token").alias("row"), F.lit(0).alias("nth"), "token"), pieces, least).select("token", "ids").toArrow()
+    width = np.dtype("<u2" if max(*pieces.ids, *pieces.byte_ids) < 1 << 16 else "<u4")
+    common = spark.sparkContext.broadcast({t: np.array(x, width).tobytes() for t, x in zip(frequent["token"].to_pylist(), frequent["ids"].to_pylist(), strict=True)})
+
+    def splitter() -> Callable[[str], Iterator[bytes | str]]:
+        """A function that gives a text as the ids of its common pre-tokens and, between them, the other pre-tokens."""
+        find, known, seen = re.compile(pattern).findall, common.value, {}
+
+        def split(x: str) -> Iterator[bytes | str]:
+            if len(seen) > FLUSH_AT:
+                seen.clear()
+            for w in words(x):
+                if (parts := seen.get(w)) is None:
+                    parts = [known.get(t, t) for t in find(" " + w)]
+                    parts = seen[w] = b"".join(parts) if all(type(p) is bytes for p in parts) else parts
+                if type(parts) is bytes:
+                    yield parts
+                else:
+                    yield from parts
+
+        return split
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The different pre-tokens of each text that aren't common, numbered by first use."""
+        split = splitter()
+        for batch in batches:
+            row, nth, token = [], [], []
+            for i, x in enumerate(texts(batch.column(1))):
+                rest = dict.fromkeys(p for p in split(x) if type(p) is str)
+                row += [i] * len(rest)
+                nth += range(len(rest))
+                token += rest
+            yield pa.record_batch([batch.column(0).take(pa.array(row, pa.int64())), pa.array(nth, pa.int32()), pa.array(token, pa.string())], names=["row", "nth", "token"])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each text a row with the ids of its common pre-tokens, then one for each other pre-token with its places."""
-        find, known, numbers = re.compile(pattern).findall, dict(zip(*common.value, strict=True)), row_numbers()
+        """The packed ids of each text's common pre-tokens, and the places and numbers of the others."""
+        split = splitter()
         for batch in batches:
-            row, at, ids, token, places = [], [], [], [], []
-            for i, x in enumerate(texts(batch.column(2))):
-                me, parts, size, rest = next(numbers), [], 0, {}
-                for nth, t in enumerate(find(" " + x.replace("▁", " ")) if x else ()):
-                    if (own := known.get(t)) is None:
-                        rest.setdefault(t, []).append({"nth": nth, "at": size})
+            known, gaps = [], []
+            for x in texts(batch.column(3)):
+                parts, size, rest, places = [], 0, {}, []
+                for p in split(x):
+                    if type(p) is bytes:
+                        parts.append(p)
+                        size += len(p)
                     else:
-                        parts.append(own)
-                        size += len(own) // 4
-                row += [me] * (1 + len(rest))
-                at += [i] + [None] * len(rest)
-                ids += [b"".join(parts)] + [None] * len(rest)
-                token += [f"# {me}", *rest]  # no pre-token has a space inside
-                places += [None, *rest.values()]
-            taken = pa.array(at, pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(row, pa.int64()), batch.column(0).take(taken), batch.column(1).take(taken), pa.array(ids, pa.binary()), pa.array(token, pa.string()), pa.array(places, pa.list_(place))], names=schema.names)
+                        places += (size // width.itemsize, rest.setdefault(p, len(rest)))
+                known.append(zlib.compress(b"".join(parts), 1))
+                gaps.append(np.array(places, "<i4").tobytes())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(known, pa.binary()), pa.array(gaps, pa.binary())], names=["row", "key", "text_hash", "known", "gaps"])
 
     def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for own, rest in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                own = np.frombuffer(own, "<i4")
-                parts = sorted((p["nth"], p["at"], x["ids"]) for x in rest for p in x["places"])
-                where = np.repeat(np.array([p[1] for p in parts], np.int64), [len(p[2]) for p in parts]) if parts else np.zeros(0, np.int64)
-                out.append(np.insert(own, where, [i for p in parts for i in p[2]]) if parts else own)
+            for own, gaps, rest in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)), strict=True):
+                own = np.frombuffer(zlib.decompress(own), width).astype("<i4")
+                if gaps:
+                    by_number = {w["nth"]: w["ids"] for w in rest}
+                    at, nth = np.frombuffer(gaps, "<i4").reshape(-1, 2).T
+                    parts = [by_number[n] for n in nth.tolist()]
+                    own = np.insert(own, np.repeat(at, [len(p) for p in parts]), [i for p in parts for i in p])
+                out.append(own)
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(out, pa.list_(pa.int32()))], names=[key, "text_hash", "ids"])
 
-    source = docs.select(F.col(key).alias("key"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_hash"), F.col(text).alias("text"))
-    found = source.mapInArrow(look_up, schema).join(table.select("token", "ids"), "token", "left")
-    rare = F.collect_list(F.when(F.col("places").isNotNull(), F.struct("ids", "places")))
-    whole = found.groupBy("row").agg(F.max("key").alias("key"), F.max("text_hash").alias("text_hash"), F.max("known").alias("known"), rare.alias("rare")).drop("row")
-    return whole.mapInArrow(put_together, T.StructType([T.StructField(key, docs.schema[key].dataType), T.StructField("text_hash", T.LongType()), T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+    whole = F.coalesce(F.col(text), F.lit(""))
+    source = docs.select(F.xxhash64(F.col(key), whole).alias("row"), F.col(key).alias("key"), F.xxhash64(whole).alias("text_hash"), F.col(text).alias("text"))
+    rare = encode_pre_tokens(source.select("row", "text").mapInArrow(others, "row bigint, nth int, token string"), pieces, max(least, total // TASK_PRE_TOKENS))
+    rare = rare.groupBy("row").agg(F.collect_list(F.struct("nth", "ids")).alias("rare"))
+    schema = T.StructType([T.StructField("row", T.LongType()), T.StructField("key", docs.schema[key].dataType), T.StructField("text_hash", T.LongType()), T.StructField("known", T.BinaryType()), T.StructField("gaps", T.BinaryType())])
+    found = source.mapInArrow(look_up, schema).join(rare, "row", "left").drop("row")
+    return found.mapInArrow(put_together, T.StructType([T.StructField(key, docs.schema[key].dataType), T.StructField("text_hash", T.LongType()), T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
 
 def decode(encoded: DataFrame, pieces: Pieces, ids: str = "ids", name: str = "decoded") -> DataFrame:
