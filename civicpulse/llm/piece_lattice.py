@@ -9,8 +9,9 @@ it joins two neighbouring parts.  A Viterbi fold over the same edges gives the b
 instead, which is another path for many words.
 
 The most frequent pre-tokens, a fixed number, are encoded once and looked up inside the tasks that
-read the texts.  The others are encoded for each document and joined to it.  Which pre-tokens count
-as frequent changes the work, never the ids.
+read the texts.  The others travel to the lattice beside what is already encoded of their document,
+so each document is read and moved once.  Which pre-tokens count as frequent changes the work, never
+the ids.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +34,7 @@ from civicpulse.llm.token_counts import COARSE, pre_token_pattern
 
 COMMON_PRE_TOKENS = 1 << 18
 COMMON_LENGTH = 64
-FLUSH_AT = 1 << 20
+FLUSH_AT = 1 << 18
 TASK_PRE_TOKENS = 1 << 15
 NO_PIECE = (1 << 17) - 1
 
@@ -104,6 +106,7 @@ def frequent_pre_tokens(docs: DataFrame, pattern: str, text: str = "text") -> Da
 def encode_pre_tokens(tokens: DataFrame, pieces: Pieces, partitions: int) -> DataFrame:
     """``row``, ``nth``, ``token`` and ``ids``, the model's ids, of each different (``row``, ``nth``) with its ``token``.
 
+    A row without a token has no ids; it brings ``head`` along, and ``copies`` says how often it came.
     The result is partitioned by ``row``.  An edge is one number, so that the many edges take little
     room: from the highest bits on its place in the order of merges (0 for a single character),
     start, length and piece id.
@@ -112,12 +115,14 @@ def encode_pre_tokens(tokens: DataFrame, pieces: Pieces, partitions: int) -> Dat
         raise ValueError("the vocabulary is too large for the packed edges")
     vocabulary = tokens.sparkSession.createDataFrame(list(zip(pieces.text, pieces.ids, pieces.order, strict=True)), "piece string, id int, merge int")
     longest = max(map(len, pieces.text))
-    starts = tokens.repartition(partitions, "row").select("row", "nth", "token", F.explode(F.sequence(F.lit(0), F.length("token") - 1)).alias("start"))
-    parts = starts.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("token") - F.col("start")))).alias("size"))
-    edges = parts.withColumn("piece", F.expr("substring(token, start + 1, size)")).join(F.broadcast(vocabulary), "piece", "left").where("id is not null or size = 1")
+    starts = tokens.repartition(partitions, "row").select("*", F.explode_outer(F.sequence(F.lit(0), F.length("token") - 1)).alias("start"))
+    parts = starts.select("*", F.explode_outer(F.when(F.col("start").isNotNull(), F.sequence(F.lit(1), F.least(F.lit(longest), F.length("token") - F.col("start"))))).alias("size"))
+    edges = parts.withColumn("piece", F.expr("substring(token, start + 1, size)")).join(F.broadcast(vocabulary), "piece", "left").where("id is not null or size = 1 or token is null")
     packed = F.expr(f"shiftleft(if(size > 1, merge + 1L, 0L), 46) + shiftleft(cast(start as bigint), 22) + shiftleft(cast(size as bigint), 17) + coalesce(id, {NO_PIECE})")
     once = F.when((F.col("start") == 0) & (F.col("size") == 1), F.col("token"))
-    lattice = edges.select("row", "nth", once.alias("token"), packed.alias("edge")).groupBy("row", "nth").agg(F.max("token").alias("token"), F.sort_array(F.collect_set("edge")).alias("edges"))
+    lattice = edges.select("row", "nth", "head", once.alias("token"), F.when(F.col("size").isNotNull(), packed).alias("edge")).groupBy("row", "nth").agg(
+        F.first("head", ignorenulls=True).alias("head"), F.count("head").alias("copies"), F.max("token").alias("token"), F.sort_array(F.collect_set("edge")).alias("edges")
+    )
 
     start = lambda e: F.shiftright(e, 22).bitwiseAND(F.lit((1 << 24) - 1)).cast("int")
     end = lambda e: start(e) + F.shiftright(e, 17).bitwiseAND(F.lit(31)).cast("int")
@@ -143,7 +148,7 @@ def encode_pre_tokens(tokens: DataFrame, pieces: Pieces, partitions: int) -> Dat
         own = e.bitwiseAND(F.lit(NO_PIECE)).cast("int")
         return F.when(own != NO_PIECE, F.array(own)).otherwise(F.transform(F.sequence(F.lit(0), (F.length(raw) / 2).cast("int") - 1), byte))
 
-    return cut.select("row", "nth", "token", F.flatten(F.transform(in_order, ids)).alias("ids"))
+    return cut.select("row", "nth", "head", "copies", "token", F.flatten(F.transform(in_order, ids)).alias("ids"))
 
 
 def encode(docs: DataFrame, pieces: Pieces, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -156,7 +161,7 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", key: str = "doc_
     counted = stored(frequent_pre_tokens(docs, pattern, text), "frequent-pre-tokens")
     total = counted.where("token = ''").agg(F.sum("uses")).first()[0] or 0
     top = counted.where("token != ''").orderBy(F.desc("uses"), "token").limit(COMMON_PRE_TOKENS)
-    frequent = encode_pre_tokens(top.select(F.xxhash64("token").alias("row"), F.lit(0).alias("nth"), "token"), pieces, least).select("token", "ids").toArrow()
+    frequent = encode_pre_tokens(top.select(F.xxhash64("token").alias("row"), F.lit(0).alias("nth"), "token", F.lit(None).cast("string").alias("head")), pieces, least).select("token", "ids").toArrow()
     width = np.dtype("<u2" if max(*pieces.ids, *pieces.byte_ids) < 1 << 16 else "<u4")
     common = spark.sparkContext.broadcast({t: np.array(x, width).tobytes() for t, x in zip(frequent["token"].to_pylist(), frequent["ids"].to_pylist(), strict=True)})
 
@@ -178,24 +183,12 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", key: str = "doc_
 
         return split
 
-    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The different pre-tokens of each text that aren't common, numbered by first use."""
-        split = splitter()
-        for batch in batches:
-            row, nth, token = [], [], []
-            for i, x in enumerate(texts(batch.column(1))):
-                rest = dict.fromkeys(p for p in split(x) if type(p) is str)
-                row += [i] * len(rest)
-                nth += range(len(rest))
-                token += rest
-            yield pa.record_batch([batch.column(0).take(pa.array(row, pa.int64())), pa.array(nth, pa.int32()), pa.array(token, pa.string())], names=["row", "nth", "token"])
-
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The packed ids of each text's common pre-tokens, and the places and numbers of the others."""
+        """For each text one row with the packed ids of its common pre-tokens and the places of the others; then a row for each different other one."""
         split = splitter()
         for batch in batches:
-            known, gaps = [], []
-            for x in texts(batch.column(3)):
+            at, nth, token, known, gaps = [], [], [], [], []
+            for i, x in enumerate(texts(batch.column(3))):
                 parts, size, rest, places = [], 0, {}, []
                 for p in split(x):
                     if type(p) is bytes:
@@ -203,14 +196,23 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", key: str = "doc_
                         size += len(p)
                     else:
                         places += (size // width.itemsize, rest.setdefault(p, len(rest)))
-                known.append(zlib.compress(b"".join(parts), 1))
-                gaps.append(np.array(places, "<i4").tobytes())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(known, pa.binary()), pa.array(gaps, pa.binary())], names=["row", "key", "text_hash", "known", "gaps"])
+                more = [None] * len(rest)
+                at += [i] * (1 + len(rest))
+                nth += (-1, *range(len(rest)))
+                token += (None, *rest)
+                known += (zlib.compress(b"".join(parts), 1), *more)
+                gaps += (np.array(places, "<i4").tobytes(), *more)
+            head = pa.array(np.array(nth) < 0)
+            at = pa.array(at, pa.int64())
+            own = pc.if_else(head, at, None)
+            columns = [batch.column(1).take(own), batch.column(2).take(own), pa.array(known, pa.binary()), pa.array(gaps, pa.binary())]
+            heads = pa.StructArray.from_arrays(columns, names=["key", "text_hash", "known", "gaps"], mask=pc.invert(head))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), pa.array(nth, pa.int32()), pa.array(token, pa.string()), heads], names=["row", "nth", "token", "head"])
 
     def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for own, gaps, rest in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)), strict=True):
+            for own, gaps, rest in zip(*(batch.column(i).to_pylist() for i in (3, 4, 5)), strict=True):
                 own = np.frombuffer(zlib.decompress(own), width).astype("<i4")
                 if gaps:
                     by_number = {w["nth"]: w["ids"] for w in rest}
@@ -218,15 +220,19 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", key: str = "doc_
                     parts = [by_number[n] for n in nth.tolist()]
                     own = np.insert(own, np.repeat(at, [len(p) for p in parts]), [i for p in parts for i in p])
                 out.append(own)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(out, pa.list_(pa.int32()))], names=[key, "text_hash", "ids"])
+            made = pa.RecordBatch.from_arrays([*batch.columns[1:3], pa.array(out, pa.list_(pa.int32()))], names=[key, "text_hash", "ids"])
+            copies = batch.column(0).to_numpy()
+            yield made if (copies == 1).all() else made.take(pa.array(np.repeat(np.arange(len(copies)), copies)))
 
     whole = F.coalesce(F.col(text), F.lit(""))
+    own_key = T.StructField("key", docs.schema[key].dataType)
     source = docs.select(F.xxhash64(F.col(key), whole).alias("row"), F.col(key).alias("key"), F.xxhash64(whole).alias("text_hash"), F.col(text).alias("text"))
-    rare = encode_pre_tokens(source.select("row", "text").mapInArrow(others, "row bigint, nth int, token string"), pieces, max(least, total // TASK_PRE_TOKENS))
-    rare = rare.groupBy("row").agg(F.collect_list(F.struct("nth", "ids")).alias("rare"))
-    schema = T.StructType([T.StructField("row", T.LongType()), T.StructField("key", docs.schema[key].dataType), T.StructField("text_hash", T.LongType()), T.StructField("known", T.BinaryType()), T.StructField("gaps", T.BinaryType())])
-    found = source.mapInArrow(look_up, schema).join(rare, "row", "left").drop("row")
-    return found.mapInArrow(put_together, T.StructType([T.StructField(key, docs.schema[key].dataType), T.StructField("text_hash", T.LongType()), T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+    head = T.StructType([own_key, T.StructField("text_hash", T.LongType()), T.StructField("known", T.BinaryType()), T.StructField("gaps", T.BinaryType())])
+    schema = T.StructType([T.StructField("row", T.LongType()), T.StructField("nth", T.IntegerType()), T.StructField("token", T.StringType()), T.StructField("head", head)])
+    parts = encode_pre_tokens(source.mapInArrow(look_up, schema), pieces, max(least, total // TASK_PRE_TOKENS))
+    rest = F.when(F.col("nth") >= 0, F.struct("nth", "ids"))
+    found = parts.groupBy("row").agg(F.first("head", ignorenulls=True).alias("head"), F.max("copies").alias("copies"), F.collect_list(rest).alias("rest"))
+    return found.select("copies", "head.*", "rest").mapInArrow(put_together, T.StructType([T.StructField(key, own_key.dataType), T.StructField("text_hash", T.LongType()), T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
 
 def decode(encoded: DataFrame, pieces: Pieces, ids: str = "ids", name: str = "decoded") -> DataFrame:

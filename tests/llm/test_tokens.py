@@ -38,6 +38,14 @@ def test_pieces_equal_the_library(spark, docs):
     assert {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, model).collect()} == {k: len(x) for k, x in ids.items()}
 
 
+def test_repeated_rows_are_each_encoded(spark):
+    # made-up words for the test
+    rows = spark.createDataFrame([(1, "qzxv wvutq"), (1, "qzxv wvutq"), (1, "other"), (None, "qzxv"), (None, None)], "doc_id long, text string")
+    pieces = piece_lattice.read_pieces(tokenizer("piece_bpe_32k.model"))
+    decoded = piece_lattice.decode(piece_lattice.encode(rows, pieces), pieces).collect()
+    assert sorted((r.doc_id or 0, r.decoded) for r in decoded) == sorted((r.doc_id or 0, r.text or "") for r in rows.collect())
+
+
 def test_files_give_the_ids_back(spark, docs):
     from tokenizers import Tokenizer
 
