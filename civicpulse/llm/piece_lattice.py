@@ -36,6 +36,7 @@ COMMON_PRE_TOKENS = 1 << 18
 COMMON_LENGTH = 64
 FLUSH_AT = 1 << 18
 TASK_PRE_TOKENS = 1 << 15
+BATCH_ROWS = 500
 NO_PIECE = (1 << 17) - 1
 
 
@@ -162,46 +163,42 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", key: str = "doc_
     total = counted.where("token = ''").agg(F.sum("uses")).first()[0] or 0
     top = counted.where("token != ''").orderBy(F.desc("uses"), "token").limit(COMMON_PRE_TOKENS)
     frequent = encode_pre_tokens(top.select(F.xxhash64("token").alias("row"), F.lit(0).alias("nth"), "token", F.lit(None).cast("string").alias("head")), pieces, least).select("token", "ids").toArrow()
-    width = np.dtype("<u2" if max(*pieces.ids, *pieces.byte_ids) < 1 << 16 else "<u4")
+    width = np.dtype("<u2" if max(*pieces.ids, *pieces.byte_ids) < (1 << 16) - 1 else "<u4")
+    mark = np.array(np.iinfo(width).max, width).tobytes()
     common = spark.sparkContext.broadcast({t: np.array(x, width).tobytes() for t, x in zip(frequent["token"].to_pylist(), frequent["ids"].to_pylist(), strict=True)})
 
-    def splitter() -> Callable[[str], Iterator[bytes | str]]:
-        """A function that gives a text as the ids of its common pre-tokens and, between them, the other pre-tokens."""
-        find, known, seen = re.compile(pattern).findall, common.value, {}
-
-        def split(x: str) -> Iterator[bytes | str]:
-            if len(seen) > FLUSH_AT:
-                seen.clear()
-            for w in words(x):
-                if (parts := seen.get(w)) is None:
-                    parts = [known.get(t, t) for t in find(" " + w)]
-                    parts = seen[w] = b"".join(parts) if all(type(p) is bytes for p in parts) else parts
-                if type(parts) is bytes:
-                    yield parts
-                else:
-                    yield from parts
+    def splitter() -> Callable[[str], tuple[bytes, list[str]]]:
+        """A function that gives the packed ids of a text, with ``mark`` for each pre-token that isn't common, and these pre-tokens."""
+        find, known, ids, others = re.compile(pattern).findall, common.value, {}, {}
+
+        def split(x: str) -> tuple[bytes, list[str]]:
+            if len(ids) > FLUSH_AT:
+                ids.clear()
+                others.clear()
+            own = words(x)
+            for w in set(own).difference(ids):
+                found = find(" " + w)
+                ids[w] = b"".join([known.get(t, mark) for t in found])
+                if rest := [t for t in found if t not in known]:
+                    others[w] = rest
+            return b"".join([ids[w] for w in own]), [t for w in own if w in others for t in others[w]]
 
         return split
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each text one row with the packed ids of its common pre-tokens and the places of the others; then a row for each different other one."""
+        """For each text one row with its packed ids and the numbers of the pre-tokens that are missing there; then a row for each different one of these."""
         split = splitter()
-        for batch in batches:
+        for batch in (b.slice(i, BATCH_ROWS) for b in batches for i in range(0, b.num_rows, BATCH_ROWS)):
             at, nth, token, known, gaps = [], [], [], [], []
             for i, x in enumerate(texts(batch.column(3))):
-                parts, size, rest, places = [], 0, {}, []
-                for p in split(x):
-                    if type(p) is bytes:
-                        parts.append(p)
-                        size += len(p)
-                    else:
-                        places += (size // width.itemsize, rest.setdefault(p, len(rest)))
-                more = [None] * len(rest)
-                at += [i] * (1 + len(rest))
-                nth += (-1, *range(len(rest)))
-                token += (None, *rest)
-                known += (zlib.compress(b"".join(parts), 1), *more)
-                gaps += (np.array(places, "<i4").tobytes(), *more)
+                packed, others = split(x)
+                number = {t: k for k, t in enumerate(dict.fromkeys(others))}
+                more = [None] * len(number)
+                at += [i] * (1 + len(number))
+                nth += (-1, *number.values())
+                token += (None, *number)
+                known += (zlib.compress(packed, 1), *more)
+                gaps += (np.array([number[t] for t in others], "<i4").tobytes(), *more)
             head = pa.array(np.array(nth) < 0)
             at = pa.array(at, pa.int64())
             own = pc.if_else(head, at, None)
@@ -210,16 +207,19 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", key: str = "doc_
             yield pa.RecordBatch.from_arrays([batch.column(0).take(at), pa.array(nth, pa.int32()), pa.array(token, pa.string()), heads], names=["row", "nth", "token", "head"])
 
     def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, BATCH_ROWS) for b in batches for i in range(0, b.num_rows, BATCH_ROWS)):
             out = []
             for own, gaps, rest in zip(*(batch.column(i).to_pylist() for i in (3, 4, 5)), strict=True):
-                own = np.frombuffer(zlib.decompress(own), width).astype("<i4")
+                own = np.frombuffer(zlib.decompress(own), width)
                 if gaps:
                     by_number = {w["nth"]: w["ids"] for w in rest}
-                    at, nth = np.frombuffer(gaps, "<i4").reshape(-1, 2).T
-                    parts = [by_number[n] for n in nth.tolist()]
-                    own = np.insert(own, np.repeat(at, [len(p) for p in parts]), [i for p in parts for i in p])
-                out.append(own)
+                    parts = [by_number[n] for n in np.frombuffer(gaps, "<i4").tolist()]
+                    missing = own == np.iinfo(width).max
+                    sizes = np.ones(len(own), np.int64)
+                    sizes[missing] = [len(p) for p in parts]
+                    own = np.repeat(own, sizes)
+                    own[np.repeat(missing, sizes)] = [i for p in parts for i in p]
+                out.append(own.astype("<i4"))
             made = pa.RecordBatch.from_arrays([*batch.columns[1:3], pa.array(out, pa.list_(pa.int32()))], names=[key, "text_hash", "ids"])
             copies = batch.column(0).to_numpy()
             yield made if (copies == 1).all() else made.take(pa.array(np.repeat(np.arange(len(copies)), copies)))
