@@ -38,6 +38,8 @@ GROUP_LIMIT = 4096
 BUCKET_TOKENS = 1 << 21
 FLUSH_TOKENS = 1 << 20
 FIRST = np.uint64(3 << 60)  # three sixteenths of all hashes lie below
+SKETCH_FROM = 512
+QUARTER = np.uint64(1 << 62)
 ENTRY = np.dtype([("token", "<u8"), ("set", "<i8"), ("n", "<i4")])
 
 
@@ -52,17 +54,38 @@ def _signature(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.uint64)
 
 
+def _sketch(tokens: np.ndarray) -> tuple[int, bytes]:
+    """For a set that fills its signature: how many hashes lie in the lowest quarter, and a bitmap of these that grows with the set."""
+    if len(tokens) <= SKETCH_FROM:
+        return 0, b""
+    low = tokens[: np.searchsorted(tokens, QUARTER)]
+    bits = np.zeros(1 << len(tokens).bit_length(), np.uint8)
+    bits[low & np.uint64(len(bits) - 1)] = 1
+    return len(low), np.packbits(bits).tobytes()
+
+
+def _most_shared(n: int, low_n: int, x: bytes, m: int, low_m: int, y: bytes) -> int:
+    """A bound on the hashes that two sets share, from their sketches."""
+    if not x or not y:
+        return min(n, m)
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_or.reduce(np.frombuffer(b, np.uint8).reshape(-1, size), axis=0) for b in (x, y))
+    count = lambda bits: int(np.bitwise_count(bits).sum(dtype=np.int64))
+    return count(x & y) + min(low_n - count(x), low_m - count(y)) + min(n - low_n, m - low_m)
+
+
 def describe_sets(docs: DataFrame, text: str, key: str, size: int) -> DataFrame:
-    """Store ``key``, ``set``, ``n`` and ``signature`` of each document, and in further rows the counts of all shingles by cell."""
-    schema = T.StructType([T.StructField("key", docs.schema[key].dataType), T.StructField("set", T.LongType()), T.StructField("n", T.IntegerType()), T.StructField("signature", T.BinaryType()), T.StructField("cells", T.IntegerType()), T.StructField("counts", T.BinaryType())])
+    """Store ``key``, ``set``, ``n``, ``signature``, ``low`` and ``sketch`` of each document, and in further rows the counts of all shingles by cell."""
+    schema = T.StructType([T.StructField("key", docs.schema[key].dataType), T.StructField("set", T.LongType()), T.StructField("n", T.IntegerType()), T.StructField("signature", T.BinaryType()), T.StructField("low", T.IntegerType()), T.StructField("sketch", T.BinaryType()), T.StructField("cells", T.IntegerType()), T.StructField("counts", T.BinaryType())])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            ids, sizes, signatures, held, total = [], [], [], [], 0
+            ids, sizes, signatures, sketches, held, total = [], [], [], [], [], 0
             for x in shingle_sets(batch.column(1), size):
                 ids.append(_set_id(x))
                 signatures.append(_signature(x).tobytes())
+                sketches.append(_sketch(x))
                 sizes.append(len(x))
                 held.append((x >> np.uint64(44)).astype(np.int32))
                 total += len(x)
@@ -72,10 +95,10 @@ def describe_sets(docs: DataFrame, text: str, key: str, size: int) -> DataFrame:
             if held:
                 counts += np.bincount(np.concatenate(held), minlength=COUNTERS)
             n = len(ids)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), pa.array(signatures, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=schema.names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), pa.array(signatures, pa.binary()), pa.array([k for k, _ in sketches], pa.int32()), pa.array([b for _, b in sketches], pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=schema.names)
         if counts.any():
             parts = [x.astype("<i4").tobytes() for x in np.split(counts, COUNTER_ROWS)]
-            empty = [pa.nulls(COUNTER_ROWS, t) for t in (pa.null(), pa.int64(), pa.int32(), pa.binary())]
+            empty = [pa.nulls(COUNTER_ROWS, t) for t in (pa.null(), pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.binary())]
             empty[0] = empty[0].cast(batch.column(0).type)
             yield pa.RecordBatch.from_arrays([*empty, pa.array(range(COUNTER_ROWS), pa.int32()), pa.array(parts, pa.binary())], names=schema.names)
 
@@ -255,17 +278,23 @@ def tree_pairs(groups: DataFrame, percent: int) -> DataFrame:
 
 
 def possible_pairs(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
-    """Store the pairs (``a``, ``b``) whose sizes and signatures allow a link."""
+    """Store the pairs (``a``, ``b``) whose sizes, signatures and sketches allow a link."""
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, m = (batch.column(i).to_numpy().astype(np.int64) for i in (2, 3))
             s, t = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64).reshape(-1, SIGNATURE_WORDS) for i in (4, 5))
             overlap = _bits(s & t) + np.minimum(n - _bits(s), m - _bits(t))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(overlap * (100 + percent) >= percent * (n + m)))
-
-    side = lambda of: signatures.select(F.col("set").alias(of), F.col("n").alias(f"n_{of}"), F.col("signature").alias(f"signature_{of}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "n_a", "n_b", "signature_a", "signature_b")
+            left = batch.filter(pa.array(overlap * (100 + percent) >= percent * (n + m)))
+            keep = [
+                _most_shared(n, low_n, x, m, low_m, y) * (100 + percent) >= percent * (n + m)
+                for n, m, low_n, low_m, x, y in zip(*(left.column(i).to_pylist() for i in (2, 3, 6, 7, 8, 9)), strict=True)
+            ]
+            yield pa.RecordBatch.from_arrays(left.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    columns = ("n", "signature", "low", "sketch")
+    side = lambda of: signatures.select(F.col("set").alias(of), *(F.col(c).alias(f"{c}_{of}") for c in columns))
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", *(f"{c}_{of}" for c in columns for of in "ab"))
     return stored(both.mapInArrow(possible, "a bigint, b bigint"), "pairs")
 
 
@@ -309,7 +338,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
     total = rows.agg(F.sum("n")).first()[0] or 0
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total * (100 - percent) // 100 // BUCKET_TOKENS)
     groups = candidate_groups(docs, commonness(described), buckets, text, size, percent)
-    signatures = stored(rows.where("n > 0").select("set", "n", "signature").dropDuplicates(["set"]), "signatures")
+    signatures = stored(rows.where("n > 0").select("set", "n", "signature", "low", "sketch").dropDuplicates(["set"]), "signatures")
 
     # The most typical set of a group is the one with the largest share of its shingles in groups.
     typical = groups.groupBy("set").agg((F.count("*") / F.first("n")).alias("share"))
@@ -321,7 +350,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
     known = groups.join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     mixed = known.groupBy("grp").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("sets")).where("low != high and sets > 2").select("grp")
     open_groups = known.join(mixed, "grp").join(signatures.select("set", "signature"), "set")
-    more = stored(tree_pairs(open_groups, percent).join(stars, ["a", "b"], "left_anti"), "pairs")
+    more = possible_pairs(tree_pairs(open_groups, percent).join(stars, ["a", "b"], "left_anti"), signatures, percent)
     joined = components(links.unionByName(similar(more, docs, text, size, percent)))
 
     # Copies share their set's component; a set without words is a component for each document.

@@ -67,6 +67,17 @@ def test_tree_finds_every_similar_pair(percent):
     assert similar and similar <= found
 
 
+@pytest.mark.parametrize("share", [0, 0.5, 1])
+def test_sketches_never_hide_a_shared_hash(share):
+    rng = np.random.default_rng(9)
+    for n, m in [(600, 700), (1000, 1100), (5000, 4100), (513, 512)]:
+        x = np.unique(rng.integers(0, 2**64, n, np.uint64))
+        y = np.unique(np.append(x[: int(share * min(n, m))], rng.integers(0, 2**64, m - int(share * min(n, m)), np.uint64)))
+        most = jaccard_join._most_shared(len(x), *jaccard_join._sketch(x), len(y), *jaccard_join._sketch(y))
+        assert len(np.intersect1d(x, y)) <= most <= min(len(x), len(y))
+        assert share or m == 512 or most * 180 < 80 * (len(x) + len(y))
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 200)], "a long, b long")
     assert {tuple(r) for r in components.components(edges).collect()} == {(i, 0) for i in range(41)} | {(100, 100), (200, 100)}
