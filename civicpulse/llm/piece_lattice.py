@@ -242,9 +242,15 @@ def decode(encoded: DataFrame, pieces: Pieces, ids: str = "ids", name: str = "de
     keep = encoded.columns
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = table.value
-        for batch in batches:
-            out = [None if x is None else b"".join([known[i] for i in x]).decode("utf-8", "replace")[1:] for x in batch.column(keep.index(ids)).to_pylist()]
+        known = pa.array([table.value.get(i) for i in range(max(table.value) + 1)], pa.large_binary())
+        for batch in (b.slice(i, BATCH_ROWS) for b in batches for i in range(0, b.num_rows, BATCH_ROWS)):
+            lists = batch.column(keep.index(ids))
+            sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+            parts = known.take(lists.flatten())  # the bytes of all pieces, one after another
+            starts = np.append(0, np.cumsum(pc.binary_length(parts).to_numpy(zero_copy_only=False)))
+            ends = starts[np.append(0, np.cumsum(sizes))]
+            data = memoryview(parts.buffers()[2] or b"")
+            out = [str(data[a:b], "utf-8", "replace")[1:] if valid else None for a, b, valid in zip(ends[:-1].tolist(), ends[1:].tolist(), lists.is_valid().to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.string())], names=[*keep, name])
 
     return encoded.mapInArrow(join, T.StructType([*encoded.schema, T.StructField(name, T.StringType())]))

@@ -46,6 +46,12 @@ def test_repeated_rows_are_each_encoded(spark):
     assert sorted((r.doc_id or 0, r.decoded) for r in decoded) == sorted((r.doc_id or 0, r.text or "") for r in rows.collect())
 
 
+def test_decoding_keeps_null_and_empty_lists(spark):
+    pieces = piece_lattice.read_pieces(tokenizer("piece_bpe_32k.model"))
+    rows = spark.createDataFrame([(1, None), (2, []), (3, pieces.byte_ids[32:36])], "doc_id long, ids array<int>")
+    assert [r.decoded for r in piece_lattice.decode(rows.coalesce(1), pieces).orderBy("doc_id").collect()] == [None, "", '!"#']
+
+
 def test_files_give_the_ids_back(spark, docs):
     from tokenizers import Tokenizer
 
