@@ -104,12 +104,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, t
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The written rows with ``start``, the number of ids in all files before the row's own.
 
-    Only the sums of the file parts are added up one after another; these are as many as files.
+    Only the sums of the file parts are added up one after another; these are as many as files,
+    few enough to send to every task, so the ids themselves never travel.
     """
     files = spark.read.orc(path)
     sums = files.groupBy("part").agg(F.sum("n_tokens").alias("own"))
     ahead = sums.select("part", (F.sum("own").over(Window.orderBy("part")) - F.col("own")).alias("ahead"))
-    return files.join(ahead, "part").withColumn("start", F.col("ahead") + F.col("before")).drop("part", "ahead", "before")
+    return files.join(F.broadcast(ahead), "part").withColumn("start", F.col("ahead") + F.col("before")).drop("part", "ahead", "before")
 
 
 def with_checksum(rows: DataFrame, tokens: str = "tokens", name: str = "ids_crc32") -> DataFrame:
