@@ -24,14 +24,15 @@ from civicpulse.sources import store
 from civicpulse.sources.tables import Tables
 
 # Wording that sets the notes of one hand-labelled cause apart from those of the others, matched as
-# substrings of the lower-cased notes.
+# substrings of the lower-cased notes.  Cause phrases are labelled by the same keywords, so these leave
+# out the protest wording and the article before a phrase.
 CAUSE_KEYWORDS_EN = {
     "labor_workers_rights": ["unpaid wages", "overdue wages", "factory workers", "sector employees", "on strike", "pay rise", "unsafe work", "shift allowances", "layoff of staff"],
     "palestinian_solidarity": ["rallied in solidarity", "besieged strip"],
     "tribal_clan_violence": ["clans clashed", "land dispute"],
-    "economic_grievances": ["fuel prices", "rising prices", "denounced inflation", "living costs", "the cost of", "poverty", "lack of jobs", "bills", "sales tax", "bread subsidies"],
+    "economic_grievances": ["fuel prices", "rising prices", "inflation", "living costs", "cost of", "poverty", "lack of jobs", "bills", "sales tax", "bread subsidies"],
     "government_policy": ["election law", "criticised parliament", "detained activists"],
-    "service_delivery": ["water cuts", "blocked a road", "demanding repairs"],
+    "service_delivery": ["water cuts", "blocked a road", "repairs"],
     "education_issues": ["university fees", "students protested", "students gathered"],
     "healthcare_issues": ["patients", "medicine shortages"],
     "violence_assault": ["gunmen", "assaulted"],

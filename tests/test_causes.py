@@ -19,6 +19,16 @@ def test_keyword_and_place_flags(spark):
     assert places["E3"].near_university and places["E3"].near_public_square
 
 
+def test_cause_of_phrases(spark):
+    # made-up notes for the test
+    expected = {"Residents protested against the cost of living.": ("cost of living", "economic_grievances"),
+                "Shopkeepers denounced inflation.": ("inflation", "economic_grievances"),
+                "Residents blocked a road demanding repairs.": ("repairs", "service_delivery"),
+                "Residents protested against pollution.": ("pollution", "other"), "A quiet day.": (None, None)}
+    ev = spark.createDataFrame([(n, n) for n in expected], "event_id_cnty string, notes string")
+    assert {r.event_id_cnty: (r.cause_phrase, r.phrase_cause) for r in causes.contextual_cause_phrases(ev).collect()} == expected
+
+
 def test_relabel_override(spark):
     pred = spark.createDataFrame([("E1", "education_issues"), ("E2", "education_issues"), ("E3", "other")],
                                  "event_id_cnty string, primary_cause string")
