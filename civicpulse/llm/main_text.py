@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -32,8 +32,11 @@ _TOKEN = re.compile(
 #: Elements that don't break a line of text.
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that are closed by a new one of their kind, or with the element around them.
-_LOOSE = frozenset("p li dt dd tr td th option".split())
+#: Elements whose end tag may be left out, and the open ones that a new one closes.
+_CLOSES = {
+    "p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "option": {"option"},
+    "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "tr": {"tr", "td", "th", "p"},
+}
 _BOILERPLATE = frozenset("nav footer aside form menu dialog head".split())
 _CONTENT = frozenset("article main".split())
 _BAD_NAME = re.compile(
@@ -73,6 +76,7 @@ def blocks(html: str) -> list[Block]:
     """The page's text, cut where an element starts or ends that isn't part of a line."""
     out: list[Block] = []
     stack = [("", 0, 0.0)]
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     size = linked = anchor = elements = at = 0
 
@@ -104,12 +108,12 @@ def blocks(html: str) -> list[Block]:
             continue
         close()
         if m[2]:
-            depth = next((i for i in range(len(stack) - 1, max(0, len(stack) - 64), -1) if stack[i][0] == tag), 0)
-            if depth:
-                del stack[depth:]
+            left = opened[tag] - 1
+            while opened[tag] > left >= 0:
+                opened[stack.pop()[0]] -= 1
         elif not m[4].endswith("/"):
-            if tag in _LOOSE and stack[-1][0] == tag:
-                stack.pop()
+            while stack[-1][0] in _CLOSES.get(tag, ()):
+                opened[stack.pop()[0]] -= 1
             elements += 1
             around = stack[-1][2]
             if tag == "header" and around < 4:
@@ -117,6 +121,7 @@ def blocks(html: str) -> list[Block]:
             else:
                 own = _weight(tag, m[4])
             stack.append((tag, elements, around + own if own else around))
+            opened[tag] += 1
     add(html[at:])
     close()
     return out

@@ -20,6 +20,15 @@ def test_main_text(spark):
     assert got == {1: "A title & more A first paragraph with boldtext, and a fair number of words. Short. One item Two items", 2: "", 3: ""}
 
 
+def test_end_tags_left_out():
+    article = "<article><h1>A title</h1><p>A paragraph after the menu, with a fair number of words.</p></article>"
+    expected = "A title A paragraph after the menu, with a fair number of words."
+    for rows in ("<dl>" + "<dt>Term<dd>Meaning" * 100 + "</dl>", "<table>" + "<tr><td>One<th>Two" * 100 + "</table>", "<section><div>" * 100 + "Menu"):
+        assert main_text.main_text(f"<nav>{rows}</nav>{article}") == expected
+    assert main_text.main_text(f"<table><tr><td class=sidebar><p>Menu<tr><td>{article}</table>") == expected
+    assert main_text.main_text(f"<nav>Menu</section></nav></nav>{article}") == expected
+
+
 def test_cut_is_minimal():
     rng = random.Random(1)
     for _ in range(100):
