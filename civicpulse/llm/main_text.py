@@ -24,9 +24,11 @@ from civicpulse.llm.common import texts
 
 #: Elements whose content is never text of the page.
 _HIDDEN = "script|style|noscript|template|title|textarea|select|button|iframe|object|svg|math|canvas|audio|video"
+_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+"
+#: Of the hidden elements only svg and math can close themselves.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>?"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>?",
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/]){_ATTRIBUTES}(?<=/)>|<({_HIDDEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>?"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>?",
     re.DOTALL | re.IGNORECASE,
 )
 #: Elements that don't break a line of text.

@@ -29,6 +29,12 @@ def test_end_tags_left_out():
     assert main_text.main_text(f"<nav>Menu</section></nav></nav>{article}") == expected
 
 
+def test_icons_hide_no_text():
+    for icon in ("<svg/>", "<svg class='a>b' />", "<MATH />", "<svg><path d='M0 0'/><text>Hidden</text></svg>", "<svg-icon name=x></svg-icon>"):
+        page = f"<article>{icon}<p>A first paragraph with a fair number of words.</p>{icon}<p>A second paragraph, after the icon.</p></article>"
+        assert main_text.main_text(page) == "A first paragraph with a fair number of words. A second paragraph, after the icon."
+
+
 def test_cut_is_minimal():
     rng = random.Random(1)
     for _ in range(100):
