@@ -1,18 +1,22 @@
 """Prepare a text corpus for training: five stages, each over all documents that the one before kept.
 
 1. ``language``: documents whose language can't be told are dropped; ``lang`` holds what the text is in.
-2. ``near_duplicates``: one document of each group of near-duplicates stays.
+2. ``near_duplicates``: one document of each group of near-duplicates stays, and one row of those
+   that repeat an id and text.
 3. ``decontamination``: documents that hold a passage of the benchmark are dropped.
 4. ``personal_data``: personal data is replaced by its kind, such as ``[email]``.
 5. ``piece_ids``: texts are encoded as SentencePiece ids.
 
+Stages decide by row: a row is known by its id and a digest of its text, so rows without an id, or
+different texts under one id, are judged each on its own.
+
 ``run`` writes each stage as Parquet under the shared checkpoint folder and reads it back, so a lost
 executor never costs more than the running stage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.llm import decontamination, jaccard_join, language_id, personal_data, piece_lattice
@@ -29,16 +33,33 @@ def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return named.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
+def _row() -> Column:
+    """What tells rows apart; in order, rows with an id come first, by their id."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.md5("text").alias("digest"))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group."""
-    groups = jaccard_join.near_duplicates(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group, once.
+
+    A document without an id stays only if none of its group has one.  Of rows with the same id and
+    text one stays, whatever their other columns hold.
+    """
+    rows = docs.withColumn("row", _row())
+    groups = jaccard_join.near_duplicates(rows, key="row")
+    judged = groups.groupBy("row").agg(F.max(F.col("row") != F.col("component_id")).alias("dropped"), F.count("*").alias("copies"))
+    judged = stored(judged.where("dropped or copies > 1"), "judged")
+    kept = rows.join(judged, "row", "left_anti")
+    repeated = judged.where("not dropped")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(rows.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
+    return kept.select(docs.columns)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents without a passage of the benchmark."""
-    found = decontamination.find_contamination(docs, read(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep documents without a passage of the benchmark; other texts under the same id have no say."""
+    rows = docs.withColumn("row", _row())
+    found = decontamination.find_contamination(rows, read(spark, sf_dir, "benchmark"), key="row")
+    return rows.join(found.where("n_hit > 0").select("row"), "row", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
