@@ -55,12 +55,27 @@ def _hashed(data: np.ndarray, rows: np.ndarray, values: np.ndarray) -> tuple[np.
     return mix((sums[last] - sums[first]) * down[first]), np.searchsorted(first, rows)
 
 
+def _long_word(data: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, int]:
+    """Hash and length of the word that ``data`` starts with, added up piece by piece."""
+    up, _ = _powers()
+    total, length = 0, 0
+    while length < len(data):
+        own = values[data[length : length + CHUNK_BYTES]]
+        gaps = np.flatnonzero(own == 0)
+        n = int(gaps[0]) if len(gaps) else len(own)
+        total += int((own[:n] * up[:n]).sum()) * pow(BASE, length, 1 << 64)
+        length += n
+        if len(gaps):
+            break
+    return mix(np.array([total % (1 << 64)], np.uint64)), length
+
+
 def word_hashes(column: pa.Array, values: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For runs of rows: (first row, bounds of each row's words, word hashes).
 
     ``values`` comes from ``byte_values``.  A null counts as an empty text.  A text of over
-    ``CHUNK_BYTES`` is hashed piece by piece, cut between words (a longer word is cut, always at
-    the same places), so the memory needed for it is that of its word hashes.
+    ``CHUNK_BYTES`` is hashed piece by piece, cut between words, so the memory needed for it is that
+    of its word hashes.  A word of any length has one hash.
     """
     column = pc.fill_null(column, "").cast(pa.large_binary())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
@@ -76,7 +91,13 @@ def word_hashes(column: pa.Array, values: np.ndarray) -> Iterator[tuple[int, np.
             end, parts, start, stop = row + 1, [], int(offsets[row]), int(offsets[row + 1])
             while start < stop:
                 piece = data[start : min(stop, start + CHUNK_BYTES)]
-                if start + len(piece) < stop and len(gaps := np.flatnonzero(values[piece] == 0)):
+                if start + len(piece) < stop:
+                    gaps = np.flatnonzero(values[piece] == 0)
+                    if not len(gaps):
+                        own, length = _long_word(data[start:stop], values)
+                        parts.append(own)
+                        start += length
+                        continue
                     piece = piece[: int(gaps[-1]) + 1]
                 parts.append(_hashed(piece, np.zeros(1, np.int64), values)[0])
                 start += len(piece)

@@ -3,9 +3,11 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from civicpulse.llm import decontamination, language_id, main_text, preferences, quality_rules
+from civicpulse.llm import decontamination, language_id, main_text, preferences, quality_rules, word_hashes
 
 PAGE = """<html><head><title>x</title><script>var a = "</p>";</script></head><body><header class="top"><a href=/>Site</a></header>
 <div id="cookie-notice">We use cookies. Accept all of them now, please, for a better experience.</div><nav><a href=1>Home</a></nav>
@@ -61,6 +63,16 @@ def test_text_statistics_without_labels(spark):
     assert (rows[2].n_words, rows[3].n_words, rows[2].kept, rows[2].probability) == (0, 0, False, None)
 
 
+def test_words_longer_than_a_piece(monkeypatch):
+    rng = random.Random(3)
+    texts = pa.array(["".join(rng.choices("abcé \n", (9, 9, 9, 9, 1, 1), k=rng.randint(0, 120))) for _ in range(300)])
+    hashes = lambda: np.concatenate([h for _, _, h in word_hashes.word_hashes(texts, word_hashes.byte_values())]).tolist()
+    whole = hashes()
+    assert len(whole) == sum(len(t.split()) for t in texts.to_pylist())
+    monkeypatch.setattr(word_hashes, "CHUNK_BYTES", 8)
+    assert hashes() == whole
+
+
 def test_language_on_held_out_rows(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     model = language_id.train(docs.where("doc_id % 4 != 1"))
