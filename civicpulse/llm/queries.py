@@ -9,15 +9,16 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicpulse.llm import decontamination, jaccard_join, language_id, main_text, personal_data, piece_lattice, quality_rules, token_counts, token_files
+from civicpulse.llm import decontamination, hilbert_clusters, jaccard_join, language_id, main_text, mixing, personal_data, piece_lattice, quality_rules, source_divergence, token_counts, token_files
 from civicpulse.llm.common import read
 from civicpulse.sources import store
 
 TOKEN_LIMIT = 4096
 END_ID = 1
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def tokenizer_file(name: str) -> bytes:
@@ -87,3 +88,24 @@ def quality_query(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return jaccard_join.near_duplicates(read(spark, base_dir, "documents"))
+
+
+def source_mix_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much a mix of all documents takes of each, with sources weighted 5, 2, 1 and so on by name."""
+    docs = read(spark, base_dir, "documents")
+    rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weights = docs.select("source").distinct().select("source", F.get(F.array(*map(F.lit, SOURCE_WEIGHTS)), (rank - 1) % len(SOURCE_WEIGHTS)).alias("weight"))
+    return mixing.mixed_words(docs, weights).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def vector_clusters_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cluster of every vector, with the spread and a digest of the cluster's centroid."""
+    assigned, centroids = hilbert_clusters.cluster_vectors(read(spark, base_dir, "embeddings"))
+    within = lambda total: F.least(total, F.lit(hilbert_clusters.LONGEST)).cast("long")
+    known = centroids.select("cluster", within(F.col("inertia")).alias("cluster_inertia"), within(F.sum("inertia").over(Window.partitionBy())).alias("inertia"), F.sha2(F.array_join(F.col("components").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+    return assigned.join(F.broadcast(known), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def source_divergence_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the sources of each language differ from each other, and the terms typical of each."""
+    return source_divergence.source_divergences(read(spark, base_dir, "documents"))
