@@ -13,53 +13,26 @@ def _write(folder, name, text):
     (folder / name).write_text(text, encoding="utf-8")
 
 
-def test_records_json_pages(spark, tmp_path):
-    # made-up event pages for the test; the second page has a missing field and an extra field,
-    # the third is not valid JSON and the fourth has no records
-    pages = tmp_path / "events"
-    _write(pages, "p1.json", json.dumps({"status": 200, "data": [
-        {"event_id_cnty": "X1", "fatalities": "2", "notes": "محتجون أمام الوزارة"},
-        {"event_id_cnty": "X2", "fatalities": None, "notes": "workers protest"}]}))
-    _write(pages, "p2.json", json.dumps({"data": [{"event_id_cnty": "X3", "extra": 1}]}))
-    _write(pages, "p3.json", '{"data": [{"event_id_cnty": "X4"')
-    _write(pages, "p4.json", json.dumps({"data": []}))
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("event_id_cnty", "fatalities", "notes")])
-    got = sorted(tuple(r) for r in readers.read_records_json(spark, str(pages), schema).collect())
-    assert got == [("X1", "2", "محتجون أمام الوزارة"), ("X2", None, "workers protest"), ("X3", None, None)]
-
-
-def test_indicator_pages(spark, tmp_path):
-    # made-up indicator page for the test
-    page = [{"page": 1, "pages": 1}, [
-        {"date": "2020", "countryiso3code": "VLD", "country": {"id": "VL", "value": "Valdoria"},
-         "indicator": {"id": "FP.CPI.TOTL.ZG", "value": "Inflation"}, "value": 3.25},
-        {"date": "2019", "countryiso3code": "VLD", "country": {"id": "VL", "value": "Valdoria"},
-         "indicator": {"id": "FP.CPI.TOTL.ZG", "value": "Inflation"}, "value": None}]]
-    _write(tmp_path / "wb", "a.json", json.dumps(page))
-    df = readers.read_indicator_pages(spark, str(tmp_path / "wb"))
-    assert df.columns == ["year", "country_code", "country_name", "indicator_code", "indicator_name", "value"]
-    assert sorted(tuple(r) for r in df.collect()) == [
-        ("2019", "VLD", "Valdoria", "FP.CPI.TOTL.ZG", "Inflation", None),
-        ("2020", "VLD", "Valdoria", "FP.CPI.TOTL.ZG", "Inflation", 3.25)]
-
-
-def test_geojson_features(spark, tmp_path):
-    # made-up shapes for the test: one polygon, one multipolygon, one feature without properties
-    poly = {"type": "Polygon", "coordinates": [[[35.0, 31.0], [36.0, 31.0], [36.0, 32.0], [35.0, 31.0]]]}
-    multi = {"type": "MultiPolygon", "coordinates": [[[[37.0, 30.0], [38.0, 30.0], [38.0, 31.0], [37.0, 30.0]]]]}
-    fc = {"type": "FeatureCollection", "features": [
-        {"type": "Feature", "properties": {"shapeName": "Halvora", "shapeID": "S1", "shapeType": "ADM1",
-                                           "shapeGroup": "VLD"}, "geometry": poly},
-        {"type": "Feature", "properties": {"shapeName": "Qarun", "shapeID": "S2", "shapeType": "ADM1",
-                                           "shapeGroup": "VLD"}, "geometry": multi},
-        {"type": "Feature", "geometry": poly}]}
-    _write(tmp_path / "geo", "adm1.geojson", json.dumps(fc))
-    rows = sorted(readers.read_geojson(spark, str(tmp_path / "geo")).collect(), key=lambda r: str(r.shape_id))
-    assert [(r.shape_name, r.shape_id, r.shape_type, r.shape_group, r.geometry_type) for r in rows] == [
-        (None, None, None, None, "Polygon"), ("Halvora", "S1", "ADM1", "VLD", "Polygon"),
-        ("Qarun", "S2", "ADM1", "VLD", "MultiPolygon")]
-    assert json.loads(rows[1].geometry_json) == poly
-    assert json.loads(rows[2].geometry_json) == multi
+def test_lists_report_every_bad_document(spark, tmp_path):
+    # made-up documents for the test, most of them deliberately broken
+    good = {"good": '{"n": 2, "data": [{"a": "x\\n\\"y"}, {"a": null, "b": {"c": [1]}}]}', "marked": '﻿ {"data": [{"a": 1}]}\n', "none": '{"data": []}'}
+    bad = {"cut": '{"data": [{"a": 1}, {"a"', "two": '{"data": [{"a": 1}]}{"data": [{"a": 2}]}', "listed": '{"data": [{"a": 1}]},{"data": []}', "more": '{"data": []} x', "blank": "", "comma": '{"data": [{"a": 1},]}', "no list": '{"data": {"a": 1}}', "missing": '{"rows": []}', "null": '{"data": null}', "array": "[]", "number": '{"data": [{"a": 1}, 2]}', "hole": '{"data": [null]}'}
+    for name, text in (good | bad).items():
+        _write(tmp_path / "docs", f"{name.replace(' ', '-')}.json", text)
+    rows = {r.source_file.split("/")[-1][:-5].replace("-", " "): r for r in readers.read_lists(spark, str(tmp_path / "docs"), "data").collect()}
+    assert set(rows) == set(good | bad)
+    assert {n for n, r in rows.items() if r.problem} == set(bad) and all(rows[n].entries is None for n in bad)
+    assert [[json.loads(e) for e in rows[n].entries] for n in good] == [json.loads(t.lstrip("﻿"))["data"] for t in good.values()]
+
+
+def test_typed_records(spark, tmp_path):
+    # made-up records for the test: a missing field, an unknown one, and a number that can't be read
+    _write(tmp_path / "docs", "a.json", json.dumps({"data": [{"id": "X1", "n": 2, "text": "محتجون \n أمام"}, {"id": "", "n": "7"}, {"id": "X3", "n": "many", "extra": 1.5}]}))
+    _write(tmp_path / "docs", "b.json", "{")
+    rows = readers.typed_records(readers.read_lists(spark, str(tmp_path / "docs"), "data"), T.StructType.fromDDL("id string, n bigint, text string")).collect()
+    assert [tuple(r.record) for r in rows if r.record] == [("X1", 2, "محتجون \n أمام"), ("", 7, None), ("X3", None, None)]
+    assert [(r.other, r.n_unreadable) for r in rows if r.record] == [({}, 0), ({}, 0), ({"extra": "1.5"}, 1)]
+    assert [bool(r.problem) for r in rows if not r.record] == [True]
 
 
 def test_volume_timeline(spark):
@@ -74,9 +47,13 @@ def test_volume_timeline(spark):
                    ("fuel prices", "Volume Intensity", dt.date(2024, 1, 8), 0.25)]
 
 
-def test_csv_with_and_without_schema(spark, tmp_path):
-    _write(tmp_path / "csv", "econ.csv", "year,quarter,value\n2020,Q1,1.5\n2020,Q2,\n2021,Q1,2.0\n")
-    inferred = readers.read_csv(spark, str(tmp_path / "csv"))
-    assert dict(inferred.dtypes) == {"year": "int", "quarter": "string", "value": "double"}
-    typed = readers.read_csv(spark, str(tmp_path / "csv"), "year string, quarter string, value double")
-    assert sorted(tuple(r) for r in typed.collect()) == [("2020", "Q1", 1.5), ("2020", "Q2", None), ("2021", "Q1", 2.0)]
+def test_csv_columns_follow_each_header(spark, tmp_path):
+    # made-up exports for the test: other column orders, an unknown and a missing column, line breaks in fields
+    _write(tmp_path / "csv", "a.csv", 'day,topic,n\n2020-01-01," a, ""b""\r\nc ",1\n,"",x\n,,\n')
+    _write(tmp_path / "csv", "b.csv", "﻿n,more,topic , day\r\n5,?,jobs,2020-01-02\r\n")
+    _write(tmp_path / "csv", "c.csv", "topic\ntax\n")
+    _write(tmp_path / "csv", "d.csv", "topic,day\n")
+    rows = readers.read_csv(spark, str(tmp_path / "csv"), ["day", "topic", "n"]).collect()
+    assert sorted(((r.source_file[-5:], r.day, r.topic, r.n) for r in rows), key=repr) == sorted([
+        ("a.csv", "2020-01-01", ' a, "b"\r\nc ', "1"), ("a.csv", None, None, "x"), ("a.csv", None, None, None),
+        ("b.csv", "2020-01-02", "jobs", "5"), ("c.csv", None, "tax", None)], key=repr)
