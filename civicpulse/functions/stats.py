@@ -70,10 +70,14 @@ def _make_p_value_udf():
         nn = n.astype("float64").to_numpy()
         return pd.Series(np.array([p_of(a, b) for a, b in zip(rr, nn)], dtype="float64"))
 
-    return pandas_udf(p_values, DoubleType()), p_of
+    def f_tail(f: float, p: float, d: float) -> float:
+        """Upper tail of the F distribution with ``p`` and ``d`` degrees of freedom."""
+        return reg_inc_beta(d / 2.0, p / 2.0, d / (d + p * f)) if f > 0.0 else 1.0
 
+    return pandas_udf(p_values, DoubleType()), p_of, f_tail
 
-_p_value_udf, pearson_p_value = _make_p_value_udf()
+
+_p_value_udf, pearson_p_value, f_upper_tail = _make_p_value_udf()
 
 
 def p_value(r: Column | str, n: Column | str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.functions.dates import month_start, week_start_sunday
+from civicpulse.functions.text import lower_latin
 from civicpulse.operators.aggregates import top_bottom
 from civicpulse.plans.clean import clean_events, clean_media_topics, clean_search_trends, econ_monthly, national_trends
 from civicpulse.sources import store
@@ -230,6 +231,19 @@ def search_term_profile(trends: DataFrame) -> DataFrame:
     )
 
 
+def search_term_dimension(trends: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Tracked search terms by theme and language, with the data fetched for each.
+
+    Terms are compared without surrounding blanks and in lower case.  ``trends`` are the raw points,
+    ``payloads`` the raw answers; repeated rows count each time.
+    """
+    term = [F.col("search_theme"), lower_latin(F.trim("search_term")).alias("search_term"), F.col("search_language")]
+    points = trends.select(*term, F.lit(1).alias("point"), F.lit(0).alias("payload"), F.col("event_date").cast("date").alias("week"))
+    rows = points.unionByName(payloads.select(*term, F.lit(0).alias("point"), F.lit(1).alias("payload"), F.lit(None).cast("date").alias("week")))
+    return rows.groupBy("search_theme", "search_term", "search_language").agg(
+        F.sum("point").alias("n_points"), F.sum("payload").alias("n_payloads"), F.min("week").alias("first_week"), F.max("week").alias("last_week"))
+
+
 def media_topic_monthly(media: DataFrame) -> DataFrame:
     return media.groupBy(month_start("article_date").alias("month"), "topic").agg(
         F.count_distinct("article_date").alias("n_days"),
@@ -317,6 +331,12 @@ def search_term_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return search_term_profile(clean_search_trends(Tables(spark, base_dir).search_trends))
 
 
+def search_term_dimension_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build and store the list of search terms; return the stored table."""
+    t = Tables(spark, base_dir)
+    return store.write_and_read(search_term_dimension(t.search_trends, t.trend_payloads), f"{store.fresh_root(spark, 'terms')}/search_terms")
+
+
 def media_topic_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return media_topic_monthly(clean_media_topics(Tables(spark, base_dir).media_topics))
 
