@@ -1,27 +1,23 @@
-"""Event causes: keyword flags, place types, phrase extraction, learned cause classifiers and reports.
+"""Event causes: keyword flags, place types, phrase extraction, learned causes and the reports on them.
 
-Keyword rules run as JVM regular expressions (one alternation per category).  The cause
-classifiers are Spark ML pipelines (tokens and bigrams -> hashed term frequencies -> IDF ->
-multinomial naive Bayes) trained on the hand labels.  Naive Bayes fits in a single aggregation
-pass (no iterative optimiser, so no job per iteration) and its model size depends only on the
-hashed feature space and the label count, never on the data; prediction is a map-only pass.
+Keyword rules run as JVM regular expressions (one alternation per category).  Causes are learned from the
+hand labels once (``cause_model``) and stored; the reports read the stored labels.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, NGram, Normalizer, RegexTokenizer, SQLTransformer, StringIndexer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import IDF, HashingTF, NGram, Normalizer, RegexTokenizer, SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.functions.text import contains_any
-from civicpulse.operators.aggregates import rank_top
+from civicpulse.operators.aggregates import rank_top, with_share
+from civicpulse.plans.cause_model import QUOTED, learn_causes
 from civicpulse.plans.clean import clean_events, event_cause_labels
 from civicpulse.sources import store
-from civicpulse.sources.tables import Tables
+from civicpulse.sources.tables import Tables, table_path
 
 # Wording that sets the notes of one hand-labelled cause apart from those of the others, matched as
 # substrings of the lower-cased notes.  Cause phrases are labelled by the same keywords, so these leave
@@ -191,85 +187,29 @@ def extract_event_fields(ev: DataFrame) -> DataFrame:
     return ev.select("event_id_cnty", fields.alias("fields"))
 
 
-# ---------------------------------------------------------------- learned classifiers
+# ---------------------------------------------------------------- learned causes
 
-QUOTED = r"\"[^\"]*\""
+def classify_primary_cause(ev: DataFrame, labels: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """(broad cause and confidence of every event, the model's answers for the labelled ones), stored under ``root``."""
+    predicted, evaluated = learn_causes(ev, labels, "primary_cause", root)
+    return predicted.select("event_id_cnty", F.col("cause").alias("primary_cause"), F.col("confidence").alias("primary_cause_confidence")), evaluated
 
 
-def _text(ev: DataFrame) -> Column:
-    """Model text: notes without quoted banner text, plus the coded event descriptors, lower-cased."""
-    notes = F.regexp_replace(F.col("notes"), QUOTED, " ")
-    return F.lower(F.trim(F.concat_ws(" ", notes, F.col("event_type"), F.col("sub_event_type"), F.col("actor1"))))
+def classify_specific_cause(ev: DataFrame, labels: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """The same for the fine causes."""
+    predicted, evaluated = learn_causes(ev, labels, "specific_cause", root)
+    return predicted.select("event_id_cnty", F.col("cause").alias("specific_primary_cause"), F.col("confidence").alias("specific_primary_cause_confidence")), evaluated
 
 
-def cause_pipeline(label_col: str, num_features: int = 1 << 14, smoothing: float = 1.0) -> Pipeline:
-    return Pipeline(stages=[
-        StringIndexer(inputCol=label_col, outputCol="_label", stringOrderType="alphabetAsc", handleInvalid="skip"),
-        RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}]+", gaps=True, minTokenLength=2),
-        NGram(n=2, inputCol="_tokens", outputCol="_bigrams"),
-        SQLTransformer(statement="SELECT *, concat(_tokens, _bigrams) AS _terms FROM __THIS__"),
-        HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=num_features),
-        IDF(inputCol="_tf", outputCol="_features", minDocFreq=2),
-        NaiveBayes(featuresCol="_features", labelCol="_label", modelType="multinomial", smoothing=smoothing,
-                   predictionCol="_pred", probabilityCol="_prob", rawPredictionCol="_raw"),
-    ])
-
-
-def fit_cause_model(ev: DataFrame, labels: DataFrame, label_col: str) -> PipelineModel:
-    """Fit on cleaned events joined to their resolved label (rows without the label are skipped)."""
-    train = ev.join(labels.where(F.col(label_col).isNotNull()).select("event_id_cnty", label_col), "event_id_cnty")
-    return cause_pipeline(label_col).fit(train.select(_text(train).alias("_text"), label_col))
-
-
-def predict_causes(model: PipelineModel, ev: DataFrame, out_label: str, out_conf: str) -> DataFrame:
-    """(event_id_cnty, label, confidence) for every event; confidence = highest class probability."""
-    indexer = model.stages[0]
-    stages = PipelineModel(model.stages[1:])
-    scored = stages.transform(ev.select("event_id_cnty", _text(ev).alias("_text")))
-    names = IndexToString(inputCol="_pred", outputCol=out_label, labels=indexer.labels)
-    return names.transform(scored).select(
-        "event_id_cnty", out_label, F.array_max(vector_to_array("_prob")).alias(out_conf)
-    )
-
-
-def held_out_split(labels: DataFrame, test_share: int = 5, seed: int = 17) -> tuple[DataFrame, DataFrame]:
-    """Deterministic train / held-out split of labelled events by a hash of the event id (1 in ``test_share``)."""
-    bucket = F.pmod(F.xxhash64(F.col("event_id_cnty"), F.lit(seed)), F.lit(test_share))
-    return labels.where(bucket != 0), labels.where(bucket == 0)
-
-
-def accuracy_report(model: PipelineModel, ev: DataFrame, test: DataFrame, label_col: str, out_label: str,
-                    n_train: DataFrame) -> DataFrame:
-    """One row: n_test, accuracy on held-out labels and the share of the most common held-out label."""
-    pred = predict_causes(model, ev.join(test.select("event_id_cnty"), "event_id_cnty"), out_label, "_conf")
-    j = pred.join(test.select("event_id_cnty", F.col(label_col).alias("_true")), "event_id_cnty")
-    acc = j.agg(F.count(F.lit(1)).alias("n_test"), F.avg((F.col(out_label) == F.col("_true")).cast("double")).alias("accuracy"))
-    top = test.groupBy(label_col).count().agg(F.max("count").alias("_top"), F.sum("count").alias("_all"))
-    from civicpulse.operators.aggregates import attach_scalar
-
-    return attach_scalar(attach_scalar(acc, top), n_train).select(
-        F.lit(label_col).alias("label"), "n_train", "n_test", "accuracy",
-        (F.col("_top") / F.col("_all")).alias("majority_share"))
-
-
-def classify(ev: DataFrame, labels: DataFrame, label_col: str, out_label: str, out_conf: str,
-             report_dir: str | None = None) -> DataFrame:
-    """Train on all resolved labels and label every event; optionally store a held-out accuracy report."""
-    if report_dir is not None:
-        train, test = held_out_split(labels.where(F.col(label_col).isNotNull()))
-        m = fit_cause_model(ev, train, label_col)
-        n_train = train.agg(F.count(F.lit(1)).alias("n_train"))
-        store.write_version(accuracy_report(m, ev, test, label_col, out_label, n_train), report_dir)
-    model = fit_cause_model(ev, labels, label_col)
-    return predict_causes(model, ev, out_label, out_conf)
-
-
-def classify_primary_cause(ev: DataFrame, labels: DataFrame, report_dir: str | None = None) -> DataFrame:
-    return classify(ev, labels, "primary_cause", "primary_cause", "primary_cause_confidence", report_dir)
-
-
-def classify_specific_cause(ev: DataFrame, labels: DataFrame, report_dir: str | None = None) -> DataFrame:
-    return classify(ev, labels, "specific_cause", "specific_primary_cause", "specific_primary_cause_confidence", report_dir)
+def accuracy_reports(evaluated: DataFrame) -> dict[str, DataFrame]:
+    """Accuracy on unseen labels: overall, by confidence band, and by cause with its share of the labels."""
+    right, n = F.avg(F.col("correct").cast("int")).alias("accuracy"), F.count(F.lit(1)).alias("n_events")
+    band = (F.floor(F.least(F.col("confidence"), F.lit(0.99)) * 10) / 10).alias("confidence_from")
+    return {
+        "accuracy": evaluated.agg(n, right, F.avg("confidence").alias("avg_confidence")),
+        "accuracy_by_confidence": evaluated.groupBy(band).agg(n, right, F.avg("confidence").alias("avg_confidence")),
+        "accuracy_by_cause": with_share(evaluated.groupBy("true_cause").agg(n, right, F.avg("confidence").alias("avg_confidence")), "n_events"),
+    }
 
 
 def compare_cause_taxonomies(labels: DataFrame, predicted: DataFrame) -> DataFrame:
@@ -301,8 +241,6 @@ def low_confidence_queue(primary: DataFrame, specific: DataFrame, ev: DataFrame,
 def cause_trends_yearly(ev: DataFrame, pred: DataFrame) -> DataFrame:
     j = ev.select("event_id_cnty", F.year("event_date").cast("int").alias("year"), "fatalities").join(pred, "event_id_cnty")
     g = j.groupBy("year", "primary_cause").agg(F.count(F.lit(1)).alias("n_events"), F.sum("fatalities").alias("total_fatalities"))
-    from civicpulse.operators.aggregates import with_share
-
     return with_share(g, "n_events", "pct_of_year", by=["year"])
 
 
@@ -340,13 +278,30 @@ def _events(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame
     return clean_events(Tables(spark, base_dir).conflict_events, columns=columns)
 
 
-# Cleaned event columns the classifiers and their reports read.
-MODEL_EVENT_COLUMNS = ["event_id_cnty", "event_date", "fatalities", "notes", "event_type", "sub_event_type", "actor1"]
+def _tables_root(spark: SparkSession, base_dir: str) -> str:
+    """Where the causes learned from this state of the event and label tables are stored."""
+    t = [table_path(base_dir, name) for name in ("conflict_events", "event_labels")]
+    return f"{store.default_root(spark)}/causes-{store.fingerprint(spark, t)}"
+
 
+def learn_and_store(spark: SparkSession, base_dir: str, label: str) -> str:
+    """Learn ``label`` from the tables as they are now, and store causes and accuracy reports; returns the folder."""
+    t, root = Tables(spark, base_dir), f"{_tables_root(spark, base_dir)}/{label}"
+    classify = {"primary_cause": classify_primary_cause, "specific_cause": classify_specific_cause}[label]
+    predicted, evaluated = classify(clean_events(t.conflict_events, columns=["event_id_cnty", "notes"]), event_cause_labels(t.event_labels), f"{root}/model")
+    for name, report in accuracy_reports(evaluated).items():
+        store.write_version(report, f"{root}/{name}")
+    store.write_version(evaluated, f"{root}/evaluation")
+    store.write_version(predicted, f"{root}/causes")
+    return root
 
-def _inputs(spark: SparkSession, base_dir: str, columns: list[str] | None = MODEL_EVENT_COLUMNS):
-    t = Tables(spark, base_dir)
-    return clean_events(t.conflict_events, columns=columns), event_cause_labels(t.event_labels)
+
+def stored_causes(spark: SparkSession, base_dir: str, label: str, table: str = "causes") -> DataFrame:
+    """A table of ``learn_and_store``; learned now only if that was never done for these tables."""
+    root = f"{_tables_root(spark, base_dir)}/{label}"
+    if store.current_path(spark, f"{root}/causes") is None:
+        learn_and_store(spark, base_dir, label)
+    return store.read_current(spark, f"{root}/{table}")
 
 
 def cause_keyword_flags_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -382,45 +337,40 @@ def extract_event_fields_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def classify_primary_cause_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Label every cleaned event, store a held-out accuracy report and the labelled event table."""
-    ev, labels = _inputs(spark, base_dir, columns=None)
-    root = store.fresh_root(spark, "causes")
-    pred = classify_primary_cause(ev, labels, f"{root}/primary_cause_accuracy")
-    stored = store.write_and_read(pred, f"{root}/primary_cause")
-    store.write_version(ev.join(stored, "event_id_cnty", "left"), f"{root}/clean_events_with_causes")
-    return stored
+    """Learn the broad causes, store them with accuracy reports and a labelled event table; return the causes."""
+    root = learn_and_store(spark, base_dir, "primary_cause")
+    causes = store.read_current(spark, f"{root}/causes")
+    store.write_version(clean_events(Tables(spark, base_dir).conflict_events).join(causes, "event_id_cnty", "left"), f"{root}/clean_events_with_causes")
+    return causes
 
 
 def classify_specific_cause_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev, labels = _inputs(spark, base_dir)
-    root = store.fresh_root(spark, "causes")
-    return store.write_and_read(classify_specific_cause(ev, labels, f"{root}/specific_cause_accuracy"),
-                                f"{root}/specific_cause")
+    return store.read_current(spark, f"{learn_and_store(spark, base_dir, 'specific_cause')}/causes")
+
+
+def evaluate_cause_confidence_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each labelled event with the cause and confidence that a model gives which hasn't seen its label."""
+    return stored_causes(spark, base_dir, "primary_cause", "evaluation")
 
 
 def compare_cause_taxonomies_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev, labels = _inputs(spark, base_dir)
-    return compare_cause_taxonomies(labels, classify_primary_cause(ev, labels))
+    return compare_cause_taxonomies(event_cause_labels(Tables(spark, base_dir).event_labels), stored_causes(spark, base_dir, "primary_cause"))
 
 
 def confidence_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev, labels = _inputs(spark, base_dir)
-    return confidence_report(classify_primary_cause(ev, labels))
+    return confidence_report(stored_causes(spark, base_dir, "primary_cause"))
 
 
 def low_confidence_queue_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev, labels = _inputs(spark, base_dir)
-    return low_confidence_queue(classify_primary_cause(ev, labels), classify_specific_cause(ev, labels), ev)
+    return low_confidence_queue(stored_causes(spark, base_dir, "primary_cause"), stored_causes(spark, base_dir, "specific_cause"), _events(spark, base_dir, ["event_id_cnty", "notes"]))
 
 
 def cause_trends_yearly_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev, labels = _inputs(spark, base_dir)
-    return cause_trends_yearly(ev, classify_primary_cause(ev, labels))
+    return cause_trends_yearly(_events(spark, base_dir, ["event_id_cnty", "event_date", "fatalities"]), stored_causes(spark, base_dir, "primary_cause"))
 
 
 def cause_relabel_override_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev, labels = _inputs(spark, base_dir)
-    return cause_relabel_override(classify_primary_cause(ev, labels), ev)
+    return cause_relabel_override(stored_causes(spark, base_dir, "primary_cause"), _events(spark, base_dir, ["event_id_cnty", "notes"]))
 
 
 def cluster_event_notes_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def refresh_all_layers(spark: SparkSession, base_dir: str, root: str) -> DataFra
     media = keep("clean_media_topics", clean.clean_media_topics(t.media_topics))
     econ = keep("econ_monthly", clean.econ_monthly(t.econ_quarterly))
     labels = keep("event_cause_labels", clean.event_cause_labels(t.event_labels))
-    keep("event_causes", causes.classify_primary_cause(ev, labels))
+    keep("event_causes", causes.classify_primary_cause(ev, labels, f"{root}/cause_model")[0])
     # summary tables
     nat = clean.national_trends(trends)
     wk = keep("weekly_indicators", weekly.weekly_indicators(ev, media, nat))

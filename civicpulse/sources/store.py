@@ -10,7 +10,9 @@ The store lives in the shared folder named by ``spark.checkpoint.dir`` unless a
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +43,23 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of the files at ``paths``; it changes whenever a table does."""
+    digest = hashlib.sha256()
+    for path in paths:
+        fs, p = _fs(spark, path)
+        files = fs.listFiles(p, True)
+        for name in sorted(_describe(files)):
+            digest.update(name.encode())
+    return digest.hexdigest()[:16]
+
+
+def _describe(files) -> Iterator[str]:
+    while files.hasNext():
+        f = files.next()
+        yield f"{f.getPath()} {f.getLen()} {f.getModificationTime()}\n"
+
+
 def _versions(spark: SparkSession, table_dir: str) -> tuple[list[int], list[int]]:
     """(all version numbers, committed version numbers) of a table folder."""
     fs, p = _fs(spark, table_dir)

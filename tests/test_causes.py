@@ -1,5 +1,8 @@
 """Cause rules and classifiers: keyword flags on made-up notes, held-out accuracy on the labelled events."""
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from civicpulse.plans import causes, clean
@@ -39,17 +42,63 @@ def test_relabel_override(spark):
     assert not out["E2"].changed and not out["E3"].changed
 
 
-def test_classifiers_held_out_accuracy(spark, data_dir):
+def _share(rows):
+    return sum(r.correct for r in rows) / len(rows)
+
+
+@pytest.mark.parametrize(("folder", "least"), [("sf0.01", 0.8), ("odd", 0.8), ("sf0.1", 0.9)])
+def test_causes_of_unseen_labels(spark, data_dir, scratch, folder, least):
+    t = Tables(spark, f"{data_dir}/{folder}")
+    ev, labels = clean.clean_events(t.conflict_events, columns=["event_id_cnty", "notes"]), clean.event_cause_labels(t.event_labels)
+    predicted, evaluated = causes.classify_primary_cause(ev, labels, f"{scratch}/primary")
+    rows = evaluated.collect()
+    top = Counter(r.true_cause for r in rows).most_common(1)[0][1] / len(rows)
+    right = _share(rows)
+    assert right >= max(least, top + 0.3)
+    # confidences are near the share of right answers, tell more than it does, and are lower where it is wrong
+    assert abs(sum(r.confidence for r in rows) / len(rows) - right) <= 0.05
+    assert sum((r.confidence - r.correct) ** 2 for r in rows) / len(rows) <= right * (1 - right)
+    assert _share([r for r in rows if r.confidence < 0.8]) < _share([r for r in rows if r.confidence >= 0.8]) - 0.2
+    got = predicted.collect()
+    assert len(got) == ev.count() and all(r.primary_cause in causes.PRIMARY_CAUSES and 0 <= r.primary_cause_confidence <= 1 for r in got)
+    unknown = {r.event_id_cnty for r in ev.where("notes is null").collect()}
+    mean = lambda own: sum(own) / len(own)
+    assert mean([r.primary_cause_confidence for r in got if r.event_id_cnty in unknown]) < mean([r.primary_cause_confidence for r in got if r.event_id_cnty not in unknown])
+
+
+def test_specific_causes_of_unseen_labels(spark, data_dir, scratch):
     t = Tables(spark, f"{data_dir}/sf0.1")
-    ev, labels = clean.clean_events(t.conflict_events), clean.event_cause_labels(t.event_labels)
-    train, test = causes.held_out_split(labels)
-    model = causes.fit_cause_model(ev, train, "primary_cause")
-    n_train = train.agg(F.count(F.lit(1)).alias("n_train"))
-    rep = causes.accuracy_report(model, ev, test, "primary_cause", "primary_cause", n_train).first()
-    assert rep.accuracy >= 0.80 and rep.accuracy >= rep.majority_share + 0.30
-    pred = causes.predict_causes(model, ev, "primary_cause", "conf")
-    assert pred.count() == ev.count()
-    assert pred.where(F.col("primary_cause").isNull() | ~F.col("conf").between(0, 1)).count() == 0
+    labels = clean.event_cause_labels(t.event_labels)
+    _, evaluated = causes.classify_specific_cause(clean.clean_events(t.conflict_events, columns=["event_id_cnty", "notes"]), labels, f"{scratch}/specific")
+    rows = evaluated.collect()
+    pairs = Counter((r.specific_cause, r.primary_cause) for r in labels.where("specific_cause is not null").collect())
+    broad = {fine: cause for (fine, cause), _ in sorted(pairs.items(), key=lambda x: x[1])}
+    assert _share(rows) >= 0.7
+    assert sum(broad[r.true_cause] == broad[r.predicted_cause] for r in rows) >= 0.9 * len(rows)
+
+
+def test_own_label_has_no_part_in_the_answer(spark, data_dir, scratch):
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    ev, labels = clean.clean_events(t.conflict_events, columns=["event_id_cnty", "notes"]).cache(), clean.event_cause_labels(t.event_labels).select("event_id_cnty", "primary_cause")
+    one = labels.where("primary_cause = 'palestinian_solidarity'").orderBy("event_id_cnty").first().event_id_cnty
+    changed = labels.withColumn("primary_cause", F.when(F.col("event_id_cnty") == one, "environmental").otherwise(F.col("primary_cause")))
+    before, after = [causes.classify_primary_cause(ev, x, f"{scratch}/{i}")[1].where(F.col("event_id_cnty") == one).first() for i, x in enumerate((labels, changed))]
+    assert (before.predicted_cause, before.confidence) == (after.predicted_cause, after.confidence) and before.true_cause != after.true_cause
+
+
+def test_causes_without_labels(spark, scratch):
+    ev = spark.createDataFrame([("E1", "notes"), ("E2", None)], "event_id_cnty string, notes string")
+    none = spark.createDataFrame([], "event_id_cnty string, primary_cause string")
+    predicted, evaluated = causes.classify_primary_cause(ev, none, f"{scratch}/none")
+    assert sorted(map(tuple, predicted.collect())) == [("E1", "other", 0.0), ("E2", "other", 0.0)] and evaluated.count() == 0
+
+
+def test_reports_read_the_stored_causes(spark, data_dir, monkeypatch):
+    base = f"{data_dir}/sf0.001"
+    learned = causes.classify_primary_cause_job(spark, base).count()
+    monkeypatch.setattr(causes, "learn_causes", None)  # learning again would fail
+    assert causes.confidence_report_job(spark, base).agg(F.sum("n_events")).first()[0] == learned
+    assert causes.cause_relabel_override_job(spark, base).count() == learned
 
 
 def _flagged_rows(spark, folder):
