@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicpulse.sources import store
 
 PIECE_CHARS = 1 << 20
+MARKS = 1 << 27
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -28,6 +31,27 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def marked_by(keys: DataFrame, name: str) -> Callable[[Column], Column]:
+    """A test for values that may be among the column ``name`` of ``keys``: true for all that are, and for few others.
+
+    The keys' hashes are marked in a bitmap of ``MARKS`` bits, which goes to every task.  With more keys than
+    bits it only rules out less.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(MARKS))
+    parts = keys.groupBy(F.shiftright(place(name), 15).alias("part")).agg(F.bitmap_construct_agg(place(name).bitwiseAND(32767)).alias("bits")).collect()
+    marks = np.zeros((MARKS >> 15, 4096), np.uint8)
+    for r in parts:
+        marks[r.part] = np.frombuffer(r.bits, np.uint8)
+    shared = keys.sparkSession.sparkContext.broadcast(marks.ravel())
+
+    @F.pandas_udf("boolean")
+    def marked(at: pd.Series) -> pd.Series:
+        at = at.to_numpy()
+        return pd.Series((shared.value[at >> 3] >> (at & 7)) & 1 == 1)
+
+    return lambda c: marked(place(c))
+
+
 def row_numbers() -> Iterator[int]:
     """Ids for the rows of the running task, unique over all tasks and alike when a task is run again."""
     base = TaskContext.get().partitionId() << 40

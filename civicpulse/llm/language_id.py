@@ -24,7 +24,7 @@ GRAMS = (1, 2, 3)
 BUCKETS = 1 << 16
 EVIDENCE = 200
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = re.compile(r"[^\W\d_]")  # with numerals such as ½, which are no letters
 
 
 @dataclass
@@ -109,7 +109,7 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tup
                 z = np.exp(z - z.max(axis=0))
                 best, sure = z.argmax(axis=0), z.max(axis=0) / z.sum(axis=0)
                 for i, x in enumerate(rows):
-                    if LETTER.search(x):
+                    if any(m[0].isalpha() for m in LETTER.finditer(x)):
                         names[i], scores[i] = m.languages[best[i]], sure[i]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(names, pa.string()), pa.array(scores)], names=schema.names)
 

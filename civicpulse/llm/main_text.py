@@ -4,6 +4,9 @@ A page is cut into blocks of text.  A classifier gives each block a cost for bei
 boilerplate and one for being called content; these are the capacities to the two terminals.
 Blocks that follow each other in the page or within one element are tied by smoothness edges.  The
 minimum cut, found as a maximum flow, then separates content from boilerplate.
+
+The classifier is a logistic regression.  It learns from pages that mark their article by an element of
+its own, and starts from weights that serve for pages of any kind.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,43 +54,83 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden|\shidden
 _SPACE = re.compile(r"\s+")
 
 FIXED = 1000.0
+IN_ARTICLE = 4.0
 SMOOTHNESS = 1.0
+TRAINING_PAGES = 2000
+#: What speaks for a block being content: a constant, its length, its share of link text, an end of a sentence, being a
+#: heading or quotation, a copyright sign, and elements around it whose names tell of content or of boilerplate.
+START_WEIGHTS = np.array([-1.5, 0.8, -4.0, 0.7, 0.7, -3.0, 2.0, -7.0])
+PRIOR_BLOCKS = 20.0
 
 
 @dataclass
 class Block:
     text: str
     parent: int
-    inside: float
     linked: float
     tag: str
+    landmark: float = 0.0
+    good: int = 0
+    bad: int = 0
+    around: tuple = ()
+
+
+@dataclass
+class Element:
+    tag: str
+    parent: int
+    names: str
+    hidden: bool
+    size: int = 0
+
 
+def _surroundings(elements: list[Element], found: list[Block]) -> None:
+    """Tell each block what the elements around it say about it.
 
-def _weight(tag: str, attributes: str) -> float:
-    """How much an element speaks for the text in it being content; ``FIXED`` beats all else."""
-    if tag in _BOILERPLATE or _HIDDEN_STYLE.search(attributes):
-        return -FIXED
-    names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes)) if attributes else ""
-    if names and tag not in ("body", "html", "article", "main") and _BAD_NAME.search(names):
-        return -FIXED
-    if tag in _CONTENT:
-        return 4.0
-    return 2.0 if names and _GOOD_NAME.search(names) else 0.0
+    The article is the article or main element with the most text outside links, else the first h1.
+    Elements around it hold the page, so it says nothing if they are forms or have names of boilerplate.
+    """
+    for b in found:
+        elements[b.parent].size += int(len(b.text) * (1 - b.linked))
+    for e in reversed(elements[1:]):
+        elements[e.parent].size += e.size
+    marked = [i for i, e in enumerate(elements) if e.tag in _CONTENT]
+    at = max(marked, key=lambda i: elements[i].size) if marked else next((i for i, e in enumerate(elements) if e.tag == "h1"), 0)
+    around = set()
+    while at:
+        around.add(at)
+        at = elements[at].parent
+    said = [(0.0, 0, 0)]
+    for i, e in enumerate(elements[1:], 1):
+        landmark, good, bad = said[e.parent]
+        inside = landmark >= IN_ARTICLE
+        if e.hidden or (e.tag in _BOILERPLATE and not (e.tag == "form" and i in around)) or (e.tag == "header" and not inside):
+            landmark -= FIXED
+        elif e.tag in _CONTENT:
+            landmark += IN_ARTICLE
+        elif e.names:
+            bad += i not in around and e.tag != "header" and bool(_BAD_NAME.search(e.names))
+            good += not bad and bool(_GOOD_NAME.search(e.names))
+        said.append((landmark, min(good, 1), min(bad, 1)))
+    for b in found:
+        b.around = (elements[b.parent].parent, *said[b.parent])
+        b.landmark, b.good, b.bad = said[b.parent]
 
 
 def blocks(html: str) -> list[Block]:
     """The page's text, cut where an element starts or ends that isn't part of a line."""
     out: list[Block] = []
-    stack = [("", 0, 0.0)]
+    elements = [Element("", 0, "", False)]
+    stack = [("", 0)]
     opened: Counter[str] = Counter()
     parts: list[str] = []
-    size = linked = anchor = elements = at = 0
+    size = linked = anchor = at = 0
 
     def close() -> None:
         nonlocal size, linked
         if parts and (text := _SPACE.sub(" ", unescape("".join(parts))).strip()):
-            tag, element, inside = stack[-1]
-            out.append(Block(text, element, inside, linked / size if size else 0.0, tag))
+            tag, element = stack[-1]
+            out.append(Block(text, element, linked / size if size else 0.0, tag))
         parts.clear()
         size = linked = 0
 
@@ -116,28 +160,52 @@ def blocks(html: str) -> list[Block]:
         elif not m[4].endswith("/"):
             while stack[-1][0] in _CLOSES.get(tag, ()):
                 opened[stack.pop()[0]] -= 1
-            elements += 1
-            around = stack[-1][2]
-            if tag == "header" and around < 4:
-                own = -FIXED
-            else:
-                own = _weight(tag, m[4])
-            stack.append((tag, elements, around + own if own else around))
+            names = " ".join(next(filter(None, n), "") for n in _NAMES.findall(m[4])) if m[4] else ""
+            elements.append(Element(tag, stack[-1][1], names, bool(_HIDDEN_STYLE.search(m[4]))))
+            stack.append((tag, len(elements) - 1))
             opened[tag] += 1
     add(html[at:])
     close()
+    _surroundings(elements, out)
     return out
 
 
-def score(block: Block) -> float:
-    """Log-odds that a block is content."""
+def features(block: Block) -> list[float]:
+    """What the classifier sees of a block, in the order of ``START_WEIGHTS``."""
     words = block.text.count(" ") + 1
-    z = block.inside - 1.5 + min(2.5, 0.8 * math.log(words)) - 4 * block.linked
-    if block.text[-1] in ".!?:;\"”»…":
-        z += 0.7
-    if block.tag in ("h1", "h2", "h3", "h4", "pre", "blockquote"):
-        z += 0.7
-    return z - 3 * (block.text[0] == "©")
+    return [1.0, min(3.0, math.log(words)), block.linked, block.text[-1] in ".!?:;\"”»…", block.tag in ("h1", "h2", "h3", "h4", "pre", "blockquote"), block.text[0] == "©", block.good, block.bad]
+
+
+def scores_of(found: list[Block], weights: np.ndarray) -> list[float]:
+    """Log-odds that each block is content."""
+    return (np.array([features(b) for b in found], float) @ weights + [b.landmark for b in found]).tolist()
+
+
+def train(pages: DataFrame, html: str = "html", n_pages: int = TRAINING_PAGES) -> np.ndarray:
+    """Weights learned from up to ``n_pages`` pages that hold an article or main element.
+
+    Text inside that element counts as content and text outside as boilerplate; parts of it whose names
+    tell of boilerplate are left out.  The weights stay near ``START_WEIGHTS`` where the pages say little.
+    """
+
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for page in texts(batch.column(0)):
+                found = blocks(page)
+                if any(b.landmark == IN_ARTICLE for b in found):
+                    rows += [[*map(float, features(b)), float(b.landmark > 0)] for b in found if not (b.landmark > 0 and b.bad)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64()))], names=["row"])
+
+    marked = pages.where(F.lower(html).rlike("<(article|main)[\\s>]")).select(F.col(html).alias("_html")).limit(n_pages)
+    rows = np.array([r.row for r in marked.mapInArrow(examples, "row array<double>").collect()]).reshape(-1, len(START_WEIGHTS) + 1)
+    x, y, w = rows[:, :-1], rows[:, -1], START_WEIGHTS.copy()
+    for _ in range(20):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        slope = x.T @ (y - p) - PRIOR_BLOCKS * (w - START_WEIGHTS)
+        w = w + np.linalg.solve((x.T * (p * (1 - p))) @ x + PRIOR_BLOCKS * np.eye(len(w)), slope)
+    return w
 
 
 def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -197,14 +265,16 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
                     following[to[path[-1]] if path else source] += 1
 
 
-def main_text(html: str) -> str:
+def main_text(html: str, weights: np.ndarray = START_WEIGHTS) -> str:
     """The content blocks of a page, joined by single spaces; empty if it has none."""
     found = blocks(html)
-    scores = [score(b) for b in found]
+    if not found:
+        return ""
+    scores = scores_of(found, weights)
     edges, last = [], {}
     for i, b in enumerate(found):
         if i:
-            edges.append((i - 1, i, SMOOTHNESS if found[i - 1].inside == b.inside else SMOOTHNESS / 4))
+            edges.append((i - 1, i, SMOOTHNESS if found[i - 1].around == b.around else SMOOTHNESS / 4))
         if last.get(b.parent, i - 1) != i - 1:
             edges.append((last[b.parent], i, SMOOTHNESS))
         last[b.parent] = i
@@ -213,12 +283,15 @@ def main_text(html: str) -> str:
     return " ".join(b.text for b, keep in zip(found, minimum_cut(scores, edges), strict=True) if keep)
 
 
-def extract_main_text(pages: DataFrame, html: str = "html", keep: tuple[str, ...] = ("page_id", "url"), name: str = "text") -> DataFrame:
-    """The ``keep`` columns of every row with the page's main text; a null page has an empty one."""
+def extract_main_text(pages: DataFrame, html: str = "html", keep: tuple[str, ...] = ("page_id", "url"), name: str = "text", weights: np.ndarray = START_WEIGHTS) -> DataFrame:
+    """The ``keep`` columns of every row with the page's main text; a null page has an empty one.
+
+    ``weights`` come from ``train``.  An empty table gives an empty one.
+    """
     schema = T.StructType([*(pages.schema[c] for c in keep), T.StructField(name, T.StringType())])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(map(main_text, texts(batch.column(len(keep)))), pa.string())], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array([main_text(page, weights) for page in texts(batch.column(len(keep)))], pa.string())], names=schema.names)
 
     return pages.select(*keep, F.col(html).alias("_html")).mapInArrow(extract, schema)

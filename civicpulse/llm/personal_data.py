@@ -126,7 +126,7 @@ def _features(kind: Column, m: Column, votes: Column) -> Column:
 
 
 def find_candidates(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Store ``row``, a struct of the ``keep`` columns, and ``spans`` for every row.
+    """``row``, a struct of the ``keep`` columns, and ``spans`` for every row.
 
     A span has its kind, start, end, whether plain rules accept it (``base``), votes and features.
     """
@@ -151,7 +151,7 @@ def find_candidates(docs: DataFrame, text: str = "text", keep: tuple[str, ...] =
 
     passes = lambda m: F.when(_kind(m["x"]) == "card", _luhn(_digits(m["x"]))).otherwise(True)
     loose = F.transform(F.concat("written", "loose"), lambda m: row(_kind(m["x"]), m, F.lit(False), passes(m)))
-    return stored(found.select("row", F.concat(*map(plain, KINDS), loose).alias("spans")), "candidates")
+    return found.select("row", F.concat(*map(plain, KINDS), loose).alias("spans"))
 
 
 def estimate_reliability(counts: dict[tuple[str, str], int]) -> dict[tuple[str, str], float]:
@@ -201,9 +201,9 @@ def train_classifier(candidates: DataFrame) -> tuple[list[float], dict[str, floa
     return [math.log(a / yes) - math.log(b / no) for a, b in zip(sums[1], sums[0], strict=True)], {k: math.log(t[1] / t[0]) for k, t in totals.items()}
 
 
-def _accepted(candidates: DataFrame, accept: float) -> DataFrame:
-    """``row`` and the accepted ``spans``, by kind and start."""
-    weights, priors = train_classifier(candidates)
+def _accepted(candidates: DataFrame, examples: DataFrame, accept: float) -> DataFrame:
+    """``row`` and the accepted ``spans``, by kind and start; the classifier learns from ``examples``."""
+    weights, priors = train_classifier(examples)
     table = F.array(*map(F.lit, weights))
     prior = lambda s: F.coalesce(*(F.when(s["kind"] == k, v) for k, v in priors.items()), F.lit(0.0))
     odds = lambda s: F.aggregate(s["features"], prior(s), lambda t, f: t + F.get(table, f))
@@ -223,15 +223,18 @@ def find_personal_data(docs: DataFrame, text: str = "text", key: str = "doc_id",
     ``accept`` that no such span of any kind overlaps and that their own labeler calls valid.  A
     null text has no spans, and rows that repeat a key are each returned.
     """
-    return _accepted(find_candidates(docs, text, (key,)), accept).select(F.col("row")[key].alias(key), "spans")
+    candidates = stored(find_candidates(docs, text, (key,)), "candidates")
+    return _accepted(candidates, candidates, accept).select(F.col("row")[key].alias(key), "spans")
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text", accept: float = ACCEPT) -> DataFrame:
     """All columns of every row, with each span of personal data in ``text`` replaced by its kind: ``[email]``.
 
-    Of spans that overlap, the first counts.  A null text stays null.
+    Of spans that overlap, the first counts.  A null text stays null.  Only the spans are stored to learn
+    from; they are found a second time beside the texts, which costs less than another copy of these.
     """
-    found = _accepted(find_candidates(docs, text, tuple(docs.columns)), accept)
+    candidates = find_candidates(docs, text, tuple(docs.columns))
+    found = _accepted(candidates, stored(candidates.select("spans").where(F.size("spans") > 0), "candidates"), accept)
     whole = F.col("row")[text]
 
     def step(state: Column, s: Column) -> Column:

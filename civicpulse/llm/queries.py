@@ -76,7 +76,8 @@ def language_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def main_text_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """The article of every page, without what surrounds it."""
-    return main_text.extract_main_text(read(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+    pages = read(spark, base_dir, "pages")
+    return main_text.extract_main_text(pages, weights=main_text.train(pages)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def quality_query(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -50,6 +50,18 @@ def _vocabulary(model: bytes) -> list[str]:
     return [sp.id_to_piece(i).replace("▁", " ") for i in range(sp.get_piece_size()) if not special(i)]
 
 
+def _common(table: DataFrame) -> DataFrame:
+    """The most used pre-tokens, at most ``COMMON_PRE_TOKENS``, cut where a histogram of their uses allows it."""
+    short = table.where(F.length("token") <= COMMON_LENGTH).withColumn("level", F.floor(8 * F.log2("uses")).cast("int"))
+    level, left = 1 << 10, COMMON_PRE_TOKENS
+    for r in sorted(short.groupBy("level").count().collect(), reverse=True):
+        left -= r["count"]
+        if left < 0:
+            break
+        level = r["level"]
+    return short.where(F.col("level") >= level)
+
+
 def count_tokens(docs: DataFrame, model: bytes, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key``, ``n_bytes`` and ``n_tokens`` of every row, as the SentencePiece model splits its whole text.
 
@@ -67,7 +79,7 @@ def count_tokens(docs: DataFrame, model: bytes, text: str = "text", key: str = "
         find, seen = re.compile(pattern).findall, Counter()
         for batch in batches:
             for x in texts(batch.column(0)):
-                seen.update(find(" " + x) if x else ())
+                seen.update(find(" " + x.replace("▁", " ")) if x else ())
                 if len(seen) > FLUSH_AT:
                     yield pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], names=["token", "uses"])
                     seen.clear()
@@ -88,7 +100,7 @@ def count_tokens(docs: DataFrame, model: bytes, text: str = "text", key: str = "
         .mapInArrow(split, "token string, uses bigint, pieces bigint"),
         "pre-tokens",
     )
-    common = sc.broadcast({r["token"]: r["pieces"] for r in table.where(F.length("token") <= COMMON_LENGTH).orderBy(F.desc("uses"), "token").limit(COMMON_PRE_TOKENS).select("token", "pieces").collect()})
+    common = sc.broadcast({r["token"]: r["pieces"] for r in _common(table).select("token", "pieces").collect()})
     schema = T.StructType([T.StructField("row", T.LongType()), T.StructField("key", docs.schema[key].dataType), T.StructField("n_bytes", T.LongType()), T.StructField("token", T.StringType()), T.StructField("n", T.LongType())])
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +110,7 @@ def count_tokens(docs: DataFrame, model: bytes, text: str = "text", key: str = "
             row, at, size, token, n = [], [], [], [], []
             for i, x in enumerate(texts(batch.column(1))):
                 rest, total, me = Counter(), 0, next(ids)
-                for t, k in Counter(find(" " + x) if x else ()).items():
+                for t, k in Counter(find(" " + x.replace("▁", " ")) if x else ()).items():
                     if (p := known.get(t)) is None:
                         rest[t] = k
                     else:

@@ -1,10 +1,32 @@
 """Stages of the corpus pipeline on rows with repeated and missing ids; all texts are made up for the tests."""
 
 import corpus_pipeline
+from civicpulse.llm import common
 
 SCHEMA = "doc_id long, text string, lang string"
 
 
+def test_columns_named_like_results_are_kept(spark, data_dir, scratch):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    named = docs.selectExpr("*", "'a' as row", "'b' as score", "'c' as lang_pred", "'d' as doc", "'e' as spans")
+    spark.read.parquet(f"{data_dir}/sf0.001/benchmark.parquet").write.parquet(f"{scratch}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        plain, own = (stage(spark, d, scratch) for d in (docs, named))
+        assert own.columns == named.columns
+        assert sorted(map(tuple, plain.collect()), key=repr) == sorted((tuple(r)[:-5] for r in own.collect()), key=repr)
+        assert own.select("row", "score", "lang_pred", "doc", "spans").distinct().collect() == [("a", "b", "c", "d", "e")]
+
+
+def test_marked_values(spark, monkeypatch):
+    for bits in (1 << 15, 1 << 27):
+        monkeypatch.setattr(common, "MARKS", bits)
+        rows = spark.range(3000).selectExpr("struct(id, if(id % 7 = 0, null, string(id)) as s) as row")
+        keys = rows.where("row.id < 300")
+        marked = {r.row.id for r in rows.where(common.marked_by(keys, "row")(rows["row"])).collect()}
+        assert set(range(300)) <= marked and len(marked) < 500
+        assert rows.where(common.marked_by(keys.limit(0), "row")(rows["row"])).count() == 0
+
+
 def text(name, n=40):
     return " ".join(f"{name}{i}" for i in range(n))
 

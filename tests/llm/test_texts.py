@@ -37,6 +37,41 @@ def test_icons_hide_no_text():
         assert main_text.main_text(page) == "A first paragraph with a fair number of words. A second paragraph, after the icon."
 
 
+ARTICLE = "<article><h1>A title</h1><p>A paragraph with a fair number of words, as articles have.</p></article>"
+
+
+def test_names_around_an_article_say_nothing():
+    around = ["<div class='layout has-sidebar'>", "<div class='content no-sidebar'>", "<div class='post comments-open'>", "<div class=page-with-header>", "<section class='news social-policy'>", "<form id=aspnetForm>"]
+    for start in around:
+        page = f"<body><nav><a href=1>Home</a></nav>{start}{ARTICLE}<div class=sidebar><p>Read the most popular stories of the week here, chosen for you.</p></div></body>"
+        assert main_text.main_text(page) == "A title A paragraph with a fair number of words, as articles have."
+    inside = "<article><header class=entry-header><h1>A title</h1></header><p>A paragraph with a fair number of words.</p><div id=comments><p>I liked this article very much, thank you for it.</p></div></article>"
+    assert main_text.main_text(f"<header><h2>Site</h2></header>{inside}") == "A title A paragraph with a fair number of words."
+    teasers = "<div class=related><article><p>Another story that may please the readers of this one.</p></article></div>"
+    assert main_text.main_text(f"<div class=page>{inside}{teasers}</div>") == "A title A paragraph with a fair number of words."
+
+
+def test_cut_changes_blocks_that_their_neighbours_outweigh():
+    long = "<p>A paragraph with a fair number of words, as articles have.</p>"
+    page = f"<div><h1>A title of some words</h1>{long}<p>Yes</p>{long}</div><ul><li><a href=1>Home</a></li><li>More</li><li><a href=2>News</a></li></ul>"
+    found = main_text.blocks(page)
+    alone = [b.text for b, s in zip(found, main_text.scores_of(found, main_text.START_WEIGHTS), strict=True) if s > 0]
+    assert "Yes" not in alone and "Yes" in main_text.main_text(page) and "More" not in main_text.main_text(page)
+
+
+def test_learned_weights(spark, data_dir):
+    pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
+    weights = main_text.train(pages)
+    assert (weights != main_text.START_WEIGHTS).any() and (main_text.train(pages.limit(0)) == main_text.START_WEIGHTS).all()
+    # without the landmark elements the learned classifier and the cut find nearly all of the same text
+    same = lost = 0
+    for html in [r.html for r in pages.limit(100).collect() if r.html]:
+        whole, bare = main_text.main_text(html, weights), main_text.main_text(re.sub("</?(article|nav|footer)>", lambda m: "</div>" if m[0][1] == "/" else "<div>", html), weights)
+        same += len(set(whole.split()) & set(bare.split()))
+        lost += len(set(whole.split()) ^ set(bare.split()))
+    assert lost < 0.1 * same
+
+
 def test_cut_is_minimal():
     rng = random.Random(1)
     for _ in range(100):
@@ -78,7 +113,7 @@ def test_language_on_held_out_rows(spark, data_dir):
     model = language_id.train(docs.where("doc_id % 4 != 1"))
     named = language_id.predict(docs.where("doc_id % 4 = 1"), model, keep=("doc_id", "lang"))
     assert named.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
-    odd = spark.createDataFrame([(1, None), (2, "12 !")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, "12 !"), (3, "½ ² ③ _")], "doc_id long, text string")
     assert {(r.lang_pred, r.score) for r in language_id.predict(odd, model).collect()} == {("und", 0.0)}
 
 

@@ -11,7 +11,7 @@ import pytest
 from civicpulse.llm import piece_lattice, token_counts, token_files
 from civicpulse.sources import store
 
-TEXTS = ["", None, " ", "  two  spaces ", "a\n\nb\tc", "😀é中文字符 naïve", "x" * 500, "The quick brown fox; it's 12,345 m² <s> </s>", "Same", "Same"]
+TEXTS = ["", None, " ", "  two  spaces ", "a\n\nb\tc", "😀é中文字符 naïve", "x" * 500, "The quick brown fox; it's 12,345 m² <s> </s>", "Same", "Same", "a▁b ▁c▁▁", "▁"]
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +34,8 @@ def test_pieces_equal_the_library(spark, docs):
     ids = {r.doc_id: library.encode(r.text or "") for r in docs.collect()}
     encoded = piece_lattice.decode(piece_lattice.encode(docs, pieces), pieces).collect()
     assert {r.doc_id: r.ids for r in encoded} == ids
-    assert {r.doc_id: r.decoded for r in encoded} == {r.doc_id: r.text or "" for r in docs.collect()}
+    # the model's sign for a space and a space have the same ids
+    assert {r.doc_id: r.decoded for r in encoded} == {r.doc_id: (r.text or "").replace("▁", " ") for r in docs.collect()}
     assert {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, model).collect()} == {k: len(x) for k, x in ids.items()}
 
 
@@ -52,6 +53,14 @@ def test_decoding_keeps_null_and_empty_lists(spark):
     assert [r.decoded for r in piece_lattice.decode(rows.coalesce(1), pieces).orderBy("doc_id").collect()] == [None, "", '!"#']
 
 
+def test_common_pre_tokens_are_bounded(spark, monkeypatch):
+    table = spark.createDataFrame([(f"t{i}", 1 + 5000 // (i + 1)) for i in range(300)] + [("x" * 99, 9999)], "token string, uses long")
+    for most in (0, 10, 100, 301):
+        monkeypatch.setattr(token_counts, "COMMON_PRE_TOKENS", most)
+        kept = {r.token for r in token_counts._common(table).collect()}
+        assert most * 0.7 <= len(kept) <= most and kept == {f"t{i}" for i in range(len(kept))} or most == 301 and len(kept) == 300
+
+
 def test_files_give_the_ids_back(spark, docs):
     from tokenizers import Tokenizer
 
