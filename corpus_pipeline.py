@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.llm import decontamination, jaccard_join, language_id, personal_data, piece_lattice
-from civicpulse.llm.common import read, stored
+from civicpulse.llm.common import marked_by, read, stored
 from civicpulse.llm.queries import held_out, tokenizer_file
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -29,8 +29,9 @@ MIN_LANGUAGE_SCORE = 0.5
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents with a recognised language, and correct ``lang``."""
     model = language_id.train(docs.where(~held_out()))
-    named = language_id.predict(docs, model, keep=tuple(docs.columns))
-    return named.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    named = language_id.predict(docs.select(F.struct("*").alias("doc"), "text"), model, keep=("doc",))
+    sure = named.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+    return sure.select(F.col("doc").withField("lang", F.col("lang_pred")).alias("doc")).select("doc.*")
 
 
 def _row() -> Column:
@@ -44,22 +45,27 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     A document without an id stays only if none of its group has one.  Of rows with the same id and
     text one stays, whatever their other columns hold.
     """
-    rows = docs.withColumn("row", _row())
-    groups = jaccard_join.near_duplicates(rows, key="row")
+    groups = jaccard_join.near_duplicates(docs.select(_row().alias("row"), "text"), key="row")
     judged = groups.groupBy("row").agg(F.max(F.col("row") != F.col("component_id")).alias("dropped"), F.count("*").alias("copies"))
     judged = stored(judged.where("dropped or copies > 1"), "judged")
-    kept = rows.join(judged, "row", "left_anti")
-    repeated = judged.where("not dropped")
-    if not repeated.isEmpty():
-        kept = kept.unionByName(rows.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
-    return kept.select(docs.columns)
+    return _without(docs, judged, judged.where("dropped"), once=True)
+
+
+def _without(docs: DataFrame, doubtful: DataFrame, dropped: DataFrame, once: bool = False) -> DataFrame:
+    """``docs`` without the rows in ``dropped``; with ``once``, of equal rows in ``doubtful`` one stays.
+
+    Only rows that a bitmap marks as possibly doubtful are moved to be compared; the rest stays in place.
+    """
+    marked = marked_by(doubtful, "row")(_row())
+    rest = docs.where(marked).select(_row().alias("row"), F.struct("*").alias("doc")).join(dropped.select("row"), "row", "left_anti")
+    return docs.where(~marked).unionByName((rest.dropDuplicates(["row"]) if once else rest).select("doc.*"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents without a passage of the benchmark; other texts under the same id have no say."""
-    rows = docs.withColumn("row", _row())
-    found = decontamination.find_contamination(rows, read(spark, sf_dir, "benchmark"), key="row")
-    return rows.join(found.where("n_hit > 0").select("row"), "row", "left_anti").select(docs.columns)
+    found = decontamination.find_contamination(docs.select(_row().alias("row"), "text"), read(spark, sf_dir, "benchmark"), key="row")
+    found = stored(found.where("n_hit > 0").select("row"), "contaminated")
+    return _without(docs, found, found)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
