@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,10 +43,10 @@ def marked_by(keys: DataFrame, name: str) -> Callable[[Column], Column]:
         marks[r.part] = np.frombuffer(r.bits, np.uint8)
     shared = keys.sparkSession.sparkContext.broadcast(marks.ravel())
 
-    @F.pandas_udf("boolean")
-    def marked(at: pd.Series) -> pd.Series:
+    @F.arrow_udf("boolean")
+    def marked(at: pa.Array) -> pa.Array:
         at = at.to_numpy()
-        return pd.Series((shared.value[at >> 3] >> (at & 7)) & 1 == 1)
+        return pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
 
     return lambda c: marked(place(c))
 

@@ -151,7 +151,8 @@ def find_candidates(docs: DataFrame, text: str = "text", keep: tuple[str, ...] =
 
     passes = lambda m: F.when(_kind(m["x"]) == "card", _luhn(_digits(m["x"]))).otherwise(True)
     loose = F.transform(F.concat("written", "loose"), lambda m: row(_kind(m["x"]), m, F.lit(False), passes(m)))
-    return found.select("row", F.concat(*map(plain, KINDS), loose).alias("spans"))
+    # exploded from an array of one, the spans are computed once, however often they are used
+    return found.select("row", F.explode(F.array(F.concat(*map(plain, KINDS), loose))).alias("spans"))
 
 
 def estimate_reliability(counts: dict[tuple[str, str], int]) -> dict[tuple[str, str], float]:
