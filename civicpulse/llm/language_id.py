@@ -90,12 +90,13 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tup
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
+    place = keep.index(text) if text in keep else len(keep)  # no text is sent twice
     schema = T.StructType([docs.schema[c] for c in keep] + [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         for batch in batches:
-            rows = texts(batch.column(len(keep)))
+            rows = texts(batch.column(place))
             sums, grams = np.zeros((len(m.languages), len(rows))), np.zeros(len(rows))
             for owner, starts, codes in code_point_chunks(x.lower() for x in rows):
                 np.add.at(grams, owner, len(GRAMS) * np.diff(np.append(starts, len(codes))))
@@ -113,4 +114,4 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tup
                         names[i], scores[i] = m.languages[best[i]], sure[i]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(names, pa.string()), pa.array(scores)], names=schema.names)
 
-    return docs.select(*keep, F.col(text).alias("_text")).mapInArrow(score, schema)
+    return docs.select(*keep, *([] if text in keep else [F.col(text).alias("_text")])).mapInArrow(score, schema)

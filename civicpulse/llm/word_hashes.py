@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 SPACES = b" \t\n\v\f\r"
 

@@ -29,9 +29,10 @@ MIN_LANGUAGE_SCORE = 0.5
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents with a recognised language, and correct ``lang``."""
     model = language_id.train(docs.where(~held_out()))
-    named = language_id.predict(docs.select(F.struct("*").alias("doc"), "text"), model, keep=("doc",))
+    place = {c: f"_{i}" for i, c in enumerate(docs.columns)}  # a table may have columns named like the results
+    named = language_id.predict(docs.toDF(*place.values()), model, text=place["text"], keep=tuple(place.values()))
     sure = named.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return sure.select(F.col("doc").withField("lang", F.col("lang_pred")).alias("doc")).select("doc.*")
+    return sure.select(*[F.col("lang_pred" if c == "lang" else own).alias(c) for c, own in place.items()])
 
 
 def _row() -> Column:
