@@ -59,6 +59,14 @@ def row_numbers() -> Iterator[int]:
         base += 1
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that less is held at once besides the data that came from Spark."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+        pa.default_memory_pool().release_unused()
+
+
 def texts(column: pa.ChunkedArray | pa.Array) -> list[str]:
     """The column's strings; a null counts as an empty text."""
     return [t or "" for t in column.to_pylist()]

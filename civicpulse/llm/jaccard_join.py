@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicpulse.llm.common import stored
+from civicpulse.llm.common import small_batches, stored
 from civicpulse.llm.components import components
 from civicpulse.llm.word_hashes import BASE, mix, shingle_sets
 
@@ -80,7 +80,7 @@ def describe_sets(docs: DataFrame, text: str, key: str, size: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, sizes, signatures, sketches, held, total = [], [], [], [], [], 0
             for x in shingle_sets(batch.column(1), size):
                 ids.append(_set_id(x))
@@ -193,7 +193,7 @@ def shingles_of(docs: DataFrame, wanted: DataFrame, text: str, size: int) -> Dat
         marked, seen = np.unpackbits(shared.value), set()
         ids, sizes, first, tokens, total = [], [], [], [], 0
         block = lambda: pa.record_batch([pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), pa.array(first, pa.binary()), pa.array(tokens, pa.binary())], names=["set", "n", "first", "tokens"])
-        for batch in batches:
+        for batch in small_batches(batches):
             for x in shingle_sets(batch.column(0), size):
                 me = _set_id(x)
                 if marked[me % COUNTERS] and me not in seen and len(x):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicpulse.llm.common import code_point_chunks, hashed_grams, texts
+from civicpulse.llm.common import code_point_chunks, hashed_grams, small_batches, texts
 
 GRAMS = (1, 2, 3)
 BUCKETS = 1 << 16
@@ -47,7 +47,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", smoothing
         known: dict[str, int] = {}
         sums = np.zeros((0, BUCKETS + 1), np.int64)
         rows: list[int] = []
-        for batch in batches:
+        for batch in small_batches(batches):
             of = [known.setdefault(x, len(known)) for x in batch.column(1).to_pylist()]
             rows += [0] * (len(known) - len(rows))
             sums = np.concatenate([sums, np.zeros((len(known) - len(sums), BUCKETS + 1), np.int64)])
@@ -95,7 +95,7 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tup
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = texts(batch.column(place))
             sums, grams = np.zeros((len(m.languages), len(rows))), np.zeros(len(rows))
             for owner, starts, codes in code_point_chunks(x.lower() for x in rows):
