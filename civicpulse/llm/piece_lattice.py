@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicpulse.llm.common import stored, texts
+from civicpulse.llm.common import small_batches, stored, texts
 from civicpulse.llm.token_counts import COARSE, pre_token_pattern
 
 COMMON_PRE_TOKENS = 1 << 18
@@ -93,7 +93,7 @@ def frequent_pre_tokens(docs: DataFrame, pattern: str, text: str = "text") -> Da
             often = {t: n for t, n in uses.items() if n > 1 and len(t) <= COMMON_LENGTH} | {"": len(uses)}
             return pa.record_batch([pa.array(often.keys(), pa.string()), pa.array(often.values(), pa.int64())], names=["token", "uses"])
 
-        for batch in batches:
+        for batch in small_batches(batches):
             for x in texts(batch.column(0)):
                 seen.update(words(x))
                 if len(seen) > FLUSH_AT:
@@ -188,7 +188,7 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", key: str = "doc_
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each text one row with its packed ids and the numbers of the pre-tokens that are missing there; then a row for each different one of these."""
         split = splitter()
-        for batch in (b.slice(i, BATCH_ROWS) for b in batches for i in range(0, b.num_rows, BATCH_ROWS)):
+        for batch in small_batches(batches, BATCH_ROWS):
             at, nth, token, known, gaps = [], [], [], [], []
             for i, x in enumerate(texts(batch.column(3))):
                 packed, others = split(x)
@@ -207,7 +207,7 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", key: str = "doc_
             yield pa.RecordBatch.from_arrays([batch.column(0).take(at), pa.array(nth, pa.int32()), pa.array(token, pa.string()), heads], names=["row", "nth", "token", "head"])
 
     def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, BATCH_ROWS) for b in batches for i in range(0, b.num_rows, BATCH_ROWS)):
+        for batch in small_batches(batches, BATCH_ROWS):
             out = []
             for own, gaps, rest in zip(*(batch.column(i).to_pylist() for i in (3, 4, 5)), strict=True):
                 own = np.frombuffer(zlib.decompress(own), width)
@@ -243,7 +243,7 @@ def decode(encoded: DataFrame, pieces: Pieces, ids: str = "ids", name: str = "de
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pa.array([table.value.get(i) for i in range(max(table.value) + 1)], pa.large_binary())
-        for batch in (b.slice(i, BATCH_ROWS) for b in batches for i in range(0, b.num_rows, BATCH_ROWS)):
+        for batch in small_batches(batches, BATCH_ROWS):
             lists = batch.column(keep.index(ids))
             sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
             parts = known.take(lists.flatten())  # the bytes of all pieces, one after another
