@@ -8,9 +8,12 @@ Bloom filter on the document id let a reader skip the stripes that can't hold a
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -23,37 +26,43 @@ from civicpulse.llm.common import texts
 
 CACHED_WORDS = 400_000
 BATCH_IDS = 1 << 22
+PLAIN = re.compile("[a-z]+").fullmatch
 
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str):
-    """The tokenizer and its cache of words, kept from task to task in one Python worker."""
+    """The tokenizer, its bare model for plain words (or None) and its cache of words, kept from task to task in one Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(tokenizer), {"": b""}
+    model = Tokenizer.from_str(tokenizer)
+    clean, split = model.normalizer, model.pre_tokenizer
+    whole = all((clean is None or clean.normalize_str(w) == w) and (split is None or [t for t, _ in split.pre_tokenize_str(w)] == [w]) for w in (ascii_lowercase, *ascii_lowercase))
+    return model, Tokenizer(model.model) if whole else None, {"": b""}
 
 
 def encode_texts(tokenizer: str, rows: list[str]) -> Iterator[bytes]:
     """Ids of each text as unsigned 32-bit integers.
 
     The tokenizer must drop white space and let no token reach over it; then a text's ids are
-    those of its words, and each word needs encoding only once.
+    those of its words, and each word needs encoding only once.  Words of the letters a to z go
+    straight to the model where the tokenizer's rules leave these letters as they are and together.
     """
-    model, cache = _encoder(tokenizer)
-    split = [x.replace("\n", " ").replace("\t", " ").split(" ") for x in rows]
-    for start in range(0, len(split), 500):
-        part = split[start : start + 500]
+    model, bare, cache = _encoder(tokenizer)
+    for start in range(0, len(rows), 500):
+        part = [x.replace("\n", " ").replace("\t", " ").split(" ") for x in rows[start : start + 500]]
         if len(cache) > CACHED_WORDS:
             for w in list(cache)[CACHED_WORDS // 2 :]:  # common words came first
                 del cache[w]
-        new = list({w for words in part for w in words if w not in cache})
-        for at in range(0, len(new), 20_000):
-            some = new[at : at + 20_000]
-            for w, e in zip(some, model.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                cache[w] = np.array(e.ids, "<u4").tobytes()
+        new = set().union(*part).difference(cache)
+        plain = set(filter(PLAIN, new)) if bare else set()
+        for encoder, group in ((bare, list(plain)), (model, list(new - plain))):
+            for at in range(0, len(group), 20_000):
+                some = group[at : at + 20_000]
+                for w, e in zip(some, encoder.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                    cache[w] = array("I", e.ids).tobytes()
         for words in part:
-            yield b"".join([cache[w] for w in words])
+            yield b"".join(map(cache.__getitem__, words))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, text: str = "text", key: str = "doc_id") -> None:
