@@ -37,7 +37,6 @@ COMMON_LENGTH = 64
 FLUSH_AT = 1 << 18
 TASK_PRE_TOKENS = 1 << 15
 BATCH_ROWS = 500
-NO_PIECE = (1 << 17) - 1
 
 
 @dataclass
@@ -105,51 +104,65 @@ def frequent_pre_tokens(docs: DataFrame, pattern: str, text: str = "text") -> Da
 
 
 def encode_pre_tokens(tokens: DataFrame, pieces: Pieces, partitions: int) -> DataFrame:
-    """``row``, ``nth``, ``token`` and ``ids``, the model's ids, of each different (``row``, ``nth``) with its ``token``.
+    """``row``, ``nth``, ``token`` and ``ids`` of each different (``row``, ``nth``) with its ``token``.
 
-    A row without a token has no ids; it brings ``head`` along, and ``copies`` says how often it came.
-    The result is partitioned by ``row``.  An edge is one number, so that the many edges take little
-    room: from the highest bits on its place in the order of merges (0 for a single character),
-    start, length and piece id.
+    The ids are the model's, but a character that joins no longer piece is given as -1 less its code
+    point; ``spell_characters`` turns it into ids.  A row without a token has no ids; it brings ``head``
+    along, and ``copies`` says how often it came.  The result is partitioned by ``row``.  An edge is one
+    number, so that the many edges take little room: from the highest bits on its place in the order
+    of merges, start, length and piece id.  Single characters need no edges.
     """
-    if max(*pieces.ids, *pieces.order) >= NO_PIECE - 1:
+    if max(*pieces.ids, *pieces.order) >= 1 << 17:
         raise ValueError("the vocabulary is too large for the packed edges")
-    vocabulary = tokens.sparkSession.createDataFrame(list(zip(pieces.text, pieces.ids, pieces.order, strict=True)), "piece string, id int, merge int")
+    longer = [p for p in zip(pieces.text, pieces.ids, pieces.order, strict=True) if len(p[0]) > 1]
+    vocabulary = tokens.sparkSession.createDataFrame(longer, "piece string, id int, merge int")
     longest = max(map(len, pieces.text))
-    starts = tokens.repartition(partitions, "row").select("*", F.explode_outer(F.sequence(F.lit(0), F.length("token") - 1)).alias("start"))
-    parts = starts.select("*", F.explode_outer(F.when(F.col("start").isNotNull(), F.sequence(F.lit(1), F.least(F.lit(longest), F.length("token") - F.col("start"))))).alias("size"))
+    # Each token also keeps its first character, which brings the token along where no edge is found.
+    starts = tokens.repartition(partitions, "row").select("*", F.explode_outer(F.sequence(F.lit(0), F.length("token") - F.when(F.length("token") > 1, 2).otherwise(1))).alias("start"))
+    sizes = F.sequence(F.when(F.col("start") == 0, 1).otherwise(2), F.least(F.lit(longest), F.length("token") - F.col("start")))
+    parts = starts.select("*", F.explode_outer(F.when(F.col("start").isNotNull(), sizes)).alias("size"))
     edges = parts.withColumn("piece", F.expr("substring(token, start + 1, size)")).join(F.broadcast(vocabulary), "piece", "left").where("id is not null or size = 1 or token is null")
-    packed = F.expr(f"shiftleft(if(size > 1, merge + 1L, 0L), 46) + shiftleft(cast(start as bigint), 22) + shiftleft(cast(size as bigint), 17) + coalesce(id, {NO_PIECE})")
-    once = F.when((F.col("start") == 0) & (F.col("size") == 1), F.col("token"))
-    lattice = edges.select("row", "nth", "head", once.alias("token"), F.when(F.col("size").isNotNull(), packed).alias("edge")).groupBy("row", "nth").agg(
+    packed = F.expr("shiftleft(cast(merge as bigint), 46) + shiftleft(cast(start as bigint), 22) + shiftleft(cast(size as bigint), 17) + id")
+    lattice = edges.select("row", "nth", "head", F.when(F.col("size") == 1, F.col("token")).alias("token"), packed.alias("edge")).groupBy("row", "nth").agg(
         F.first("head", ignorenulls=True).alias("head"), F.count("head").alias("copies"), F.max("token").alias("token"), F.sort_array(F.collect_set("edge")).alias("edges")
     )
 
     start = lambda e: F.shiftright(e, 22).bitwiseAND(F.lit((1 << 24) - 1)).cast("int")
-    end = lambda e: start(e) + F.shiftright(e, 17).bitwiseAND(F.lit(31)).cast("int")
+    size = lambda e: F.shiftright(e, 17).bitwiseAND(F.lit(31)).cast("int")
 
     def apply(cuts: Column, e: Column) -> Column:
         at = F.array_position(cuts, start(e)).cast("int")
-        joins = (e >= 1 << 46) & (at > 0) & (F.get(cuts, at + 1) == end(e))
+        joins = (at > 0) & (F.get(cuts, at + 1) == start(e) + size(e))
         return F.when(F.coalesce(joins, F.lit(False)), F.array_remove(cuts, F.get(cuts, at))).otherwise(cuts)
 
     cut = lattice.withColumn("cuts", F.aggregate("edges", F.sequence(F.lit(0), F.length("token")), apply))
     between = F.size("cuts") - 1
     spans = F.zip_with(F.slice("cuts", 1, between), F.slice("cuts", 2, between), lambda a, b: F.shiftleft(a.cast("bigint"), 5) + b - a)
-    on_path = lambda own: F.filter("edges", lambda e: F.array_contains(own, F.shiftright(e, 17).bitwiseAND(F.lit((1 << 29) - 1))))
-    path = F.get(F.transform(F.array(spans), on_path), F.lit(0))  # the spans are worked out once, not for each edge
-    in_order = F.sort_array(F.transform(path, lambda e: e.bitwiseAND(F.lit((1 << 46) - 1))))
 
-    # A character that is no piece is written as its bytes.
-    codes = F.array(*map(F.lit, pieces.byte_ids))
+    def path(own: Column) -> Column:
+        joined = F.filter("edges", lambda e: F.array_contains(own, F.shiftright(e, 17).bitwiseAND(F.lit((1 << 29) - 1))))
+        single = F.filter(own, lambda s: s.bitwiseAND(F.lit(31)) == 1)
+        return F.concat(F.transform(joined, lambda e: e.bitwiseAND(F.lit((1 << 46) - 1))), F.transform(single, lambda s: F.shiftleft(s, 17)))
 
-    def ids(e: Column) -> Column:
-        raw = F.hex(F.substring(F.col("token"), start(e) + 1, F.lit(1)))
-        byte = lambda i: F.get(codes, F.conv(F.substring(raw, 2 * i + 1, F.lit(2)), 16, 10).cast("int"))
-        own = e.bitwiseAND(F.lit(NO_PIECE)).cast("int")
-        return F.when(own != NO_PIECE, F.array(own)).otherwise(F.transform(F.sequence(F.lit(0), (F.length(raw) / 2).cast("int") - 1), byte))
+    in_order = F.sort_array(F.get(F.transform(F.array(spans), path), F.lit(0)))  # the spans are worked out once, not for each edge
+    character = lambda e: -1 - F.ascii(F.substring(F.col("token"), start(e) + 1, F.lit(1)))
+    ids = F.transform(in_order, lambda e: F.when(size(e) == 1, character(e)).otherwise(e.bitwiseAND(F.lit((1 << 17) - 1)).cast("int")))
+    return cut.select("row", "nth", "head", "copies", "token", ids.alias("ids"))
 
-    return cut.select("row", "nth", "head", "copies", "token", F.flatten(F.transform(in_order, ids)).alias("ids"))
+
+def spell_characters(ids: list[int], characters: dict[str, int], byte_ids: list[int]) -> list[int]:
+    """Replace the characters among the ids by their pieces, or by their bytes where they are no piece."""
+    if min(ids) >= 0:
+        return ids
+    out = []
+    for i in ids:
+        if i >= 0:
+            out.append(i)
+        elif (own := characters.get(chr(-1 - i))) is not None:
+            out.append(own)
+        else:
+            out += [byte_ids[b] for b in chr(-1 - i).encode()]
+    return out
 
 
 def encode(docs: DataFrame, pieces: Pieces, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -165,7 +178,8 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", key: str = "doc_
     frequent = encode_pre_tokens(top.select(F.xxhash64("token").alias("row"), F.lit(0).alias("nth"), "token", F.lit(None).cast("string").alias("head")), pieces, least).select("token", "ids").toArrow()
     width = np.dtype("<u2" if max(*pieces.ids, *pieces.byte_ids) < (1 << 16) - 1 else "<u4")
     mark = np.array(np.iinfo(width).max, width).tobytes()
-    common = spark.sparkContext.broadcast({t: np.array(x, width).tobytes() for t, x in zip(frequent["token"].to_pylist(), frequent["ids"].to_pylist(), strict=True)})
+    characters, byte_ids = {p: i for p, i in zip(pieces.text, pieces.ids, strict=True) if len(p) == 1}, pieces.byte_ids
+    common = spark.sparkContext.broadcast({t: np.array(spell_characters(x, characters, byte_ids), width).tobytes() for t, x in zip(frequent["token"].to_pylist(), frequent["ids"].to_pylist(), strict=True)})
 
     def splitter() -> Callable[[str], tuple[bytes, list[str]]]:
         """A function that gives the packed ids of a text, with ``mark`` for each pre-token that isn't common, and these pre-tokens."""
@@ -212,7 +226,7 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", key: str = "doc_
             for own, gaps, rest in zip(*(batch.column(i).to_pylist() for i in (3, 4, 5)), strict=True):
                 own = np.frombuffer(zlib.decompress(own), width)
                 if gaps:
-                    by_number = {w["nth"]: w["ids"] for w in rest}
+                    by_number = {w["nth"]: spell_characters(w["ids"], characters, byte_ids) for w in rest}
                     parts = [by_number[n] for n in np.frombuffer(gaps, "<i4").tolist()]
                     missing = own == np.iinfo(width).max
                     sizes = np.ones(len(own), np.int64)
