@@ -13,7 +13,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from string import ascii_lowercase
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from civicpulse.llm.common import texts
 
 CACHED_WORDS = 400_000
 BATCH_IDS = 1 << 22
-PLAIN = re.compile("[a-z]+").fullmatch
+PLAIN = re.compile("[A-Za-z]+").fullmatch
 
 
 @lru_cache(maxsize=1)
@@ -37,7 +37,10 @@ def _encoder(tokenizer: str):
 
     model = Tokenizer.from_str(tokenizer)
     clean, split = model.normalizer, model.pre_tokenizer
-    whole = all((clean is None or clean.normalize_str(w) == w) and (split is None or [t for t, _ in split.pre_tokenize_str(w)] == [w]) for w in (ascii_lowercase, *ascii_lowercase))
+    parts = lambda w: [t for t, _ in split.pre_tokenize_str(clean.normalize_str(w))]
+    letters = (ascii_letters, *ascii_letters)
+    added = [t.content for t in model.get_added_tokens_decoder().values()]
+    whole = clean is not None and split is not None and not any(map(PLAIN, added)) and all(parts(w) == [w.lower()] for w in letters)
     return model, Tokenizer(model.model) if whole else None, {"": b""}
 
 
@@ -45,8 +48,8 @@ def encode_texts(tokenizer: str, rows: list[str]) -> Iterator[bytes]:
     """Ids of each text as unsigned 32-bit integers.
 
     The tokenizer must drop white space and let no token reach over it; then a text's ids are
-    those of its words, and each word needs encoding only once.  Words of the letters a to z go
-    straight to the model where the tokenizer's rules leave these letters as they are and together.
+    those of its words, and each word needs encoding only once.  Words of ASCII letters go straight
+    to the model where the tokenizer's rules only write these letters in lower case.
     """
     model, bare, cache = _encoder(tokenizer)
     for start in range(0, len(rows), 500):
@@ -56,10 +59,10 @@ def encode_texts(tokenizer: str, rows: list[str]) -> Iterator[bytes]:
                 del cache[w]
         new = set().union(*part).difference(cache)
         plain = set(filter(PLAIN, new)) if bare else set()
-        for encoder, group in ((bare, list(plain)), (model, list(new - plain))):
+        for encoder, group, form in ((bare, list(plain), str.lower), (model, list(new - plain), str)):
             for at in range(0, len(group), 20_000):
                 some = group[at : at + 20_000]
-                for w, e in zip(some, encoder.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                for w, e in zip(some, encoder.encode_batch_fast(list(map(form, some)), add_special_tokens=False), strict=True):
                     cache[w] = array("I", e.ids).tobytes()
         for words in part:
             yield b"".join(map(cache.__getitem__, words))
