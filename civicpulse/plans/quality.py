@@ -184,32 +184,42 @@ def source_freshness_tiers(t: Tables, as_of: str, warn_days: int = 7, error_days
     return u.select("source_name", "latest_loaded", hours.alias("age_hours"), status.alias("status"))
 
 
-def column_profile(df: DataFrame) -> DataFrame:
-    """Per column: null_pct, distinct non-null count, mean for numeric columns (one pass)."""
-    numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)}
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, c in enumerate(df.columns):
-        col = F.col(f"`{c}`")
-        aggs += [F.count(F.when(col.isNull(), 1)).alias(f"_z{i}"), F.count_distinct(col).alias(f"_d{i}"),
-                 (F.avg(col) if c in numeric else F.lit(None).cast("double")).alias(f"_m{i}")]
-    agg = df.agg(*aggs)
-    rows = _rows([(F.lit(c).alias("column_name"),
-                   F.when(F.col("_n") > 0, 100.0 * F.col(f"_z{i}") / F.col("_n")).alias("null_pct"),
-                   F.col(f"_d{i}").cast("long").alias("n_distinct"), F.col(f"_m{i}").cast("double").alias("mean"))
-                  for i, c in enumerate(df.columns)])
-    return agg.select(F.inline(rows))
-
+def column_profiles(df: DataFrame, snapshots: dict[str, F.Column]) -> DataFrame:
+    """Per column and snapshot: percentage of nulls, distinct non-null values, and mean of numeric columns.
 
-def profile_drift(old: DataFrame, new: DataFrame) -> DataFrame:
-    o = column_profile(old).select("column_name", F.col("null_pct").alias("old_null_pct"),
-                                   F.col("n_distinct").alias("old_distinct"), F.col("mean").alias("old_mean"))
-    n = column_profile(new).select("column_name", F.col("null_pct").alias("new_null_pct"),
-                                   F.col("n_distinct").alias("new_distinct"), F.col("mean").alias("new_mean"))
-    j = o.join(n, "column_name", "full")
-    return j.select("column_name", "old_null_pct", "new_null_pct", "old_distinct", "new_distinct", "old_mean", "new_mean",
-                    (F.col("new_null_pct") - F.col("old_null_pct")).alias("null_pct_change"),
-                    (F.col("new_distinct") - F.col("old_distinct")).alias("distinct_change"),
-                    (F.col("new_mean") - F.col("old_mean")).alias("mean_change"))
+    A snapshot is a condition on the rows of ``df``; snapshots may overlap.  All are profiled in one
+    pass: each value is counted once with its uses in every snapshot, which reduces repeated values
+    before the shuffle.  The columns are ``column_name`` and, after each snapshot's name, ``_null_pct``,
+    ``_distinct`` and ``_mean``.  Without rows a column has no percentage and no mean.
+    """
+    def entry(f: T.StructField) -> F.Column:
+        c = F.col(f"`{f.name}`")
+        plain = c + F.lit(0.0).cast(f.dataType) if isinstance(f.dataType, (T.FloatType, T.DoubleType)) else c  # -0.0 equals 0.0
+        number = c.cast("double") if isinstance(f.dataType, T.NumericType) else F.lit(None).cast("double")
+        return F.struct(F.lit(f.name).alias("column_name"), plain.cast("string").alias("value"), number.alias("number"))
+
+    inside = F.array(*[F.coalesce(c, F.lit(False)).cast("long") for c in snapshots.values()])
+    entries = df.select(inside.alias("inside"), F.explode(F.array(*map(entry, df.schema.fields))).alias("entry"))
+    uses = [F.sum(F.col("inside")[i]).alias(f"{name}_uses") for i, name in enumerate(snapshots)]
+    values = entries.groupBy("entry.column_name", "entry.value").agg(F.max("entry.number").alias("number"), *uses)
+    measures = []
+    for name in snapshots:
+        n = F.col(f"{name}_uses")
+        known = F.sum(F.when(F.col("number").isNotNull(), n))
+        measures += [
+            F.try_divide(100.0 * F.sum(F.when(F.col("value").isNull(), n).otherwise(0)), F.sum(n)).alias(f"{name}_null_pct"),
+            F.count(F.when(F.col("value").isNotNull() & (n > 0), 1)).alias(f"{name}_distinct"),
+            F.try_divide(F.sum(F.when(n > 0, F.col("number") * n)), known).alias(f"{name}_mean"),
+        ]
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return names.join(values.groupBy("column_name").agg(*measures), "column_name", "left").fillna(0, [f"{name}_distinct" for name in snapshots])
+
+
+def profile_drift(profiles: DataFrame) -> DataFrame:
+    """Changes from the snapshot ``old`` to the snapshot ``new`` of ``column_profiles``."""
+    change = lambda c: F.col(f"new_{c}") - F.col(f"old_{c}")
+    return profiles.select("column_name", *[f"{s}_{c}" for c in ("null_pct", "distinct", "mean") for s in ("old", "new")],
+                           *[change(c).alias(f"{c}_change") for c in ("null_pct", "distinct", "mean")])
 
 
 def ingest_quality_report(raw: DataFrame, as_of: str, max_null_pct: float = 5.0) -> DataFrame:
@@ -358,14 +368,13 @@ def source_freshness_tiers_job(spark: SparkSession, base_dir: str, as_of: str |
 def table_profile_drift_job(spark: SparkSession, base_dir: str, cut: int | None = None) -> DataFrame:
     """Profile the event table before a timestamp cut (default: its median load time) and in full.
 
-    The new snapshot's profile is stored, so the next run can compare against it.
+    Both profiles are stored; the report reads the stored table.
     """
     raw = Tables(spark, base_dir).conflict_events
     if cut is None:
         cut = int(raw.agg(F.percentile_approx("timestamp", 0.5)).first()[0])
-    old = raw.where(F.col("timestamp") < cut)
-    store.write_version(column_profile(raw), f"{store.fresh_root(spark, 'profile')}/conflict_events_profile")
-    return profile_drift(old, raw)
+    profiles = column_profiles(raw, {"old": F.col("timestamp") < cut, "new": F.lit(True)})
+    return profile_drift(store.write_and_read(profiles, f"{store.fresh_root(spark, 'profile')}/conflict_events_profile"))
 
 
 def ingest_quality_report_job(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
