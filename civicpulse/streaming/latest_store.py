@@ -1,10 +1,12 @@
 """Keep-newest store maintained by micro-batches (``foreachBatch``).
 
-Each micro-batch is reduced to its newest version per key, merged with the current snapshot
-of the store by the same ordering (so late records of any age win only if they are newer),
-and written as a new snapshot.  The snapshot is only read once all of its parts are committed,
-and a replayed micro-batch merges to the same result, so a restart from the stream checkpoint
-neither loses nor doubles records.
+A micro-batch is upserted by adding its records beside the newest snapshot of the store.  Readers see
+one row per key, the newest version over both, so late records of any age win only if they are newer.
+Once the added records outweigh the snapshot several times, and at the end of a run, both are merged into a new
+snapshot, so the store writes a few times what it is given, however many micro-batches that takes.
+
+A snapshot is only read once all of its parts are committed, and a replayed micro-batch changes
+nothing, so a restart from the stream checkpoint neither loses nor doubles records.
 """
 
 from __future__ import annotations
@@ -12,59 +14,59 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from civicpulse.operators.dedupe import latest_per_key
 from civicpulse.sources import store
 
+MERGE_RATIO = 4
+
 
 class LatestStore:
     """A keep-newest table under ``table_dir`` with optional derived parts written in the same snapshot.
 
-    ``derive(prev_state, prev_parts, winners, replaced)`` may return more parts to store with the
-    state (for example aggregates maintained from the changed rows only).
+    ``derived`` has a function for each further part, which makes it from the stored newest versions
+    (for example aggregates of them).
     """
 
     def __init__(self, spark: SparkSession, table_dir: str, key: list[str], order: list[str],
-                 derive: Callable[..., dict[str, DataFrame]] | None = None, derived_parts: list[str] | None = None):
+                 derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None):
         self.spark = spark
         self.table_dir = table_dir
         self.key = key
         self.order = order
-        self.derive = derive
-        self.parts = ["state"] + (derived_parts or [])
+        self.derived = derived or {}
+        self.parts = ["state", *self.derived]
 
-    def current(self) -> dict[str, DataFrame] | None:
+    def _places(self) -> tuple[str | None, str]:
+        """The newest snapshot, and the folder of the records added since."""
         path = store.current_snapshot(self.spark, self.table_dir, self.parts)
+        return path, f"{self.table_dir}/since-{path.rsplit('/', 1)[1] if path else 'start'}"
+
+    def current(self) -> dict[str, DataFrame] | None:
+        """The parts of the newest snapshot, without records added since."""
+        path, _ = self._places()
         if path is None:
             return None
         return {p: self.spark.read.parquet(f"{path}/{p}") for p in self.parts}
 
     def state(self) -> DataFrame | None:
-        cur = self.current()
-        return None if cur is None else cur["state"]
-
-    def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        newest = latest_per_key(batch, self.key, self.order)
-        cur = self.current()
-        cols = newest.columns
-        if cur is None:
-            state = newest
-            winners, replaced = newest, None
-            prev_parts = {}
-        else:
-            prev = cur["state"].select(*cols)
-            tagged = prev.withColumn("_from_batch", F.lit(0)).unionByName(newest.withColumn("_from_batch", F.lit(1)))
-            merged = latest_per_key(tagged, self.key, self.order + [c for c in cols if c not in self.key + self.order] +
-                                    ["_from_batch"])
-            state = merged.drop("_from_batch")
-            winners = merged.where(F.col("_from_batch") == 1).drop("_from_batch")
-            replaced = prev.join(winners.select(*self.key), self.key, "left_semi")
-            prev_parts = {p: df for p, df in cur.items() if p != "state"}
-        parts = {"state": state}
-        if self.derive is not None:
-            parts.update(self.derive(prev_parts, winners, replaced))
-        store.write_snapshot(parts, self.table_dir)
+        """The newest version of every record given so far."""
+        path, added = self._places()
+        stored = [self.spark.read.parquet(p) for p in ([f"{path}/state"] if path else []) + ([added] if store.size(self.spark, added) else [])]
+        if len(stored) == 1 and path:
+            return stored[0]
+        return latest_per_key(stored[0].unionByName(stored[1]) if path else stored[0], self.key, self.order) if stored else None
+
+    def apply(self, batch: DataFrame) -> None:
+        path, added = self._places()
+        batch.write.mode("append").parquet(added)
+        if store.size(self.spark, added) > MERGE_RATIO * (store.size(self.spark, f"{path}/state") if path else 0):
+            self.merge()
+
+    def merge(self) -> None:
+        """Write a new snapshot if records were added since the newest one."""
+        if store.size(self.spark, self._places()[1]):
+            store.write_snapshot({"state": self.state(), **self.derived}, self.table_dir)
 
 
 def file_stream(spark: SparkSession, source_path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
@@ -85,9 +87,10 @@ def run_stream(spark: SparkSession, source: DataFrame, target: LatestStore, chec
                prepare: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Drive ``source`` (a streaming DataFrame) through ``target`` until all available input is read."""
     def each(df: DataFrame, batch_id: int) -> None:
-        target.apply(prepare(df) if prepare else df, batch_id)
+        target.apply(prepare(df) if prepare else df)
 
     q = source.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+    target.merge()

@@ -32,6 +32,22 @@ def test_event_stream_restart(spark, data_dir, scratch):
     assert _rows(final) == _rows(expected.select(*final.columns))
 
 
+def test_many_batches_write_little(spark, data_dir, scratch):
+    """The store is not written anew for every micro-batch, and a merge that never came is made up for."""
+    raw = Tables(spark, f"{data_dir}/sf0.001").conflict_events
+    _land(raw, f"{scratch}/landing", 16)
+    got = events_stream.stream_events_upsert(spark, f"{scratch}/landing", f"{scratch}/store")
+    assert spark.read.parquet(f"{scratch}/store/events_latest/snapshot-*/state").count() < 3 * got.count()
+    late = raw.limit(1).withColumn("timestamp", F.lit(1 << 40)).withColumn("notes", F.lit("late"))
+    target = events_stream.event_store(spark, f"{scratch}/store")
+    target.apply(late)
+    target.apply(late)
+    assert target.state().where("notes = 'late'").count() == 1 and target.state().count() == got.count()
+    assert target.current()["state"].where("notes = 'late'").count() == 0
+    again = events_stream.stream_events_upsert(spark, f"{scratch}/landing", f"{scratch}/store")
+    assert _rows(again) == _rows(target.current()["state"].select(*again.columns)) and again.where("notes = 'late'").count() == 1
+
+
 def test_weekly_counts_stream_matches_batch(spark, data_dir, scratch):
     raw = Tables(spark, f"{data_dir}/sf0.001").conflict_events
     land = f"{scratch}/landing"
