@@ -13,6 +13,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ TERMS = 1 << 16
 FOLDS = 5
 SMOOTHING = 1.0
 PRIOR_ROWS = 200
+PART_ROWS = 1000
 QUOTED = r"\"[^\"]*\""
 NO_LABELS = "other"
 
@@ -29,9 +32,13 @@ NO_LABELS = "other"
 def note_terms(notes: str) -> Column:
     """Distinct hashed words and word pairs of the notes, without quoted banner text and numbers."""
     words = F.filter(F.split(F.lower(F.regexp_replace(notes, QUOTED, " ")), r"[^\p{L}]+"), lambda w: F.length(w) > 1)
-    pairs = F.filter(F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b)), lambda p: p.isNotNull())
-    hashed = F.transform(F.concat(words, pairs), lambda t: F.pmod(F.xxhash64(t), F.lit(TERMS)).cast("int"))
-    return F.coalesce(F.array_distinct(hashed), F.array().cast("array<int>"))
+
+    def hashed(words: Column) -> Column:
+        pairs = F.filter(F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b)), lambda p: p.isNotNull())
+        return F.array_distinct(F.transform(F.concat(words, pairs), lambda t: F.pmod(F.xxhash64(t), F.lit(TERMS)).cast("int")))
+
+    # as the one entry of an array, the words are split once and not at every use
+    return F.coalesce(F.get(F.transform(F.array(words), hashed), F.lit(0)), F.array().cast("array<int>"))
 
 
 class Counts:
@@ -50,15 +57,28 @@ class Counts:
         events, uses = self.events[folds].sum(0), self.terms[folds].sum(0) * self.weights
         priors = np.where(events > 0, np.log((events + 1) / (events.sum() + len(events))), -np.inf)
         scores = np.log((uses + SMOOTHING) / (uses.sum(1, keepdims=True) + SMOOTHING * np.count_nonzero(self.weights)))
-        return priors, (scores * self.weights).T
+        return priors, np.ascontiguousarray((scores * self.weights).T)
 
-    def judge(self, terms: np.ndarray, without: frozenset[int] = frozenset()) -> tuple[int, float]:
-        """The best label for an event, and how far it is ahead of the second, on a logarithmic scale."""
+    def judge(self, events: pa.ListArray, without: frozenset[int] = frozenset()) -> tuple[np.ndarray, np.ndarray]:
+        """The best label for each event, given by its terms, and how far it is ahead of the second, on a logarithmic scale."""
         priors, scores = self.model(without)
-        total = priors + scores[terms].sum(0)
-        best = int(total.argmax())
-        second = np.delete(total, best).max(initial=-np.inf)
-        return best, float(np.log1p(min(total[best] - second, 1e6))) if np.isfinite(total[best]) else 0.0
+        parts = [self._totals(events.slice(start, PART_ROWS), scores) for start in range(0, len(events), PART_ROWS)]
+        total = priors + np.concatenate([np.zeros((0, len(priors)), scores.dtype), *parts])
+        best, rows = total.argmax(1), np.arange(len(total))
+        first = total[rows, best]
+        total[rows, best] = -np.inf
+        known = np.isfinite(first)
+        ahead = np.where(known, first, 0.0) - total.max(1)
+        return best, np.where(known, np.log1p(np.minimum(ahead, 1e6)), 0.0)
+
+    @staticmethod
+    def _totals(events: pa.ListArray, scores: np.ndarray) -> np.ndarray:
+        """The sum of the scores of each event's terms."""
+        sizes = events.value_lengths().to_numpy(zero_copy_only=False)
+        starts, total = np.cumsum(sizes) - sizes, np.zeros((len(events), scores.shape[1]), scores.dtype)
+        if sizes.any():
+            total[sizes > 0] = np.add.reduceat(scores[events.flatten().to_numpy()], starts[sizes > 0])
+        return total
 
 
 def rising_steps(scores: np.ndarray, right: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,17 +125,19 @@ def learn_causes(events: DataFrame, labels: DataFrame, label: str, root: str) ->
     weights[spread["term"]] = np.log((rows.count() + 1) / (spread["count"] + 1))
     counts = spark.sparkContext.broadcast(Counts(n_events, n_terms, weights))
 
-    def judge_unseen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def judge_unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each labelled event by models without its fold; ``other`` is a second fold left out, or its own."""
         for batch in batches:
-            out = []
-            for key, terms, true, own in zip(batch["event_id_cnty"], batch["terms"], batch["true_cause"], batch["fold"], strict=True):
+            for own in range(FOLDS):
+                part = batch.filter(pc.equal(batch["fold"], own))
                 for other in range(FOLDS):
-                    best, clear = counts.value.judge(terms, frozenset((own, other)))
-                    out.append((key, true, names[best], own, other, clear))
-            yield pd.DataFrame(out, columns=["event_id_cnty", "true_cause", "predicted_cause", "fold", "other", "clear"])
+                    best, clear = counts.value.judge(part["terms"], frozenset((own, other)))
+                    yield pa.RecordBatch.from_pydict({
+                        "event_id_cnty": part["event_id_cnty"], "true_cause": part["true_cause"], "predicted_cause": pa.array([names[i] for i in best], pa.string()),
+                        "fold": part["fold"], "other": pa.array([other] * len(part), pa.int32()), "clear": pa.array(clear, pa.float64()),
+                    })
 
-    judged = store.write_and_read(labelled.select("event_id_cnty", "terms", "true_cause", "fold").mapInPandas(judge_unseen, "event_id_cnty string, true_cause string, predicted_cause string, fold int, other int, clear double"), f"{root}/judged")
+    judged = store.write_and_read(labelled.select("event_id_cnty", "terms", "true_cause", "fold").mapInArrow(judge_unseen, "event_id_cnty string, true_cause string, predicted_cause string, fold int, other int, clear double"), f"{root}/judged")
     right = (F.col("true_cause") == F.col("predicted_cause")).cast("int")
     # answers of events outside a fold, by models without it, calibrate the confidences inside it
     pooled = judged.groupBy(F.when(F.col("other") == F.col("fold"), FOLDS).otherwise(F.col("other")).alias("use"), F.round("clear", 2).alias("clear")).agg(F.sum(right).alias("right"), F.count(F.lit(1)).alias("n")).toPandas()
@@ -125,11 +147,11 @@ def learn_causes(events: DataFrame, labels: DataFrame, label: str, root: str) ->
     def confidence(clear: pd.Series, use: pd.Series) -> pd.Series:
         return pd.Series([float(np.interp(c, *steps[u])) for c, u in zip(clear, use, strict=True)], dtype=float)
 
-    def judge_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def judge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [counts.value.judge(terms) for terms in batch["terms"]]
-            yield pd.DataFrame({"event_id_cnty": batch["event_id_cnty"], "cause": [names[best] for best, _ in found], "confidence": [float(np.interp(clear, *steps[FOLDS])) for _, clear in found]})
+            best, clear = counts.value.judge(batch["terms"])
+            yield pa.RecordBatch.from_pydict({"event_id_cnty": batch["event_id_cnty"], "cause": pa.array([names[i] for i in best], pa.string()), "confidence": pa.array(np.interp(clear, *steps[FOLDS]), pa.float64())})
 
     evaluated = judged.where("other = fold").select("event_id_cnty", "true_cause", "predicted_cause", confidence("clear", "fold").alias("confidence"), (right == 1).alias("correct"))
-    predicted = rows.select("event_id_cnty", "terms").mapInPandas(judge_all, "event_id_cnty string, cause string, confidence double")
+    predicted = rows.select("event_id_cnty", "terms").mapInArrow(judge_all, "event_id_cnty string, cause string, confidence double")
     return store.write_and_read(predicted, f"{root}/causes"), store.write_and_read(evaluated, f"{root}/evaluation")

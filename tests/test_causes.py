@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from civicpulse.plans import causes, clean
+from civicpulse.plans import cause_model, causes, clean
 from civicpulse.sources.tables import Tables
 
 
@@ -151,3 +153,22 @@ def test_keyword_flags_agree_with_hand_labels(spark, data_dir):
         hit = flags.where(f"primary_cause = '{label}'").selectExpr(f"avg(int({flag}))").first()[0]
         right = flags.where(flag).join(plain, "event_id_cnty").selectExpr(f"avg(int(primary_cause = '{label}'))").first()[0]
         assert hit > 0.75 and right > 0.8, (label, hit, right)
+
+
+def test_notes_are_split_once():
+    assert str(cause_model.note_terms("notes")).count("split(") == 1
+
+
+def test_events_are_judged_together():
+    """Many events in one call, some without terms, get what each would get alone."""
+    rng = np.random.default_rng(3)
+    terms, weights = np.zeros((cause_model.FOLDS, 3, cause_model.TERMS), np.float32), np.zeros(cause_model.TERMS, np.float32)
+    terms[:, :, :50], weights[:50] = rng.integers(0, 9, (cause_model.FOLDS, 3, 50)), rng.random(50)
+    counts = cause_model.Counts(np.full((cause_model.FOLDS, 3), 9.0), terms, weights)
+    events = [[], *(rng.choice(50, n, replace=False).tolist() for n in rng.integers(0, 20, 2500)), []]
+    best, clear = counts.judge(pa.array(events, pa.list_(pa.int32())), frozenset((1, 2)))
+    priors, scores = counts.model(frozenset((1, 2)))
+    for event, label, ahead in zip(events, best, clear, strict=True):
+        total = np.sort(priors + scores[np.array(event, int)].sum(0))
+        assert (priors + scores[np.array(event, int)].sum(0))[label] == pytest.approx(total[-1], abs=1e-4)
+        assert ahead == pytest.approx(np.log1p(total[-1] - total[-2]), abs=1e-4)
