@@ -88,8 +88,8 @@ def cause_keyword_flags(ev: DataFrame, keep: list[str] | None = None) -> DataFra
 
     ``keep`` names further event columns to carry beside the flags (for reports by period or place).
     """
-    notes = _lower("notes")
-    flags = {c: contains_any(notes, CAUSE_KEYWORDS_EN[c] + CAUSE_KEYWORDS_AR[c]) for c in CAUSE_KEYWORDS_EN}
+    ev = ev.withColumn("_text", _lower("notes"))
+    flags = {c: contains_any(F.col("_text"), CAUSE_KEYWORDS_EN[c] + CAUSE_KEYWORDS_AR[c]) for c in CAUSE_KEYWORDS_EN}
     flags["education_issues"] = flags["education_issues"] & ~flags["service_delivery"]
     out = ev.select("event_id_cnty", *(keep or []), *[v.alias(f"cause_{k}") for k, v in flags.items()])
     n = sum(F.col(f"cause_{k}").cast("int") for k in flags)
