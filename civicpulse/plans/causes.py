@@ -253,20 +253,26 @@ def cause_relabel_override(pred: DataFrame, ev: DataFrame) -> DataFrame:
 
 
 def cluster_event_notes(ev: DataFrame, k: int = 12, seed: int = 7) -> DataFrame:
-    """K-means on L2-normalised TF-IDF vectors of the notes (quoted slogans and numbers removed)."""
+    """K-means on L2-normalised TF-IDF vectors of the notes (quoted slogans and numbers removed).
+
+    The term counts are stored first, since weights, clusters and answers each take passes over them.
+    """
     text = F.lower(F.trim(F.regexp_replace(F.regexp_replace("notes", QUOTED, " "), r"[0-9]+", " ")))
     docs = ev.where(F.col("notes").isNotNull()).select("event_id_cnty", text.alias("_text"))
-    pipe = Pipeline(stages=[
+    terms = Pipeline(stages=[
         RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}]+", gaps=True, minTokenLength=3),
         NGram(n=2, inputCol="_tokens", outputCol="_bigrams"),
         SQLTransformer(statement="SELECT *, concat(_tokens, _bigrams) AS _terms FROM __THIS__"),
         HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=1 << 16),
+    ])
+    counted = terms.fit(docs).transform(docs).select("event_id_cnty", "_tf")
+    counted = store.write_and_read(counted, f"{store.fresh_root(ev.sparkSession, 'note-clusters')}/terms")
+    clusters = Pipeline(stages=[
         IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=5),
         Normalizer(inputCol="_tfidf", outputCol="_features", p=2.0),
         KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed, maxIter=40),
     ])
-    model = pipe.fit(docs)
-    return model.transform(docs).select("event_id_cnty", F.col("cluster").cast("int"))
+    return clusters.fit(counted).transform(counted).select("event_id_cnty", F.col("cluster").cast("int"))
 
 
 # ---------------------------------------------------------------- jobs (spark, base_dir)

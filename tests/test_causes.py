@@ -179,3 +179,13 @@ def test_events_are_judged_together():
         total = np.sort(priors + scores[np.array(event, int)].sum(0))
         assert (priors + scores[np.array(event, int)].sum(0))[label] == pytest.approx(total[-1], abs=1e-4)
         assert ahead == pytest.approx(np.log1p(total[-1] - total[-2]), abs=1e-4)
+
+
+def test_notes_are_read_once_to_cluster(spark, data_dir):
+    """Clusters are learned from stored term counts, and notes alike but for case and white space go together."""
+    ev = clean.clean_events(Tables(spark, f"{data_dir}/sf0.001").conflict_events, columns=["event_id_cnty", "notes"]).where("notes is not null")
+    loud = ev.select(F.concat(F.lit("L"), "event_id_cnty").alias("event_id_cnty"), F.concat(F.lit("  "), F.upper("notes")).alias("notes"))
+    found = causes.cluster_event_notes(ev.unionByName(loud))
+    assert "note-clusters" in found.inputFiles()[0]
+    got = {r.event_id_cnty: r.cluster for r in found.collect()}
+    assert len(got) == 2 * ev.count() and all(got[f"L{k}"] == c for k, c in got.items() if f"L{k}" in got)
