@@ -60,6 +60,18 @@ def test_weekly_counts_stream_matches_batch(spark, data_dir, scratch):
     assert _rows(got) == _rows(expected) == _rows(again)
 
 
+def test_weekly_counts_of_many_batches(spark, data_dir, scratch):
+    """Events move between weeks although few of the micro-batches write the counts anew."""
+    raw = Tables(spark, f"{data_dir}/sf0.001").conflict_events
+    moved = raw.where("event_date like '2021-%'").withColumns({"timestamp": F.col("timestamp") + (1 << 32), "event_date": F.lit("2022-02-02")})
+    _land(raw.unionByName(moved), f"{scratch}/landing", 16)
+    got = weekly_counts_stream.stream_weekly_event_counts(spark, f"{scratch}/landing", f"{scratch}/store")
+    ids = moved.where("event_id_cnty is not null and disorder_type is not null").select("event_id_cnty").distinct().count()
+    assert got.where("week_start_date = '2022-01-30'").agg(F.sum("n_events")).first()[0] >= ids > 0
+    events = got.agg(F.sum("n_events")).first()[0]
+    assert spark.read.parquet(f"{scratch}/store/weekly_event_counts/snapshot-*/state").count() < 3 * events
+
+
 def test_trends_stream_matches_clean(spark, data_dir, scratch):
     raw = Tables(spark, f"{data_dir}/sf0.01").search_trends
     land = f"{scratch}/landing"
