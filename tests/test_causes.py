@@ -24,7 +24,7 @@ def test_keyword_and_place_flags(spark):
     assert places["E3"].near_university and places["E3"].near_public_square
 
 
-@pytest.mark.parametrize("report", ["cause_flag_trends_monthly", "cause_flag_combinations"])
+@pytest.mark.parametrize("report", ["cause_flag_trends_monthly", "cause_flag_combinations", "cause_keyword_flags"])
 def test_keywords_take_no_regular_expressions(spark, data_dir, report):
     """Tried at every letter of every note, they take most of the time of a report."""
     plan = getattr(causes, f"{report}_job")(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
