@@ -34,13 +34,19 @@ def note_terms(notes: str) -> Column:
     words = F.filter(F.split(F.lower(F.regexp_replace(notes, QUOTED, " ")), r"[^\p{L}]+"), lambda w: F.length(w) > 1)
 
     def hashed(words: Column) -> Column:
-        pairs = F.filter(F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b)), lambda p: p.isNotNull())
-        return F.array_distinct(F.transform(F.concat(words, pairs), lambda t: F.pmod(F.xxhash64(t), F.lit(TERMS)).cast("int")))
+        n = F.greatest(F.size(words) - 1, F.lit(0))
+        pairs = F.zip_with(F.slice(words, F.lit(1), n), F.slice(words, F.lit(2), n), lambda a, b: F.concat(a, F.lit(" "), b))
+        return F.array_distinct(F.transform(F.concat(words, pairs), lambda t: F.xxhash64(t).bitwiseAND(F.lit(TERMS - 1)).cast("int")))
 
     # as the one entry of an array, the words are split once and not at every use
     return F.coalesce(F.get(F.transform(F.array(words), hashed), F.lit(0)), F.array().cast("array<int>"))
 
 
+def event_terms(events: DataFrame) -> DataFrame:
+    """event_id_cnty and ``terms`` of events with notes."""
+    return events.select("event_id_cnty", note_terms("notes").alias("terms"))
+
+
 class Counts:
     """Labelled events by fold and label, the terms in them, and the weight of each term."""
 
@@ -103,7 +109,7 @@ def rising_steps(scores: np.ndarray, right: np.ndarray, n: np.ndarray) -> tuple[
 def learn_causes(events: DataFrame, labels: DataFrame, label: str, root: str) -> tuple[DataFrame, DataFrame]:
     """Label every event and judge the model on the labelled ones.
 
-    ``events`` has event_id_cnty and notes, ``labels`` event_id_cnty and ``label``.  Returns two tables
+    ``events`` has event_id_cnty and notes, or their ``event_terms``; ``labels`` has event_id_cnty and ``label``.  Returns two tables
     stored under ``root``: (event_id_cnty, cause, confidence) for every event, and (event_id_cnty,
     true_cause, predicted_cause, confidence, correct) for every labelled one, from a model and
     confidences that its own label had no part in.  A confidence is the share of right answers among
@@ -112,7 +118,7 @@ def learn_causes(events: DataFrame, labels: DataFrame, label: str, root: str) ->
     spark = events.sparkSession
     known = labels.where(F.col(label).isNotNull()).select("event_id_cnty", F.col(label).alias("true_cause"))
     fold = F.pmod(F.xxhash64("event_id_cnty"), F.lit(FOLDS)).cast("int")
-    rows = store.write_and_read(events.select("event_id_cnty", note_terms("notes").alias("terms")).join(known, "event_id_cnty", "left").withColumn("fold", fold), f"{root}/terms")
+    rows = store.write_and_read((events if "terms" in events.columns else event_terms(events)).join(known, "event_id_cnty", "left").withColumn("fold", fold), f"{root}/terms")
     labelled = rows.where("true_cause is not null")
     sizes = labelled.groupBy("fold", "true_cause").count().toPandas()
     names = sorted(sizes["true_cause"].unique()) or [NO_LABELS]

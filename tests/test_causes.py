@@ -166,6 +166,12 @@ def test_notes_are_split_once():
     assert str(cause_model.note_terms("notes")).count("split(") == 1
 
 
+def test_pairs_of_words_are_made_in_one_walk(spark):
+    assert str(cause_model.note_terms("notes")).count("filter(") == 1
+    notes = spark.createDataFrame([("Shops shut down, shut down",), ("Shops",), ("",), (None,)], "notes string")
+    assert [len(r.terms) for r in notes.select(cause_model.note_terms("notes").alias("terms")).collect()] == [6, 1, 0, 0]
+
+
 def test_events_are_judged_together():
     """Many events in one call, some without terms, get what each would get alone."""
     rng = np.random.default_rng(3)
