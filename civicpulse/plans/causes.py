@@ -12,7 +12,7 @@ from pyspark.ml.feature import IDF, HashingTF, NGram, Normalizer, RegexTokenizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpulse.functions.text import contains_any
+from civicpulse.functions.text import beyond_ascii, contains_any, groups_found
 from civicpulse.operators.aggregates import rank_top, with_share
 from civicpulse.plans.cause_model import QUOTED, learn_causes
 from civicpulse.plans.clean import clean_events, event_cause_labels
@@ -86,10 +86,13 @@ CAUSE_FLAGS = [f"cause_{c}" for c in CAUSE_KEYWORDS_EN]
 def cause_keyword_flags(ev: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Nine cause flags from English and Arabic keywords in the notes; education yields to service delivery.
 
+    Arabic keywords are only searched in notes that have letters beyond ASCII.
+
     ``keep`` names further event columns to carry beside the flags (for reports by period or place).
     """
-    ev = ev.withColumn("_text", _lower("notes"))
-    flags = {c: contains_any(F.col("_text"), CAUSE_KEYWORDS_EN[c] + CAUSE_KEYWORDS_AR[c]) for c in CAUSE_KEYWORDS_EN}
+    ev = ev.withColumn("_text", _lower("notes")).withColumn("_english", groups_found(F.col("_text"), list(CAUSE_KEYWORDS_EN.values())))
+    ev = ev.withColumn("_beyond", beyond_ascii("_text"))
+    flags = {c: (F.col("_english").bitwiseAND(F.lit(1 << i)) > 0) | contains_any(F.col("_beyond"), CAUSE_KEYWORDS_AR[c]) for i, c in enumerate(CAUSE_KEYWORDS_EN)}
     flags["education_issues"] = flags["education_issues"] & ~flags["service_delivery"]
     out = ev.select("event_id_cnty", *(keep or []), *[v.alias(f"cause_{k}") for k, v in flags.items()])
     n = sum(F.col(f"cause_{k}").cast("int") for k in flags)

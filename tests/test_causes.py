@@ -31,6 +31,22 @@ def test_keywords_take_no_regular_expressions(spark, data_dir, report):
     assert "Contains(" in plan and "RLIKE" not in plan
 
 
+@pytest.mark.parametrize("report", ["cause_keyword_flags"])
+def test_english_keywords_are_searched_in_one_walk(spark, data_dir, report):
+    plan = getattr(causes, f"{report}_job")(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert not [k for words in causes.CAUSE_KEYWORDS_EN.values() for k in words if f", {k})" in plan]
+
+
+def test_every_keyword_is_found(spark):
+    """Each keyword of each cause alone, between other letters, raises the flags of the causes that it belongs to."""
+    words = {c: causes.CAUSE_KEYWORDS_EN[c] + causes.CAUSE_KEYWORDS_AR[c] for c in causes.CAUSE_KEYWORDS_EN}
+    notes = [f"x{k.upper()}x" for keys in words.values() for k in keys] + ["", "unpaid  wages", None]
+    for r in causes.cause_keyword_flags(spark.createDataFrame([(n, n) for n in notes], "event_id_cnty string, notes string")).collect():
+        found = {c for c, keys in words.items() if any(k in (r.event_id_cnty or "").lower() for k in keys)}
+        found -= {"education_issues"} if "service_delivery" in found else set()
+        assert {c for c in words if r[f"cause_{c}"]} == found and r.n_causes == len(found)
+
+
 def test_cause_of_phrases(spark):
     # made-up notes for the test
     expected = {"Residents protested against the cost of living.": ("cost of living", "economic_grievances"),
