@@ -31,7 +31,7 @@ def test_keywords_take_no_regular_expressions(spark, data_dir, report):
     assert "Contains(" in plan and "RLIKE" not in plan
 
 
-@pytest.mark.parametrize("report", ["cause_keyword_flags"])
+@pytest.mark.parametrize("report", ["cause_keyword_flags", "cause_flag_combinations"])
 def test_english_keywords_are_searched_in_one_walk(spark, data_dir, report):
     plan = getattr(causes, f"{report}_job")(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert not [k for words in causes.CAUSE_KEYWORDS_EN.values() for k in words if f", {k})" in plan]
