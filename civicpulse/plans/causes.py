@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from civicpulse.functions.text import beyond_ascii, contains_any, groups_found
 from civicpulse.operators.aggregates import rank_top, with_share
-from civicpulse.plans.cause_model import QUOTED, learn_causes
+from civicpulse.plans.cause_model import QUOTED, event_terms, learn_causes
 from civicpulse.plans.clean import clean_events, event_cause_labels
 from civicpulse.sources import store
 from civicpulse.sources.tables import Tables, table_path
@@ -232,12 +232,13 @@ def confidence_report(pred: DataFrame, threshold: float = 0.70) -> DataFrame:
 
 def low_confidence_queue(primary: DataFrame, specific: DataFrame, ev: DataFrame, k: int = 20,
                          threshold: float = 0.70) -> DataFrame:
-    j = primary.join(specific, "event_id_cnty").join(ev.select("event_id_cnty", "notes"), "event_id_cnty")
+    """The ``k`` least certain events of ``ev``; only their notes are looked up."""
+    j = primary.join(specific, "event_id_cnty")
     pc, sc = F.col("primary_cause_confidence"), F.col("specific_primary_cause_confidence")
     u = j.where((pc < threshold) | (sc < threshold)).withColumn("_least", F.least(pc, sc))
-    u = u.withColumn("notes_preview", F.substring("notes", 1, 200))
     top = rank_top(u, [F.asc("_least"), F.asc("event_id_cnty")], k)
-    return top.select("rank", "event_id_cnty", "primary_cause", "primary_cause_confidence", "specific_primary_cause",
+    notes = ev.join(F.broadcast(top.select("event_id_cnty")), "event_id_cnty", "left_semi").select("event_id_cnty", F.substring("notes", 1, 200).alias("notes_preview"))
+    return top.join(notes, "event_id_cnty").select("rank", "event_id_cnty", "primary_cause", "primary_cause_confidence", "specific_primary_cause",
                       "specific_primary_cause_confidence", "notes_preview")
 
 
@@ -297,7 +298,10 @@ def learn_and_store(spark: SparkSession, base_dir: str, label: str) -> str:
     """Learn ``label`` from the tables as they are now, and store causes and accuracy reports; returns the folder."""
     t, root = Tables(spark, base_dir), f"{_tables_root(spark, base_dir)}/{label}"
     classify = {"primary_cause": classify_primary_cause, "specific_cause": classify_specific_cause}[label]
-    predicted, evaluated = classify(clean_events(t.conflict_events, columns=["event_id_cnty", "notes"]), event_cause_labels(t.event_labels), f"{root}/model")
+    terms = f"{_tables_root(spark, base_dir)}/terms"
+    if store.current_path(spark, terms) is None:  # broad and fine causes are learned from the same terms
+        store.write_version(event_terms(_events(spark, base_dir, ["event_id_cnty", "notes"])), terms)
+    predicted, evaluated = classify(store.read_current(spark, terms), event_cause_labels(t.event_labels), f"{root}/model")
     for name, report in accuracy_reports(evaluated).items():
         store.write_version(report, f"{root}/{name}")
     store.write_version(evaluated, f"{root}/evaluation")

@@ -126,6 +126,17 @@ def test_reports_read_the_stored_causes(spark, data_dir, monkeypatch):
     assert causes.cause_relabel_override_job(spark, base).count() == learned
 
 
+def test_both_kinds_of_causes_share_their_terms(spark, data_dir, scratch, monkeypatch):
+    for name in ("conflict_events", "event_labels"):
+        getattr(Tables(spark, f"{data_dir}/sf0.001"), name).write.parquet(f"{scratch}/{name}.parquet")
+    made = []
+    monkeypatch.setattr(causes, "event_terms", lambda events: made.append(1) or cause_model.event_terms(events))
+    queue = sorted(causes.low_confidence_queue_job(spark, scratch).collect())
+    notes = {r.event_id_cnty: r.notes for r in clean.clean_events(Tables(spark, scratch).conflict_events).collect()}
+    assert len(made) == 1 and [r["rank"] for r in queue] == list(range(1, len(queue) + 1)) and queue
+    assert all(r.notes_preview == (notes[r.event_id_cnty] and notes[r.event_id_cnty][:200]) for r in queue)
+
+
 def _flagged_rows(spark, folder):
     ev = clean.clean_events(Tables(spark, folder).conflict_events)
     return ev, causes.cause_keyword_flags(ev, keep=["event_date", "fatalities"]).collect()
