@@ -29,7 +29,7 @@ def refresh_all_layers(spark: SparkSession, base_dir: str, root: str) -> DataFra
     for name in ("worldbank_long", "worldbank_wide"):
         written.append((name, store.current_path(spark, f"{root}/{name}")))
     # cleaned layer
-    ev = keep("clean_events", clean.clean_events(events_raw).select(*clean.CLEAN_EVENT_COLUMNS))
+    ev = keep("clean_events", clean.clean_events(events_raw, unique=True).select(*clean.CLEAN_EVENT_COLUMNS))
     trends = keep("clean_search_trends", clean.clean_search_trends(spark.read.parquet(dict(written)["bronze_search_trends"])))
     media = keep("clean_media_topics", clean.clean_media_topics(t.media_topics))
     econ = keep("econ_monthly", clean.econ_monthly(t.econ_quarterly))

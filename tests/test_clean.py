@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from civicpulse.functions.dates import iso_date, week_start_sunday
 from civicpulse.functions.text import actor_category, crowd_size, plain_double
 from civicpulse.plans import clean
+from civicpulse.sources.tables import Tables
 
 EVENT_COLS = ("event_id_cnty string, event_date string, year bigint, disorder_type string, event_type string, "
               "sub_event_type string, actor1 string, inter1 string, admin1 string, location string, latitude string, "
@@ -97,3 +98,10 @@ def test_epoch_to_date_ignores_session_zone(spark):
                 dt.date(2024, 3, 3), dt.date(1970, 1, 1), dt.date(1969, 12, 31), None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_events_of_the_store_are_not_compared_again(spark, data_dir):
+    raw = clean.newest_events(clean.valid_events(Tables(spark, f"{data_dir}/sf0.001").conflict_events)).localCheckpoint()
+    once = clean.clean_events(raw, unique=True)
+    assert "Aggregate" not in once._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(repr, once.collect())) == sorted(map(repr, clean.clean_events(raw).collect()))
