@@ -13,7 +13,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from string import ascii_letters
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -26,44 +26,76 @@ from civicpulse.llm.common import texts
 
 CACHED_WORDS = 400_000
 BATCH_IDS = 1 << 22
+JOINED_WORDS = 500
 PLAIN = re.compile("[A-Za-z]+").fullmatch
+MARKS = "".join(c for c in punctuation if c != "'")
+#: Latin letters with punctuation marks after them.  An apostrophe can belong to the word, and so can the
+#: dot of a "İ", which becomes a sign of its own in lower case.
+LATIN = "[A-Za-zÀ-ÖØ-öø-įı-ſ]+"
+ACCENTED = re.compile(LATIN).fullmatch
+MARKED = re.compile(rf"({LATIN})([{re.escape(MARKS)}]+)").fullmatch
 
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str):
-    """The tokenizer, its bare model for plain words (or None) and its cache of words, kept from task to task in one Python worker."""
+    """The tokenizer, an encoder for Latin words (or None) and the cache of words, kept from task to task in one Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import WhitespaceSplit
 
     model = Tokenizer.from_str(tokenizer)
-    clean, split = model.normalizer, model.pre_tokenizer
+    clean, split, vocabulary = model.normalizer, model.pre_tokenizer, model.get_vocab()
     parts = lambda w: [t for t, _ in split.pre_tokenize_str(clean.normalize_str(w))]
     letters = (ascii_letters, *ascii_letters)
     added = [t.content for t in model.get_added_tokens_decoder().values()]
-    whole = clean is not None and split is not None and not any(map(PLAIN, added)) and all(parts(w) == [w.lower()] for w in letters)
-    return model, Tokenizer(model.model) if whole else None, {"": b""}
+    whole = clean is not None and split is not None and not any(ACCENTED(t) or MARKED(f"a{t}") or MARKED(f"{t}.") or MARKED(t) for t in added) and all(parts(w) == [w.lower()] for w in letters)
+    whole = whole and all(parts(f"é{m}") == [*parts("é"), m] for m in (MARKS, *MARKS)) and len(parts("é")) == 1
+    suffix = getattr(model.model, "end_of_word_suffix", None)
+    latin = "".join(filter(ACCENTED, map(chr, range(0x180))))
+    if not (whole and suffix and all(x + end in vocabulary for x in set("".join(parts(latin))) for end in ("", suffix))):
+        return model, None, {"": b""}
+    bare = Tokenizer(model.model)
+    bare.pre_tokenizer = WhitespaceSplit()
+    last = np.zeros(max(vocabulary.values()) + 1, bool)
+    last[[i for t, i in vocabulary.items() if t.endswith(suffix)]] = True
+
+    def encode_latin(words: list[str]) -> list[bytes]:
+        """Many words in one text, whose ids are cut after each one that ends a word."""
+        joined = [" ".join(words[at : at + JOINED_WORDS]) for at in range(0, len(words), JOINED_WORDS)]
+        found = bare.encode_batch_fast([x.lower() for x in joined], add_special_tokens=False) if all(map(str.isascii, joined)) else model.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, "<u4") for e in found])
+        ends, packed = (4 * np.flatnonzero(last[ids]) + 4).tolist(), ids.tobytes()
+        return [packed[x:y] for x, y in zip([0, *ends[:-1]], ends, strict=True)]
+
+    return model, encode_latin, {"": b""}
 
 
 def encode_texts(tokenizer: str, rows: list[str]) -> Iterator[bytes]:
     """Ids of each text as unsigned 32-bit integers.
 
     The tokenizer must drop white space and let no token reach over it; then a text's ids are
-    those of its words, and each word needs encoding only once.  Words of ASCII letters go straight
-    to the model where the tokenizer's rules only write these letters in lower case.
+    those of its words, and each word needs encoding only once.  Where the tokenizer's rules only write
+    Latin letters in lower case and its vocabulary marks the ends of words, words of these letters are
+    encoded many at a time (those of ASCII letters by the bare model), and punctuation marks after a word
+    are looked up for themselves.
     """
-    model, bare, cache = _encoder(tokenizer)
+    model, encode_latin, cache = _encoder(tokenizer)
+    encode_other = lambda words: [array("I", e.ids).tobytes() for e in model.encode_batch_fast(words, add_special_tokens=False)]
     for start in range(0, len(rows), 500):
         part = [x.replace("\n", " ").replace("\t", " ").split(" ") for x in rows[start : start + 500]]
         if len(cache) > CACHED_WORDS:
             for w in list(cache)[CACHED_WORDS // 2 :]:  # common words came first
                 del cache[w]
         new = set().union(*part).difference(cache)
-        plain = set(filter(PLAIN, new)) if bare else set()
-        for encoder, group, form in ((bare, list(plain), str.lower), (model, list(new - plain), str)):
+        marked = {w: m.groups() for w in new if (m := MARKED(w))} if encode_latin else {}
+        new = new.difference(marked).union(set().union(*marked.values()).difference(cache))
+        plain = set(filter(PLAIN, new)) if encode_latin else set()
+        accented = set(filter(ACCENTED, new - plain)) if encode_latin else set()
+        for encode, group in ((encode_latin, list(plain)), (encode_latin, list(accented)), (encode_other, list(new - plain - accented))):
             for at in range(0, len(group), 20_000):
                 some = group[at : at + 20_000]
-                for w, e in zip(some, encoder.encode_batch_fast(list(map(form, some)), add_special_tokens=False), strict=True):
-                    cache[w] = array("I", e.ids).tobytes()
+                cache.update(zip(some, encode(some), strict=True))
+        cache.update((w, cache[letters] + cache[marks]) for w, (letters, marks) in marked.items())
         for words in part:
             yield b"".join(map(cache.__getitem__, words))
 
